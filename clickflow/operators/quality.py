@@ -155,3 +155,49 @@ def profile_field_inventory(envelopes: DataFrame, declared_paths: Sequence[str],
     for m in declared_maps:
         declared = declared | (F.col("path") == m) | F.col("path").startswith(m + ".")
     return _type_inventory(all_fields, "path", "users", declared)
+
+
+def profile_payload_validation(envelopes: DataFrame) -> DataFrame:
+    """Classify each profile record; the first matching status wins.
+
+    'not_object' (null, invalid UTF-8 or not one JSON object), 'no_results'
+    (results missing, null or not an array), 'empty' (empty array),
+    'count_mismatch' (info.results is a number other than the array length),
+    else 'ok'. Types are read from a Variant so a quoted number is not taken
+    for a number.
+    """
+    text = value_text(F.col("value"))
+    staged = (envelopes.select("partition", "offset", F.col("timestamp").alias("broker_time"),
+                               F.col("value").isNotNull().alias("present"),
+                               F.coalesce(is_valid_utf8(F.col("value")), F.lit(False)).alias("utf8"),
+                               text.alias("text"))
+              .dropDuplicates(["partition", "offset"]))
+    parsed = staged.select(
+        "partition", "offset", "broker_time",
+        (F.col("present") & F.col("utf8") & looks_like_object(F.col("text"))).alias("shaped"),
+        F.call_function("try_parse_json", F.col("text")).alias("v"))
+    results = F.call_function("variant_get", F.col("v"), F.lit("$.results"))
+    info_results = F.call_function("variant_get", F.col("v"), F.lit("$.info.results"))
+    typed = parsed.select(
+        "partition", "offset", "broker_time",
+        (F.col("shaped") & F.col("v").isNotNull()
+         & (json_type(F.col("v")) == "object")).alias("is_object"),
+        (json_type(results) == "array").alias("has_array"),
+        F.expr("cast(variant_get(v, '$.results') as array<variant>)").alias("arr"),
+        (json_type(info_results) == "number").alias("info_is_number"),
+        F.expr("try_variant_get(v, '$.info.results', 'decimal(38,6)')").alias("info_n"))
+    with_counts = typed.select(
+        "*",
+        F.when(F.col("has_array"), F.size("arr")).otherwise(0).alias("n"),
+        F.when(F.col("has_array"), F.expr(
+            "size(filter(arr, e -> coalesce(try_variant_get(e, '$.email', 'string'), '') = ''))"))
+        .otherwise(0).alias("no_email_n"))
+    status = (F.when(~F.col("is_object"), "not_object")
+              .when(~F.col("has_array"), "no_results")
+              .when(F.col("n") == 0, "empty")
+              .when(F.col("info_is_number") & (F.col("info_n") != F.col("n")), "count_mismatch")
+              .otherwise("ok"))
+    return with_counts.select(
+        "partition", "offset", "broker_time", status.alias("status"),
+        F.when(F.col("is_object"), F.col("n")).otherwise(0).cast("int").alias("users"),
+        F.when(F.col("is_object"), F.col("no_email_n")).otherwise(0).cast("int").alias("no_email"))

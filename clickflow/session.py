@@ -25,6 +25,8 @@ def prepare(spark: SparkSession) -> SparkSession:
     conf.set("spark.sql.adaptive.enabled", "true")
     conf.set("spark.sql.adaptive.coalescePartitions.enabled", "true")
     conf.set("spark.sql.adaptive.skewJoin.enabled", "true")
+    # JSON objects with a repeated key are still objects; the last value wins.
+    conf.set("spark.sql.variant.allowDuplicateKeys", "true")
     return spark
 
 
