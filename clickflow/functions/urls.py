@@ -10,6 +10,7 @@ import pandas as pd
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.functions import pandas_udf
+from pyspark.sql.types import StringType
 
 SEARCH_PREFIX = "/search?q="
 PRODUCT_PREFIX = "/product/"
@@ -49,7 +50,7 @@ def normalize_term(raw: str | None) -> str | None:
     return _SPACE_RUN.sub(" ", text).strip()
 
 
-@pandas_udf("string")
+@pandas_udf(StringType())
 def normalized_search_term(raw: pd.Series) -> pd.Series:
     """Vectorised form of :func:`normalize_term`.
 
