@@ -191,3 +191,66 @@ def plan_engagement_daily(spark: SparkSession, root: str) -> DataFrame:
 def page_transition_counts(spark: SparkSession, root: str) -> DataFrame:
     """Moves between consecutive page paths inside sessions."""
     return sessions.page_transitions(_events(spark, root, SESSION_FIELDS))
+
+
+def device_identity_stitching(spark: SparkSession, root: str) -> DataFrame:
+    """Identity groups: user ids linked through shared devices (connected components)."""
+    from pyspark.sql import functions as F
+
+    from clickflow.operators.graph import connected_components
+    from clickflow.session import scratch_root
+    scratch_root(spark)
+    events = click_events_undeduped(spark, root, ("user_id", "device_id"))
+    pairs = (events.where(F.col("user_id").isNotNull() & F.col("device_id").isNotNull())
+             .select("user_id", "device_id").distinct())
+    components = connected_components(pairs, "user_id", "device_id")
+    devices = pairs.groupBy("user_id").agg(F.count(F.lit(1)).alias("devices"))
+    sizes = components.groupBy("component").agg(F.count(F.lit(1)).alias("component_size"))
+    return (components.join(devices, "user_id").join(sizes, "component")
+            .select("user_id", F.col("component").alias("component_id"), "devices",
+                    "component_size"))
+
+
+def page_rank_transitions(spark: SparkSession, root: str) -> DataFrame:
+    """PageRank of page paths over the weighted session transition graph."""
+    from pyspark.sql import functions as F
+
+    from clickflow.operators.graph import pagerank
+    from clickflow.session import scratch_root
+    scratch_root(spark)
+    edges = (sessions.page_transitions(_events(spark, root, SESSION_FIELDS))
+             .where(F.col("from_path") != F.col("to_path")))
+    ranks = pagerank(edges, "from_path", "to_path", "transitions")
+    return ranks.select(F.col("page").alias("page_path"), "rank")
+
+
+def page_heavy_hitters_approx(spark: SparkSession, root: str) -> DataFrame:
+    """Most clicked page paths from bounded-memory Misra-Gries summaries."""
+    from pyspark.sql import functions as F
+
+    from clickflow.functions.urls import page_path
+    from clickflow.operators.sketches import heavy_hitters
+    from clickflow.session import scratch_root
+    scratch_root(spark)
+    clicks = (_events(spark, root, ("page_url", "action"))
+              .where((F.col("action") == "click") & F.col("page_url").isNotNull())
+              .select(page_path(F.col("page_url")).alias("page_path")))
+    return heavy_hitters(clicks, "page_path").withColumnRenamed("count_est", "clicks_est")
+
+
+def bot_account_scoring(spark: SparkSession, root: str) -> DataFrame:
+    """Bot likelihood of every active user, from a model trained on reviewed labels.
+
+    The fitted model is saved under the checkpoint folder for scoring later
+    batches.
+    """
+    from clickflow.operators import scoring
+    from clickflow.session import run_dir, scratch_root
+    scratch_root(spark)
+    events = _events(spark, root, ("user_id", "action", "page_url", "duration_ms", "referrer",
+                                   "user_agent"))
+    features = scoring.user_features(events).checkpoint()
+    model = scoring.train(features, read_table(spark, root, "site_users"))
+    model.write().overwrite().save(run_dir(spark, "bot-model"))
+    return scoring.score(model, features)
+
