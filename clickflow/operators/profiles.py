@@ -22,6 +22,11 @@ VERSION_FIELDS = [c for c in FIELDS if c != "email"]
 HOUR_US = 3600 * 1_000_000
 
 
+def trim_space(col):
+    """Strip Unicode white space from both ends."""
+    return F.regexp_replace(col, r"(?U)^\s+|\s+$", "")
+
+
 def has_email(col="email"):
     return F.col(col).isNotNull() & (F.col(col) != "")
 
@@ -79,7 +84,7 @@ def nationality_counts(index_docs: DataFrame) -> DataFrame:
 
 def field_completeness(users: DataFrame) -> DataFrame:
     """Share of incoming users missing each document field (null or blank)."""
-    missing = [F.sum(F.when(F.col(c).isNull() | (F.trim(F.col(c)) == ""), 1).otherwise(0))
+    missing = [F.sum(F.when(F.col(c).isNull() | (trim_space(F.col(c)) == ""), 1).otherwise(0))
                .alias(c) for c in FIELDS]
     totals = users.agg(F.count(F.lit(1)).alias("users"), *missing)
     stacked = F.explode(F.array(*[F.struct(F.lit(c).alias("field"),
@@ -92,7 +97,7 @@ def field_completeness(users: DataFrame) -> DataFrame:
 
 def email_variants(users: DataFrame) -> DataFrame:
     """Emails arriving in several spellings that differ in case or outer spaces."""
-    normalized = F.lower(F.regexp_replace(F.col("email"), r"(?U)^\s+|\s+$", ""))
+    normalized = F.lower(trim_space(F.col("email")))
     return (users.where(F.col("email").isNotNull())
             .select(normalized.alias("normalized"), "email")
             .where(F.col("normalized") != "")
@@ -166,7 +171,7 @@ def cross_index_duplicates(old_docs: DataFrame, prefix: str = INDEX) -> DataFram
     ``latest_index`` is the index of the most recently written document, ties
     by index name; documents without a write time rank last.
     """
-    key = F.lower(F.trim(F.col("email")))
+    key = F.lower(trim_space(F.col("email")))
     docs = (old_docs.where(F.col("index_name").startswith(prefix))
             .select(key.alias("email"), "index_name", "indexed_at")
             .where(F.col("email").isNotNull() & (F.col("email") != "")))

@@ -297,3 +297,85 @@ def change_history(root):
             end = versions[i + 1][0] if i + 1 < len(versions) else None
             out.append((email, i + 1, start, end) + vals)
     return sorted(out)
+
+
+USER_PATHS = {
+    "gender": ("gender",), "title": ("name", "title"), "first_name": ("name", "first"),
+    "last_name": ("name", "last"), "street_number": ("location", "street", "number"),
+    "street_name": ("location", "street", "name"), "city": ("location", "city"),
+    "state": ("location", "state"), "country": ("location", "country"),
+    "postcode": ("location", "postcode"), "tz_offset": ("location", "timezone", "offset"),
+    "timezone_desc": ("location", "timezone", "description"), "email": ("email",),
+    "phone": ("phone",), "nationality": ("nat",), "username": ("login", "username"),
+    "dob_date": ("dob", "date"), "age": ("dob", "age"), "id_name": ("id", "name"),
+    "id_value": ("id", "value"),
+}
+
+
+def flattened_users(root):
+    out = []
+    for r in distinct_records(rows(root, "profile_messages")):
+        obj = json_object(text_of(r["value"]))
+        res = obj.get("results") if obj else None
+        if not isinstance(res, list):
+            continue
+        for pos, u in enumerate(res):
+            vals = tuple(_text_leaf(_get(u, *path)) if isinstance(u, dict) else None
+                         for path in USER_PATHS.values())
+            out.append((r["partition"], r["offset"], pos, naive(r["timestamp"])) + vals)
+    return sorted(out, key=lambda t: t[:3])
+
+
+def validation(root):
+    out = []
+    for r in distinct_records(rows(root, "profile_messages")):
+        v = r["value"]
+        try:
+            text = None if v is None else bytes(v).decode("utf-8")
+        except UnicodeDecodeError:
+            text = None
+        obj = json_object(text)
+        res = obj.get("results") if obj is not None else None
+        if obj is None:
+            status, users, no_email = "not_object", 0, 0
+        elif not isinstance(res, list):
+            status, users, no_email = "no_results", 0, 0
+        else:
+            users = len(res)
+            no_email = sum(1 for u in res if not (isinstance(u, dict) and u.get("email")))
+            info_n = _get(obj, "info", "results")
+            if users == 0:
+                status = "empty"
+            elif (isinstance(info_n, (int, float)) and not isinstance(info_n, bool)
+                  and info_n != users):
+                status = "count_mismatch"
+            else:
+                status = "ok"
+        out.append((r["partition"], r["offset"], status, users, no_email))
+    return sorted(out)
+
+
+def json_type_name(v):
+    if v is None:
+        return "null"
+    if isinstance(v, bool):
+        return "boolean"
+    if isinstance(v, (int, float)):
+        return "number"
+    if isinstance(v, str):
+        return "string"
+    if isinstance(v, list):
+        return "array"
+    return "object"
+
+
+def click_field_inventory(root):
+    counts, types = Counter(), defaultdict(set)
+    for r in distinct_records(rows(root, "click_messages")):
+        obj = json_object(text_of(r["value"]))
+        if obj is None:
+            continue
+        for k, v in obj.items():
+            counts[k] += 1
+            types[k].add(json_type_name(v))
+    return sorted((k, n, sorted(types[k])) for k, n in counts.items())
