@@ -18,9 +18,20 @@ from clickflow.schemas import ENVELOPE
 RECORD_ID = ("topic", "partition", "offset")
 
 
-def read_topic(spark: SparkSession, path: str) -> DataFrame:
-    """Bounded read of a whole topic export, from its earliest offsets."""
-    return spark.read.parquet(path)
+def read_topic(spark: SparkSession, path: str, min_partitions: int | None = None) -> DataFrame:
+    """Bounded read of a whole topic export, from its earliest offsets.
+
+    Parsing payloads is the costliest step of most jobs and runs where the
+    scan runs. An export with fewer splits than ``min_partitions`` (default:
+    the session's parallelism), such as one file with one row group, is
+    spread round-robin first so the parse uses every core; large exports
+    already have many splits and are read as they are.
+    """
+    df = spark.read.parquet(path)
+    target = min_partitions or spark.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < target:
+        df = df.repartition(target)
+    return df
 
 
 def _is_directory(spark: SparkSession, path: str) -> bool:
@@ -43,15 +54,23 @@ def stream_path(spark: SparkSession, path: str) -> str:
 
 
 def read_topic_stream(spark: SparkSession, path: str,
-                      max_files_per_trigger: int | None = None) -> DataFrame:
+                      max_files_per_trigger: int | None = None,
+                      min_partitions: int | None = None) -> DataFrame:
     """Unbounded read of a topic export folder; new files become new records.
 
-    ``max_files_per_trigger`` caps each micro-batch (rate limiting).
+    ``max_files_per_trigger`` caps each micro-batch (rate limiting). A
+    single-file export arrives as one split per batch, so it is spread over
+    ``min_partitions`` (default: the session's parallelism) before parsing,
+    the file-source counterpart of a topic source's ``minPartitions``.
     """
     reader = spark.readStream.schema(ENVELOPE)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    return reader.parquet(stream_path(spark, path))
+    single_file = not _is_directory(spark, path)
+    stream = reader.parquet(stream_path(spark, path))
+    if single_file or min_partitions:
+        stream = stream.repartition(min_partitions or spark.sparkContext.defaultParallelism)
+    return stream
 
 
 def distinct_records(df: DataFrame, keys: Iterable[str] = ("partition", "offset")) -> DataFrame:

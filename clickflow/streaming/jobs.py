@@ -56,9 +56,14 @@ def click_counts_console(envelopes: DataFrame, checkpoint: str, snapshot_path: s
     counts = running_click_counts(envelopes, "processing_time")
 
     def emit(batch: DataFrame, batch_id: int) -> None:
-        batch.show(rows, truncate=False)
-        if snapshot_path:
-            batch.write.mode("overwrite").parquet(snapshot_path)
+        batch.persist()
+        try:
+            if rows:
+                batch.show(rows, truncate=False)
+            if snapshot_path:
+                batch.write.mode("overwrite").parquet(snapshot_path)
+        finally:
+            batch.unpersist()
 
     writer = (counts.writeStream.outputMode("complete").foreachBatch(emit)
               .option("checkpointLocation", checkpoint))
@@ -212,7 +217,7 @@ def profile_upsert(envelopes: DataFrame, checkpoint: str, deltas_path: str, reje
     users = profile_users(envelopes, FIELDS, distinct=False)
 
     def upsert(batch: DataFrame, batch_id: int) -> None:
-        batch = batch.dropDuplicates(["partition", "offset", "position"])
+        batch = batch.dropDuplicates(["partition", "offset", "position"]).persist()
         order = F.struct("broker_time", "partition", "offset", "position")
         winners = (batch.where(has_email())
                    .groupBy("email")
@@ -227,6 +232,7 @@ def profile_upsert(envelopes: DataFrame, checkpoint: str, deltas_path: str, reje
         rejects = batch.where(~F.coalesce(has_email(), F.lit(False))).select(
             "partition", "offset", "position", "broker_time", "first_name", "last_name", "phone")
         write_batch_partition(rejects, batch_id, rejects_path)
+        batch.unpersist()
 
     writer = users.writeStream.foreachBatch(upsert).option("checkpointLocation", checkpoint)
     return finish(with_trigger(writer, trigger).start(), trigger)
