@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from clickflow.operators.ordered import time_bucket, with_previous
 from clickflow.schemas import PROFILE_DOCUMENT_COLUMNS
+from clickflow.session import stage
 
 INDEX = "user_profiles"
 FIELDS = list(PROFILE_DOCUMENT_COLUMNS)
@@ -122,7 +123,8 @@ def age_bands(users_with_age: DataFrame) -> DataFrame:
             .agg(F.count(F.lit(1)).alias("users")))
 
 
-def change_history(users: DataFrame, bucket_us: int = HOUR_US) -> DataFrame:
+def change_history(users: DataFrame, bucket_us: int = HOUR_US,
+                   stage_starts: bool = True) -> DataFrame:
     """Slowly changing history: one row per version of each email's fields.
 
     A user starts a new version when any field differs from the previous
@@ -137,8 +139,12 @@ def change_history(users: DataFrame, bucket_us: int = HOUR_US) -> DataFrame:
     order = ["broker_time", "partition", "offset", "position"]
     bucket = time_bucket(F.col("broker_time"), bucket_us)
     linked = with_previous(rows, ["email"], order, bucket, ["fields"])
-    starts = linked.where(~F.col("has_prev") | ~F.col("fields").eqNullSafe(F.col("prev_fields")))
-    starts = starts.withColumn("_hour", bucket)
+    starts = (linked.where(~F.col("has_prev")
+                           | ~F.col("fields").eqNullSafe(F.col("prev_fields")))
+              .withColumn("_hour", bucket)
+              .drop("fields", "prev_fields", "has_prev", "first_in_bucket"))
+    if stage_starts:
+        starts = stage(starts, "profile-version-starts")
     per_hour = starts.groupBy("email", "_hour").agg(F.count(F.lit(1)).alias("n"))
     wh = (Window.partitionBy("email").orderBy("_hour")
           .rowsBetween(Window.unboundedPreceding, -1))
@@ -147,6 +153,8 @@ def change_history(users: DataFrame, bucket_us: int = HOUR_US) -> DataFrame:
     wi = Window.partitionBy("email", "_hour").orderBy(*order)
     numbered = (starts.join(offsets, ["email", "_hour"])
                 .withColumn("version", (F.col("before") + F.row_number().over(wi)).cast("int")))
+    if stage_starts:
+        numbered = stage(numbered, "profile-versions")
     nxt = numbered.select("email", (F.col("version") - 1).alias("version"),
                           F.col("broker_time").alias("valid_to"))
     return (numbered.join(nxt, ["email", "version"], "left")

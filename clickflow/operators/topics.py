@@ -152,11 +152,10 @@ def commit_ranges(commits: DataFrame, records: DataFrame) -> DataFrame:
               .unionByName(prev.select((F.col("commit_id") * 2 + 1).alias("id"), "topic",
                                        "partition", F.col("end_offset").alias("x"))))
     ranks = offsets_below(records.select("topic", "partition", "offset"), points)
-    lo = ranks.select((F.col("id") / 2).cast("long").alias("commit_id"), F.col("rank").alias("lo")) \
-        .where(F.col("id") % 2 == 0)
-    hi = ranks.where(F.col("id") % 2 == 1).select(((F.col("id") - 1) / 2).cast("long")
-                                                  .alias("commit_id"), F.col("rank").alias("hi"))
-    return (prev.join(lo, "commit_id").join(hi, "commit_id")
+    bounds = (ranks.groupBy(F.floor(F.col("id") / 2).cast("long").alias("commit_id"))
+              .agg(F.max(F.when(F.col("id") % 2 == 0, F.col("rank"))).alias("lo"),
+                   F.max(F.when(F.col("id") % 2 == 1, F.col("rank"))).alias("hi")))
+    return (prev.join(bounds, "commit_id")
             .select("commit_id", "group_id", "topic", "partition", "start_offset", "end_offset",
                     F.when(F.col("end_offset") > F.col("start_offset"),
                            F.col("hi") - F.col("lo")).otherwise(0).cast("long").alias("records"),

@@ -157,13 +157,24 @@ def bot_traffic_share_daily(spark: SparkSession, root: str) -> DataFrame:
 SESSION_FIELDS = ("user_id", "timestamp", "page_url", "action")
 
 
+def _session_events(spark: SparkSession, root: str) -> DataFrame:
+    """Parsed, deduplicated events with a user and a time, staged once because
+    session jobs read them several times."""
+    from pyspark.sql import functions as F
+
+    from clickflow.session import stage
+    events = _events(spark, root, SESSION_FIELDS).where(
+        F.col("user_id").isNotNull() & F.col("timestamp").isNotNull())
+    return stage(events, "session-events")
+
+
 def _sessions(spark: SparkSession, root: str) -> DataFrame:
-    return sessions.sessions(_events(spark, root, SESSION_FIELDS))
+    return sessions.sessions(_session_events(spark, root))
 
 
 def user_sessions(spark: SparkSession, root: str) -> DataFrame:
     """Sessions with a 30-minute inactivity gap, one summary row each."""
-    return sessions.user_sessions(_events(spark, root, SESSION_FIELDS))
+    return sessions.user_sessions(_session_events(spark, root))
 
 
 def landing_page_bounce_rate(spark: SparkSession, root: str) -> DataFrame:
@@ -183,14 +194,14 @@ def cart_abandonment_daily(spark: SparkSession, root: str) -> DataFrame:
 
 def plan_engagement_daily(spark: SparkSession, root: str) -> DataFrame:
     """Events and sessions per active user by plan and day."""
-    events = _events(spark, root, SESSION_FIELDS)
+    events = _session_events(spark, root)
     return sessions.plan_engagement_daily(events, sessions.sessions(events),
                                           read_table(spark, root, "site_users"))
 
 
 def page_transition_counts(spark: SparkSession, root: str) -> DataFrame:
     """Moves between consecutive page paths inside sessions."""
-    return sessions.page_transitions(_events(spark, root, SESSION_FIELDS))
+    return sessions.page_transitions(_session_events(spark, root))
 
 
 def device_identity_stitching(spark: SparkSession, root: str) -> DataFrame:
@@ -218,7 +229,7 @@ def page_rank_transitions(spark: SparkSession, root: str) -> DataFrame:
     from clickflow.operators.graph import pagerank
     from clickflow.session import scratch_root
     scratch_root(spark)
-    edges = (sessions.page_transitions(_events(spark, root, SESSION_FIELDS))
+    edges = (sessions.page_transitions(_session_events(spark, root))
              .where(F.col("from_path") != F.col("to_path")))
     ranks = pagerank(edges, "from_path", "to_path", "transitions")
     return ranks.select(F.col("page").alias("page_path"), "rank")

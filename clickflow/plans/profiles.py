@@ -76,7 +76,8 @@ def profile_age_bands(spark: SparkSession, root: str) -> DataFrame:
 
 def profile_change_history(spark: SparkSession, root: str) -> DataFrame:
     """Versions of each email's profile with validity intervals."""
-    return ops.change_history(_users(spark, root, DOC_FIELDS))
+    from clickflow.session import stage
+    return ops.change_history(stage(_users(spark, root, DOC_FIELDS), "profile-users"))
 
 
 def index_stale_documents(spark: SparkSession, root: str) -> DataFrame:

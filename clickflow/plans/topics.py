@@ -51,7 +51,9 @@ def topic_backlog(spark: SparkSession, root: str) -> DataFrame:
 
 def commit_batch_ranges(spark: SparkSession, root: str) -> DataFrame:
     """Offset range each commit covered and how many records lay in it."""
-    records = topics.topic_records(*_all_topics(spark, root))
+    from clickflow.session import stage
+    records = stage(topics.topic_records(*_all_topics(spark, root))
+                    .select("topic", "partition", "offset"), "topic-records")
     return topics.commit_ranges(_commits(spark, root), records)
 
 

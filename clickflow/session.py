@@ -6,7 +6,7 @@ import os
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 UTC = "UTC"
 
@@ -63,3 +63,17 @@ def scratch_root(spark: SparkSession) -> str:
 def run_dir(spark: SparkSession, name: str) -> str:
     """A new, unique folder under the scratch root for one run of a job."""
     return os.path.join(scratch_root(spark), f"{name}-{uuid.uuid4().hex[:12]}")
+
+
+def stage(df: DataFrame, name: str) -> DataFrame:
+    """Write ``df`` once as a Parquet table under the scratch root and read it back.
+
+    Used for intermediates a job reads several times (parsed events feeding
+    sessions and page pairs, flattened profile users feeding history): the
+    source is scanned and parsed once, the lineage is cut, and a lost
+    executor recomputes nothing upstream of the written table.
+    """
+    spark = df.sparkSession
+    path = run_dir(spark, name)
+    df.write.parquet(path)
+    return spark.read.parquet(path)
