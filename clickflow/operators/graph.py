@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 
 def connected_components(pairs: DataFrame, node: str, via: str,
-                         max_rounds: int = 100) -> DataFrame:
+                         max_rounds: int = 100, checkpoint_every: int = 4) -> DataFrame:
     """Components of the bipartite graph ``node`` -- ``via``.
 
     Two nodes are linked when they share a ``via`` value. Returns (node,
@@ -21,17 +21,25 @@ def connected_components(pairs: DataFrame, node: str, via: str,
     Labels spread by minimum in both directions each round: a ``via`` value
     takes the least label of its nodes, then a node the least label of its
     ``via`` values. Both steps are partial aggregates, so a ``via`` value
-    shared by very many nodes collapses map-side.
+    shared by very many nodes collapses map-side. Each round's labels carry
+    a changed flag and are cached, so one job per round both advances and
+    tests convergence; every ``checkpoint_every`` rounds the labels are
+    checkpointed to cut the lineage.
     """
     edges = pairs.select(node, via).distinct().checkpoint()
     labels = edges.select(node).distinct().withColumn("label", F.col(node)).checkpoint()
-    for _ in range(max_rounds):
-        via_label = (edges.join(labels, node).groupBy(via).agg(F.min("label").alias("vl")))
-        new = (edges.join(via_label, via).groupBy(node).agg(F.min("vl").alias("label"))
-               .checkpoint())
-        changed = (new.join(labels.withColumnRenamed("label", "old"), node)
-                   .where(F.col("label") != F.col("old")).limit(1).count())
-        labels = new
+    previous = None
+    for round_no in range(1, max_rounds + 1):
+        via_label = edges.join(labels, node).groupBy(via).agg(F.min("label").alias("vl"))
+        spread = edges.join(via_label, via).groupBy(node).agg(F.min("vl").alias("label"))
+        new = (spread.join(labels.withColumnRenamed("label", "old"), node)
+               .select(node, "label", (F.col("label") != F.col("old")).alias("changed")))
+        new = new.checkpoint() if round_no % checkpoint_every == 0 else new.persist()
+        changed = new.where("changed").limit(1).count()
+        if previous is not None:
+            previous.unpersist()
+        previous = new
+        labels = new.drop("changed")
         if changed == 0:
             break
     return labels.withColumnRenamed("label", "component")
