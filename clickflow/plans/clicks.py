@@ -265,3 +265,25 @@ def bot_account_scoring(spark: SparkSession, root: str) -> DataFrame:
     model.write().overwrite().save(run_dir(spark, "bot-model"))
     return scoring.score(model, features)
 
+
+
+CLEAN_TOPIC = "web_clicks_clean"
+
+
+def click_events_republish(spark: SparkSession, root: str) -> DataFrame:
+    """Republish readable click events to a clean topic.
+
+    Events with a user, an event time and an action are written back as
+    five-field JSON messages, unkeyed and round-robin over three partitions
+    in broker-time order, so downstream consumers read only well-formed
+    payloads.
+    """
+    from pyspark.sql import functions as F
+
+    from clickflow.sinks.topics import round_robin_messages
+    events = _events(spark, root, EVENT_COLUMNS, keep=("partition", "offset", "broker_time"))
+    clean = events.where(F.col("user_id").isNotNull() & F.col("timestamp").isNotNull()
+                         & F.col("action").isNotNull())
+    return round_robin_messages(clean, EVENT_COLUMNS, ["broker_time", "partition", "offset"],
+                                F.date_trunc("hour", "broker_time"), CLEAN_TOPIC, 3,
+                                "broker_time")

@@ -92,3 +92,23 @@ def offset_range_filter(ranges: Iterable[tuple[int, int, int]]) -> Column:
         cond = cond | ((F.col("partition") == partition)
                        & (F.col("offset") >= start) & (F.col("offset") < end))
     return cond
+
+
+def records_from(envelopes: DataFrame, start_offsets: DataFrame) -> DataFrame:
+    """Records at or after per-partition start offsets; a partition without a
+    start offset is read from 0.
+
+    Reading from recorded start offsets skips the backlog present when they
+    were taken, which is what a reader starting at "latest" sees. The start
+    table has one row per partition (bounded by the partition count), so it
+    is broadcast.
+    """
+    starts = F.broadcast(start_offsets.select("partition", F.col("offset").alias("_start")))
+    return (envelopes.join(starts, "partition", "left")
+            .where(F.col("offset") >= F.coalesce(F.col("_start"), F.lit(0)))
+            .drop("_start"))
+
+
+def end_offsets(envelopes: DataFrame) -> DataFrame:
+    """Next offset per partition: where a reader starting now would begin."""
+    return envelopes.groupBy("partition").agg((F.max("offset") + 1).alias("offset"))
