@@ -129,20 +129,22 @@ def profile_field_inventory(envelopes: DataFrame, declared_paths: Sequence[str],
                             declared_maps: Sequence[str], max_depth: int = 16) -> DataFrame:
     """Dotted field paths of profile user objects, descending into objects only.
 
-    Each level is one lateral explode over the previous level's object values;
-    the loop stops at the first level without objects.
+    Each level is one lateral explode over the previous level's object
+    values, written once to the scratch folder so deeper levels never
+    re-parse the payloads; the loop stops at the first level without objects.
     """
-    users = _profile_users_variant(envelopes).withColumn("path", F.lit(None).cast("string"))
-    frontier = users.select("partition", "offset", "position", "path",
-                            F.col("user").alias("node"))
+    from clickflow.session import stage
+    users = stage(_profile_users_variant(envelopes), "profile-user-objects")
+    frontier = users.select("partition", "offset", "position",
+                            F.lit(None).cast("string").alias("path"), F.col("user").alias("node"))
     levels = []
     for _ in range(max_depth):
-        fields = explode_fields(frontier, "node").select(
+        fields = stage(explode_fields(frontier, "node").select(
             "partition", "offset", "position",
             F.when(F.col("path").isNull(), F.col("key"))
             .otherwise(F.concat_ws(".", "path", "key")).alias("path"),
             F.col("value").alias("node"),
-            json_type(F.col("value")).alias("json_type"))
+            json_type(F.col("value")).alias("json_type")), "profile-user-fields")
         levels.append(fields.select("path", "json_type"))
         frontier = fields.where(F.col("json_type") == "object").select(
             "partition", "offset", "position", "path", "node")

@@ -379,3 +379,24 @@ def click_field_inventory(root):
             counts[k] += 1
             types[k].add(json_type_name(v))
     return sorted((k, n, sorted(types[k])) for k, n in counts.items())
+
+
+def profile_field_inventory(root):
+    counts, types = Counter(), defaultdict(set)
+
+    def walk(obj, prefix):
+        for k, v in obj.items():
+            path = f"{prefix}.{k}" if prefix else k
+            counts[path] += 1
+            types[path].add(json_type_name(v))
+            if isinstance(v, dict):
+                walk(v, path)
+
+    for r in distinct_records(rows(root, "profile_messages")):
+        obj = json_object(text_of(r["value"]))
+        res = obj.get("results") if obj else None
+        if isinstance(res, list):
+            for u in res:
+                if isinstance(u, dict):
+                    walk(u, "")
+    return sorted((k, n, sorted(types[k])) for k, n in counts.items())

@@ -75,3 +75,14 @@ def test_duplicate_payloads(spark, tables):
             want.append((hashlib.sha256(v).hexdigest(), len(rs), len({r["partition"] for r in rs}),
                          min(times), max(times), spread))
     assert sorted(_rows(clicks.duplicate_message_report(spark, tables))) == sorted(want)
+
+
+def test_profile_field_inventory(spark, tables):
+    from brute import profile_field_inventory
+    got = sorted((p, n, list(t)) for p, n, t, _ in
+                 _rows(profiles.profile_payload_field_inventory(spark, tables)))
+    assert got == profile_field_inventory(tables)
+    declared = dict((p, d) for p, _, _, d in
+                    _rows(profiles.profile_payload_field_inventory(spark, tables)))
+    assert declared.get("email") is True and declared.get("login.password") is True
+    assert declared.get("cell") is False and declared.get("location.coordinates") is False
