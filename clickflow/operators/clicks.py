@@ -238,16 +238,19 @@ def event_lateness_profile(events: DataFrame) -> DataFrame:
 def dedupe_by_event_id(events: DataFrame) -> DataFrame:
     """Keep the earliest record per event_id by (broker time, partition, offset).
 
-    A grouped min_by is a partial hash aggregation, so copies collapse before
-    the shuffle; records without an event_id are kept once each.
+    One grouped ``min_by`` handles everything: records with an event_id are
+    grouped by it, records without one by their own (partition, offset), so
+    they are kept once each and whole-row copies collapse. The aggregate is
+    partial, so copies meet before the shuffle, and the payloads are parsed
+    once.
     """
     cols = ["partition", "offset", "event_id", "user_id", "timestamp", "page_url",
             "action", "duration_ms"]
+    no_id = F.col("event_id").isNull()
+    key = F.struct(F.col("event_id").alias("e"),
+                   F.when(no_id, F.col("partition")).alias("p"),
+                   F.when(no_id, F.col("offset")).alias("o"))
     order = F.struct("broker_time", "partition", "offset")
-    keyed = (events.where(F.col("event_id").isNotNull())
-             .groupBy("event_id")
-             .agg(F.min_by(F.struct(*cols), order).alias("r"))
-             .select("r.*"))
-    unkeyed = (events.where(F.col("event_id").isNull()).select(*cols)
-               .dropDuplicates(["partition", "offset"]))
-    return keyed.unionByName(unkeyed)
+    return (events.groupBy(key.alias("_k"))
+            .agg(F.min_by(F.struct(*cols), order).alias("r"))
+            .select("r.*"))
