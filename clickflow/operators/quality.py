@@ -8,12 +8,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from clickflow.functions.decode import (
-    is_json_object, is_valid_utf8, looks_like_object, value_length, value_text,
+    is_json_object, is_valid_utf8, looks_like_object, value_text,
 )
 
-JSON_TYPES = ("array", "boolean", "null", "number", "object", "string")
-
-
 def json_type(variant: Column) -> Column:
     """JSON type name of a Variant value."""
     t = F.call_function("schema_of_variant", variant)
@@ -26,7 +23,8 @@ def json_type(variant: Column) -> Column:
 
 
 def explode_fields(df: DataFrame, variant: str) -> DataFrame:
-    """Lateral join of every row with the (pos, key, value) fields of an object."""
+    """Lateral join of every row with the (pos, key, value) entries of a Variant
+    object (key per field) or array (pos per element)."""
     spark = df.sparkSession
     return df.lateralJoin(spark.tvf.variant_explode(F.col(variant).outer()))
 
@@ -114,17 +112,12 @@ def _profile_users_variant(envelopes: DataFrame) -> DataFrame:
         .alias("results"))
     arrays = objects.where(F.call_function("schema_of_variant", F.col("results"))
                            .startswith("ARRAY"))
-    users = (explode_fields_array(arrays, "results")
+    users = (explode_fields(arrays, "results")
              .select("partition", "offset", F.col("pos").alias("position"),
                      F.col("value").alias("user")))
     return users.where(json_type(F.col("user")) == "object")
 
 
-def explode_fields_array(df: DataFrame, variant: str) -> DataFrame:
-    """Lateral join of every row with the (pos, key, value) elements of an array."""
-    return explode_fields(df, variant)
-
-
 def profile_field_inventory(envelopes: DataFrame, declared_paths: Sequence[str],
                             declared_maps: Sequence[str], max_depth: int = 16) -> DataFrame:
     """Dotted field paths of profile user objects, descending into objects only.

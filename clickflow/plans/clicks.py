@@ -3,15 +3,19 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from clickflow.functions.clicks import click_events
+from clickflow.functions.clicks import click_events, parse_clicks
+from clickflow.functions.urls import page_path
 from clickflow.operators import clicks as ops
-from clickflow.operators import quality, sessions
+from clickflow.operators import quality, scoring, sessions
+from clickflow.operators.graph import connected_components, pagerank
+from clickflow.operators.sketches import heavy_hitters
 from clickflow.schemas import DECLARED_CLICK_FIELDS
-from clickflow.session import prepare
-from clickflow.sources.tables import read_table
+from clickflow.session import prepare, run_dir, scratch_root, stage
+from clickflow.sinks.topics import round_robin_messages
+from clickflow.sources.tables import read_table, table_path
 from clickflow.sources.topics import read_topic
-from clickflow.sources.tables import table_path
 
 EVENT_COLUMNS = ("user_id", "timestamp", "page_url", "action", "duration_ms")
 
@@ -25,6 +29,12 @@ def _events(spark: SparkSession, root: str, fields, keep=("partition", "offset")
     return click_events(_clicks(spark, root), fields, keep)
 
 
+def click_events_undeduped(spark: SparkSession, root: str, fields) -> DataFrame:
+    """Parsed events without removing record copies, for distinct-count reports
+    whose result copies cannot change; this saves a shuffle."""
+    return parse_clicks(_clicks(spark, root), fields, keep=())
+
+
 def click_counts_replay(spark: SparkSession, root: str) -> DataFrame:
     """Backfill: replay the whole click topic from the earliest offsets as one
     bounded batch and count click events per user."""
@@ -44,7 +54,6 @@ def click_quarantine(spark: SparkSession, root: str) -> DataFrame:
 
 def click_events_deduped(spark: SparkSession, root: str) -> DataFrame:
     """Typed click events with re-sent messages removed, one row per event_id."""
-    from clickflow.functions.clicks import parse_clicks
     parsed = parse_clicks(_clicks(spark, root), EVENT_COLUMNS + ("event_id",),
                           keep=("partition", "offset", "broker_time"))
     return ops.dedupe_by_event_id(parsed)
@@ -88,13 +97,6 @@ def action_funnel_daily(spark: SparkSession, root: str) -> DataFrame:
     return ops.action_funnel_daily(events)
 
 
-def click_events_undeduped(spark: SparkSession, root: str, fields) -> DataFrame:
-    """Parsed events without removing record copies, for distinct-count reports
-    whose result copies cannot change; this saves a shuffle."""
-    from clickflow.functions.clicks import parse_clicks
-    return parse_clicks(_clicks(spark, root), fields, keep=())
-
-
 def page_top_k_hourly(spark: SparkSession, root: str) -> DataFrame:
     """The ten most clicked page paths in every event-time hour."""
     return ops.page_top_k_hourly(_events(spark, root, ("timestamp", "page_url", "action")))
@@ -160,9 +162,6 @@ SESSION_FIELDS = ("user_id", "timestamp", "page_url", "action")
 def _session_events(spark: SparkSession, root: str) -> DataFrame:
     """Parsed, deduplicated events with a user and a time, staged once because
     session jobs read them several times."""
-    from pyspark.sql import functions as F
-
-    from clickflow.session import stage
     events = _events(spark, root, SESSION_FIELDS).where(
         F.col("user_id").isNotNull() & F.col("timestamp").isNotNull())
     return stage(events, "session-events")
@@ -206,10 +205,6 @@ def page_transition_counts(spark: SparkSession, root: str) -> DataFrame:
 
 def device_identity_stitching(spark: SparkSession, root: str) -> DataFrame:
     """Identity groups: user ids linked through shared devices (connected components)."""
-    from pyspark.sql import functions as F
-
-    from clickflow.operators.graph import connected_components
-    from clickflow.session import scratch_root
     scratch_root(spark)
     events = click_events_undeduped(spark, root, ("user_id", "device_id"))
     pairs = (events.where(F.col("user_id").isNotNull() & F.col("device_id").isNotNull())
@@ -224,10 +219,6 @@ def device_identity_stitching(spark: SparkSession, root: str) -> DataFrame:
 
 def page_rank_transitions(spark: SparkSession, root: str) -> DataFrame:
     """PageRank of page paths over the weighted session transition graph."""
-    from pyspark.sql import functions as F
-
-    from clickflow.operators.graph import pagerank
-    from clickflow.session import scratch_root
     scratch_root(spark)
     edges = (sessions.page_transitions(_session_events(spark, root))
              .where(F.col("from_path") != F.col("to_path")))
@@ -237,11 +228,6 @@ def page_rank_transitions(spark: SparkSession, root: str) -> DataFrame:
 
 def page_heavy_hitters_approx(spark: SparkSession, root: str) -> DataFrame:
     """Most clicked page paths from bounded-memory Misra-Gries summaries."""
-    from pyspark.sql import functions as F
-
-    from clickflow.functions.urls import page_path
-    from clickflow.operators.sketches import heavy_hitters
-    from clickflow.session import scratch_root
     scratch_root(spark)
     clicks = (_events(spark, root, ("page_url", "action"))
               .where((F.col("action") == "click") & F.col("page_url").isNotNull())
@@ -255,8 +241,6 @@ def bot_account_scoring(spark: SparkSession, root: str) -> DataFrame:
     The fitted model is saved under the checkpoint folder for scoring later
     batches.
     """
-    from clickflow.operators import scoring
-    from clickflow.session import run_dir, scratch_root
     scratch_root(spark)
     events = _events(spark, root, ("user_id", "action", "page_url", "duration_ms", "referrer",
                                    "user_agent"))
@@ -266,7 +250,6 @@ def bot_account_scoring(spark: SparkSession, root: str) -> DataFrame:
     return scoring.score(model, features)
 
 
-
 CLEAN_TOPIC = "web_clicks_clean"
 
 
@@ -278,9 +261,6 @@ def click_events_republish(spark: SparkSession, root: str) -> DataFrame:
     in broker-time order, so downstream consumers read only well-formed
     payloads.
     """
-    from pyspark.sql import functions as F
-
-    from clickflow.sinks.topics import round_robin_messages
     events = _events(spark, root, EVENT_COLUMNS, keep=("partition", "offset", "broker_time"))
     clean = events.where(F.col("user_id").isNotNull() & F.col("timestamp").isNotNull()
                          & F.col("action").isNotNull())

@@ -10,7 +10,6 @@ folder, so every call is an independent run.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from clickflow.operators.profiles import resolve_index
 from clickflow.session import prepare, run_dir

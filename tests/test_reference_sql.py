@@ -1,7 +1,6 @@
 """Jobs agree with their independent SQL statement of the same result."""
 
 import datetime as dt
-import math
 import os
 
 import duckdb
