@@ -34,6 +34,13 @@ def drop_record_copies(events: DataFrame, time_col: str = "broker_time",
             .dropDuplicatesWithinWatermark(["partition", "offset"]))
 
 
+def drop_envelope_copies(envelopes: DataFrame,
+                         horizon: str = DEFAULT_COPY_HORIZON) -> DataFrame:
+    """Drop whole-row copies of raw envelopes (broker time in ``timestamp``)."""
+    return (envelopes.withWatermark("timestamp", horizon)
+            .dropDuplicatesWithinWatermark(["partition", "offset"]))
+
+
 def _events(envelopes: DataFrame, fields, keep=("partition", "offset", "broker_time"),
             horizon: str = DEFAULT_COPY_HORIZON) -> DataFrame:
     return drop_record_copies(parse_clicks(envelopes, fields, keep), horizon=horizon)
@@ -101,8 +108,12 @@ def click_counts_to_database(envelopes: DataFrame, checkpoint: str, url: str, ta
 
 def batch_audit(envelopes: DataFrame, checkpoint: str, audit_path: str,
                 trigger: str | None = None) -> StreamingQuery:
-    """Record, per micro-batch and partition, which offsets the batch covered."""
-    ids = envelopes.select("partition", "offset")
+    """Record, per micro-batch and partition, which offsets the batch covered.
+
+    A record's copies are dropped across batches, so every offset is counted
+    in exactly one batch.
+    """
+    ids = drop_envelope_copies(envelopes.select("partition", "offset", "timestamp"))
 
     def audit(batch: DataFrame, batch_id: int) -> None:
         rows = (batch.groupBy("partition")
@@ -214,7 +225,7 @@ def profile_upsert(envelopes: DataFrame, checkpoint: str, deltas_path: str, reje
     resolve the newest row per email over the old documents and all deltas.
     """
     from clickflow.operators.profiles import FIELDS, has_email
-    users = profile_users(envelopes, FIELDS, distinct=False)
+    users = profile_users(drop_envelope_copies(envelopes), FIELDS, distinct=False)
 
     def upsert(batch: DataFrame, batch_id: int) -> None:
         batch = batch.dropDuplicates(["partition", "offset", "position"]).persist()

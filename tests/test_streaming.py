@@ -87,7 +87,13 @@ def test_batch_audit_covers_each_offset_once(spark, odd, tmp_path):
     audit = [r.asDict() for r in spark.read.parquet(str(tmp_path / "audit")).collect()]
     ids = {(r["partition"], r["offset"]) for r in pq.read_table(
         f"{odd}/click_messages.parquet").to_pylist()}
-    assert sum(r["records"] for r in audit) >= len(ids)
+    assert sum(r["records"] for r in audit) == len(ids)
+    by_partition = {}
+    for r in sorted(audit, key=lambda r: r["batch_id"]):
+        by_partition.setdefault(r["partition"], []).append((r["min_offset"], r["max_offset"]))
+    for ranges in by_partition.values():
+        for (lo1, hi1), (lo2, hi2) in zip(ranges, ranges[1:]):
+            assert hi1 < lo2
     assert {r["batch_id"] for r in audit} == {0, 1, 2}
 
 
