@@ -82,21 +82,34 @@ def dense_sequence(df: DataFrame, order: list[str], bucket: Column,
             .drop("_bucket", "_local", "_start", "_n"))
 
 
-def publish_messages(fetches: DataFrame, partitions: int = 3) -> DataFrame:
-    """One unkeyed message per successful request, round-robin over partitions.
+def stored_responses(fetches: DataFrame) -> DataFrame:
+    """The response to publish per request: its earliest successful attempt
+    with a usable body by (fetched_at, fetch_id). Stored by request_id before
+    publishing, so a retried publish reads this table and never refetches."""
+    return (publishable(fetches)
+            .groupBy("request_id")
+            .agg(F.min_by(F.struct("fetch_id", "fetched_at", "body"),
+                          F.struct("fetched_at", "fetch_id")).alias("m"))
+            .select("request_id", "m.fetch_id", "m.fetched_at", "m.body"))
 
-    The earliest successful attempt by (fetched_at, fetch_id) is published;
-    messages are numbered in (fetched_at, request_id) order and partition is
+
+def publish_messages(stored: DataFrame, partitions: int = 3) -> DataFrame:
+    """One unkeyed message per stored response, round-robin over partitions.
+
+    Messages are numbered in (fetched_at, request_id) order and partition is
     the number modulo ``partitions``.
     """
-    first_ok = (publishable(fetches)
-                .groupBy("request_id")
-                .agg(F.min_by(F.struct("fetched_at", "body"), F.struct("fetched_at", "fetch_id"))
-                     .alias("m"))
-                .select("request_id", "m.fetched_at", "m.body"))
-    numbered = dense_sequence(first_ok, ["fetched_at", "request_id"],
+    numbered = dense_sequence(stored, ["fetched_at", "request_id"],
                               F.date_trunc("hour", "fetched_at"))
     return numbered.select(
         "request_id", "seq", F.pmod(F.col("seq"), F.lit(partitions)).cast("int").alias("partition"),
         F.lit(None).cast("binary").alias("key"), F.encode("body", "UTF-8").alias("value"),
         F.col("fetched_at").alias("timestamp"))
+
+
+def as_envelopes(messages: DataFrame, topic: str, partitions: int = 3) -> DataFrame:
+    """Topic envelope rows of numbered messages; offsets are dense per partition."""
+    return messages.select(
+        "key", "value", F.lit(topic).alias("topic"), "partition",
+        F.floor(F.col("seq") / partitions).cast("long").alias("offset"),
+        "timestamp", F.lit(0).alias("timestampType"))

@@ -12,7 +12,9 @@ from clickflow.operators import quality, scoring, sessions
 from clickflow.operators.graph import connected_components, pagerank
 from clickflow.operators.sketches import heavy_hitters
 from clickflow.schemas import DECLARED_CLICK_FIELDS
+from clickflow.functions.decode import value_text
 from clickflow.session import prepare, run_dir, scratch_root, stage
+from clickflow.sinks.tables import replace_table
 from clickflow.sinks.topics import round_robin_messages
 from clickflow.sources.tables import read_table, table_path
 from clickflow.sources.topics import read_topic
@@ -35,28 +37,53 @@ def click_events_undeduped(spark: SparkSession, root: str, fields) -> DataFrame:
     return parse_clicks(_clicks(spark, root), fields, keep=())
 
 
-def click_counts_replay(spark: SparkSession, root: str) -> DataFrame:
+def click_counts_replay(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """Backfill: replay the whole click topic from the earliest offsets as one
-    bounded batch and count click events per user."""
-    return ops.click_counts(_events(spark, root, ("user_id", "action")))
+    bounded batch, count click events per user and write the counts to
+    ``out``, replacing an earlier backfill there."""
+    counts = ops.click_counts(_events(spark, root, ("user_id", "action")))
+    return replace_table(counts, out or run_dir(spark, "click-counts-backfill"))
 
 
-def click_events_parse(spark: SparkSession, root: str) -> DataFrame:
-    """Every click record decoded into typed rows beside partition, offset and
-    broker time."""
-    return _events(spark, root, EVENT_COLUMNS, keep=("partition", "offset", "broker_time"))
-
+TYPED_COLUMNS = ("partition", "offset", "broker_time") + EVENT_COLUMNS
+QUARANTINE_COLUMNS = ("partition", "offset", "broker_time", "reason", "raw")
 
-def click_quarantine(spark: SparkSession, root: str) -> DataFrame:
-    """Click records whose payload is not a readable JSON object, with reason."""
-    return quality.click_quarantine(_clicks(spark, root))
 
+def click_events_parse(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Every click record decoded into typed rows beside partition, offset and
+    broker time.
 
-def click_events_deduped(spark: SparkSession, root: str) -> DataFrame:
-    """Typed click events with re-sent messages removed, one row per event_id."""
+    One pass parses the payloads and classifies unreadable ones; the typed
+    rows go to ``<out>/events`` and unreadable records to
+    ``<out>/quarantine``. Returns the typed table.
+    """
+    out = out or run_dir(spark, "click-events")
+    parsed = parse_clicks(_clicks(spark, root), EVENT_COLUMNS,
+                          keep=("partition", "offset", "broker_time", "value"))
+    reason = quality.quarantine_reason(F.col("value"))
+    classified = stage(parsed.select(
+        *TYPED_COLUMNS, reason.alias("reason"),
+        F.when(reason.isNotNull(), value_text(F.col("value"))).alias("raw"))
+        .dropDuplicates(["partition", "offset"]), "click-events-classified")
+    replace_table(classified.where(F.col("reason").isNotNull()).select(*QUARANTINE_COLUMNS),
+                  f"{out}/quarantine")
+    return replace_table(classified.select(*TYPED_COLUMNS), f"{out}/events")
+
+
+def click_quarantine(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Click records whose payload is not a readable JSON object, with reason,
+    written to their own table."""
+    return replace_table(quality.click_quarantine(_clicks(spark, root)),
+                         out or run_dir(spark, "click-quarantine"))
+
+
+def click_events_deduped(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Typed click events with re-sent messages removed, one row per event_id,
+    written to a table."""
     parsed = parse_clicks(_clicks(spark, root), EVENT_COLUMNS + ("event_id",),
                           keep=("partition", "offset", "broker_time"))
-    return ops.dedupe_by_event_id(parsed)
+    return replace_table(ops.dedupe_by_event_id(parsed),
+                         out or run_dir(spark, "click-events-deduped"))
 
 
 def duplicate_message_report(spark: SparkSession, root: str) -> DataFrame:

@@ -3,12 +3,14 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from clickflow.functions.profiles import profile_users
 from clickflow.operators import profiles as ops
 from clickflow.operators import quality
 from clickflow.schemas import DECLARED_PROFILE_MAPS, DECLARED_PROFILE_PATHS
-from clickflow.session import prepare
+from clickflow.session import prepare, run_dir, stage
+from clickflow.sinks.tables import publish_version, read_current, replace_table
 from clickflow.sources.tables import read_table, table_path
 from clickflow.sources.topics import read_topic
 
@@ -34,29 +36,44 @@ def _users(spark: SparkSession, root: str, columns=None) -> DataFrame:
     return profile_users(msgs, columns) if columns else profile_users(msgs)
 
 
-def profile_users_flatten(spark: SparkSession, root: str) -> DataFrame:
-    """Every profile payload exploded into one typed row per user."""
-    return _users(spark, root)
+def profile_users_flatten(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Every profile payload exploded into one typed row per user, written to a table."""
+    return replace_table(_users(spark, root), out or run_dir(spark, "profile-users"))
 
 
-def profile_rejects(spark: SparkSession, root: str) -> DataFrame:
-    """Users the index cannot take: email null or empty, with their origin."""
-    return ops.rejected_users(_users(spark, root, ("first_name", "last_name", "phone", "email")))
+def profile_rejects(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Users the index cannot take (email null or empty), with their origin,
+    written to their own table."""
+    rejects = ops.rejected_users(_users(spark, root, ("first_name", "last_name", "phone",
+                                                      "email")))
+    return replace_table(rejects, out or run_dir(spark, "profile-rejects"))
 
 
-def profile_snapshot_batch(spark: SparkSession, root: str) -> DataFrame:
-    """Recovery: rebuild user_profiles from the old documents and a full replay."""
+def _rebuilt_index(spark: SparkSession, root: str) -> DataFrame:
     return ops.resolve_index(_docs(spark, root), _users(spark, root, DOC_FIELDS))
 
 
+def profile_snapshot_batch(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Recovery: rebuild user_profiles from the old documents and a full replay
+    of the profile topic.
+
+    The rebuilt index is written as a new version under ``out`` and readers
+    are switched to it by replacing the version pointer; the previous version
+    is kept.
+    """
+    table_root = out or run_dir(spark, "user-profiles")
+    publish_version(_rebuilt_index(spark, root), table_root)
+    return read_current(spark, table_root)
+
+
 def index_document_count(spark: SparkSession, root: str) -> DataFrame:
     """Documents in user_profiles after the upsert resolved repeated emails."""
-    return ops.document_count(profile_snapshot_batch(spark, root))
+    return ops.document_count(_rebuilt_index(spark, root))
 
 
 def profile_nationality_counts(spark: SparkSession, root: str) -> DataFrame:
     """user_profiles documents per nationality after the upsert."""
-    return ops.nationality_counts(profile_snapshot_batch(spark, root))
+    return ops.nationality_counts(_rebuilt_index(spark, root))
 
 
 def profile_field_completeness(spark: SparkSession, root: str) -> DataFrame:
@@ -76,7 +93,6 @@ def profile_age_bands(spark: SparkSession, root: str) -> DataFrame:
 
 def profile_change_history(spark: SparkSession, root: str) -> DataFrame:
     """Versions of each email's profile with validity intervals."""
-    from clickflow.session import stage
     return ops.change_history(stage(_users(spark, root, DOC_FIELDS), "profile-users"))
 
 
@@ -101,9 +117,15 @@ def index_latest_documents(spark: SparkSession, root: str) -> DataFrame:
     return ops.latest_documents(_docs(spark, root))
 
 
-def profile_payload_validation(spark: SparkSession, root: str) -> DataFrame:
-    """Usability status of every profile record, before indexing."""
-    return quality.profile_payload_validation(_messages(spark, root))
+def profile_payload_validation(spark: SparkSession, root: str,
+                               out: str | None = None) -> DataFrame:
+    """Usability status of every profile record, before indexing; records that
+    are not 'ok' are written to ``<out>/quarantine``."""
+    out = out or run_dir(spark, "profile-validation")
+    report = stage(quality.profile_payload_validation(_messages(spark, root)),
+                   "profile-validation-report")
+    replace_table(report.where(F.col("status") != "ok"), f"{out}/quarantine")
+    return replace_table(report, f"{out}/report")
 
 
 def profile_payload_field_inventory(spark: SparkSession, root: str) -> DataFrame:

@@ -5,8 +5,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from clickflow.operators import api, topics
-from clickflow.session import prepare
-from clickflow.sources.tables import CLICK_TOPIC, TOPIC_TABLES, read_table, table_path
+from clickflow.session import prepare, run_dir, stage
+from clickflow.sinks.tables import replace_table
+from clickflow.sinks.topics import write_topic
+from clickflow.sources.tables import (
+    CLICK_TOPIC, PROFILE_TOPIC, TOPIC_TABLES, read_table, table_path,
+)
 from clickflow.sources.topics import read_topic
 
 REPLAY_GROUP = "dashboard-replay"
@@ -85,7 +89,18 @@ def api_request_outcomes(spark: SparkSession, root: str) -> DataFrame:
     return api.request_outcomes(_fetches(spark, root))
 
 
-def api_fetch_publish(spark: SparkSession, root: str) -> DataFrame:
-    """Messages to publish on the profile topic: one per successful request,
-    round-robin over three partitions in fetch order."""
-    return api.publish_messages(_fetches(spark, root))
+def api_fetch_publish(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Publish each successful user-API response once on the profile topic.
+
+    Unusable attempts go to ``<out>/quarantine``; the chosen response per
+    request is stored in ``<out>/responses`` before anything is published;
+    messages, round-robin over three partitions in fetch order, are appended
+    to the topic folder ``<out>/topic``. Returns the published messages.
+    """
+    out = out or run_dir(spark, "api-publish")
+    fetches = _fetches(spark, root)
+    replace_table(api.unpublishable(fetches), f"{out}/quarantine")
+    stored = replace_table(api.stored_responses(fetches), f"{out}/responses")
+    messages = stage(api.publish_messages(stored), "api-messages")
+    write_topic(api.as_envelopes(messages, PROFILE_TOPIC), f"{out}/topic")
+    return messages
