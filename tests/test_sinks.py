@@ -17,8 +17,11 @@ def test_backfill_replaces_earlier_run(spark, tables, tmp_path):
     out = str(tmp_path / "backfill")
     # A made-up earlier backfill that the new run must replace.
     replace_table(spark.createDataFrame([(-5, 1)], "user_id int, total_clicks bigint"), out)
-    got = sorted(tuple(r) for r in clicks.click_counts_replay(spark, tables, out).collect())
-    assert sorted(tuple(r) for r in spark.read.parquet(out).collect()) == got
+    def key(r):
+        return (r[0] is None, r[0] or 0, r[1])
+    got = sorted((tuple(r) for r in clicks.click_counts_replay(spark, tables, out).collect()),
+                 key=key)
+    assert sorted((tuple(r) for r in spark.read.parquet(out).collect()), key=key) == got
     assert (-5, 1) not in got
 
 
