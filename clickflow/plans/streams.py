@@ -17,11 +17,12 @@ from clickflow.sinks.index import latest_snapshot, read_batches, resolve_latest
 from clickflow.sources.tables import read_table, table_path
 from clickflow.sources.topics import read_topic_stream
 from clickflow.streaming import jobs
-from clickflow.streaming.run import AVAILABLE
+from clickflow.streaming.run import AVAILABLE, use_rocksdb_state
 
 
 def _stream(spark: SparkSession, root: str, table: str) -> DataFrame:
     prepare(spark)
+    use_rocksdb_state(spark)
     return read_topic_stream(spark, table_path(root, table))
 
 

@@ -47,3 +47,27 @@ def resolve_latest(deltas: DataFrame, key: str, order: list[str]) -> DataFrame:
     return (deltas.groupBy(key)
             .agg(F.max_by(F.struct(*cols), F.struct(*order)).alias("_r"))
             .select(key, "_r.*"))
+
+
+def search_index_options(nodes: str, port: int, resource: str,
+                         id_column: str | None = None) -> dict[str, str]:
+    """Options of the search-index connector. With ``id_column`` writes are
+    upserts keyed by that column; without it every row is a new document."""
+    opts = {"es.nodes": nodes, "es.port": str(port), "es.resource": resource}
+    if id_column:
+        opts["es.mapping.id"] = id_column
+        opts["es.write.operation"] = "upsert"
+    return opts
+
+
+def with_history_ids(snapshot: DataFrame, batch_id: int, key: str) -> DataFrame:
+    """Give snapshot rows a document id derived from the batch id and key, so a
+    retried batch overwrites its own documents instead of adding copies."""
+    return snapshot.withColumn(
+        "doc_id", F.concat_ws(":", F.lit(str(batch_id)), F.coalesce(F.col(key).cast("string"),
+                                                                    F.lit("null"))))
+
+
+def write_search_index(df: DataFrame, options: dict[str, str]) -> None:
+    """Write rows to a live search index (connector jar on the classpath)."""
+    df.write.format("org.elasticsearch.spark.sql").options(**options).mode("append").save()

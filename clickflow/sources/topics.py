@@ -112,3 +112,40 @@ def records_from(envelopes: DataFrame, start_offsets: DataFrame) -> DataFrame:
 def end_offsets(envelopes: DataFrame) -> DataFrame:
     """Next offset per partition: where a reader starting now would begin."""
     return envelopes.groupBy("partition").agg((F.max("offset") + 1).alias("offset"))
+
+
+def live_topic_options(servers: str, topic: str, starting: str = "latest",
+                       ending: str | None = None, min_partitions: int | None = None,
+                       max_offsets_per_trigger: int | None = None) -> dict[str, str]:
+    """Options of Spark's message-topic source for one subscribed topic.
+
+    ``starting`` is "latest", "earliest" or a JSON map of per-partition
+    offsets; ``ending`` bounds batch reads. ``min_partitions`` splits large
+    partitions' offset ranges over more tasks; ``max_offsets_per_trigger``
+    rate-limits micro-batches.
+    """
+    opts = {"kafka.bootstrap.servers": servers, "subscribe": topic,
+            "startingOffsets": starting, "failOnDataLoss": "true"}
+    if ending is not None:
+        opts["endingOffsets"] = ending
+    if min_partitions:
+        opts["minPartitions"] = str(min_partitions)
+    if max_offsets_per_trigger:
+        opts["maxOffsetsPerTrigger"] = str(max_offsets_per_trigger)
+    return opts
+
+
+def offset_ranges_json(topic: str, ranges: Iterable[tuple[int, int, int]]) -> tuple[str, str]:
+    """startingOffsets / endingOffsets JSON for half-open per-partition ranges."""
+    import json
+    ranges = list(ranges)
+    start = {topic: {str(p): s for p, s, _ in ranges}}
+    end = {topic: {str(p): e for p, _, e in ranges}}
+    return json.dumps(start), json.dumps(end)
+
+
+def read_live_topic(spark: SparkSession, options: dict[str, str], stream: bool = True) -> DataFrame:
+    """Envelopes from a live topic through Spark's topic connector (its jar must
+    be on the classpath); the same jobs run on them as on exports."""
+    reader = spark.readStream if stream else spark.read
+    return reader.format("kafka").options(**options).load()

@@ -29,3 +29,16 @@ def finish(query: StreamingQuery, trigger: str | None) -> StreamingQuery:
         if exc is not None:
             raise exc
     return query
+
+
+ROCKSDB_PROVIDER = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
+
+def use_rocksdb_state(spark) -> None:
+    """Keep streaming state in RocksDB (off-heap, incremental changelog
+    checkpoints), which holds per-user aggregates for very many users
+    without garbage-collection pressure. Applies to queries started
+    afterwards; a query keeps the provider it started with."""
+    spark.conf.set("spark.sql.streaming.stateStore.providerClass", ROCKSDB_PROVIDER)
+    spark.conf.set("spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled",
+                   "true")
