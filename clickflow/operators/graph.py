@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 
 def connected_components(pairs: DataFrame, node: str, via: str,
-                         max_rounds: int = 100, checkpoint_every: int = 4) -> DataFrame:
+                         max_rounds: int = 100, checkpoint_every: int = 1) -> DataFrame:
     """Components of the bipartite graph ``node`` -- ``via``.
 
     Two nodes are linked when they share a ``via`` value. Returns (node,
@@ -46,38 +46,57 @@ def connected_components(pairs: DataFrame, node: str, via: str,
 
 
 def pagerank(edges: DataFrame, src: str = "src", dst: str = "dst", weight: str = "weight",
-             damping: float = 0.85, tol: float = 1e-10, max_rounds: int = 1000) -> DataFrame:
+             damping: float = 0.85, tol: float = 1e-10, max_rounds: int = 1000,
+             checkpoint_every: int = 8) -> DataFrame:
     """Weighted PageRank with dangling mass spread evenly; ranks sum to 1.
 
     rank(p) = (1 - d)/N + d * (sum over q->p of rank(q) * w(q,p) / out(q)
     + dangling/N). Iterates until the L1 change is below ``tol``.
+
+    Every node also has a zero-weight link to itself, so one join of the
+    links with the current ranks yields, per node, its inflow, its previous
+    rank and whether it has out-links; each round reads the previous ranks
+    once, the plan grows by one step per round, and ranks are cached each
+    round and checkpointed every ``checkpoint_every`` rounds. One aggregate
+    per round gives the change and the next round's dangling mass.
     """
     out = edges.groupBy(src).agg(F.sum(weight).alias("out_w"))
-    links = (edges.join(out, src)
-             .select(F.col(src).alias("q"), F.col(dst).alias("p"),
-                     (F.col(weight) / F.col("out_w")).alias("share")).checkpoint())
+    real = (edges.join(out, src)
+            .select(F.col(src).alias("q"), F.col(dst).alias("p"),
+                    (F.col(weight) / F.col("out_w")).alias("share"),
+                    F.lit(False).alias("self"), F.lit(True).alias("q_has_out")))
     nodes = (edges.select(F.col(src).alias("p")).union(edges.select(F.col(dst).alias("p")))
              .distinct())
-    has_out = out.select(F.col(src).alias("p"), F.lit(True).alias("has_out"))
-    nodes = nodes.join(has_out, "p", "left").select(
-        "p", F.coalesce("has_out", F.lit(False)).alias("has_out")).checkpoint()
+    nodes = (nodes.join(out.select(F.col(src).alias("p"), F.lit(True).alias("has_out")), "p",
+                        "left")
+             .select("p", F.coalesce("has_out", F.lit(False)).alias("has_out")))
+    selfs = nodes.select(F.col("p").alias("q"), "p", F.lit(0.0).alias("share"),
+                         F.lit(True).alias("self"), F.col("has_out").alias("q_has_out"))
+    links = real.unionByName(selfs).checkpoint()
     n = nodes.count()
     if n == 0:
         return nodes.select(F.col("p").alias("page"), F.lit(0.0).alias("rank"))
-    ranks = nodes.withColumn("rank", F.lit(1.0 / n)).checkpoint()
-    for _ in range(max_rounds):
-        dangling = ranks.where(~F.col("has_out")).agg(F.sum("rank")).first()[0] or 0.0
+    ranks = nodes.select("p", F.lit(1.0 / n).alias("rank")).checkpoint()
+    dangling = (nodes.where(~F.col("has_out")).count()) / n
+    previous = None
+    for round_no in range(1, max_rounds + 1):
         base = (1.0 - damping) / n + damping * dangling / n
-        inflow = (links.join(ranks.select(F.col("p").alias("q"), "rank"), "q")
-                  .groupBy("p").agg(F.sum(F.col("rank") * F.col("share")).alias("inflow")))
-        new = (ranks.select("p", "has_out", F.col("rank").alias("old"))
-               .join(inflow, "p", "left")
-               .select("p", "has_out", "old",
-                       (F.lit(base) + F.lit(damping) * F.coalesce("inflow", F.lit(0.0)))
-                       .alias("rank"))
-               .checkpoint())
-        delta = new.agg(F.sum(F.abs(F.col("rank") - F.col("old")))).first()[0]
-        ranks = new.drop("old")
-        if delta < tol:
+        step = (links.join(ranks.withColumnRenamed("p", "q"), "q")
+                .groupBy("p")
+                .agg(F.sum(F.col("rank") * F.col("share")).alias("inflow"),
+                     F.max(F.when(F.col("self"), F.col("rank"))).alias("old"),
+                     F.max(F.when(F.col("self"), F.col("q_has_out"))).alias("has_out"))
+                .select("p", "has_out", "old",
+                        (F.lit(base) + F.lit(damping) * F.col("inflow")).alias("rank")))
+        step = step.checkpoint() if round_no % checkpoint_every == 0 else step.persist()
+        stats = step.agg(F.sum(F.abs(F.col("rank") - F.col("old"))).alias("delta"),
+                         F.sum(F.when(~F.col("has_out"), F.col("rank")).otherwise(0.0))
+                         .alias("dangling")).first()
+        if previous is not None:
+            previous.unpersist()
+        previous = step
+        ranks = step.select("p", "rank")
+        dangling = stats["dangling"] or 0.0
+        if stats["delta"] < tol:
             break
     return ranks.select(F.col("p").alias("page"), "rank")
