@@ -107,3 +107,40 @@ def test_profile_upsert_stream_equals_batch(spark, odd, tmp_path):
     docs = spark.read.parquet(f"{odd}/profile_docs.parquet")
     got = sorted(tuple(r) for r in resolve_index(docs, deltas).collect())
     assert got == index_after_upsert(odd)
+
+
+def test_window_stream_within_bounds(spark, odd, tmp_path):
+    from collections import Counter
+    _split_topic(odd, "click_messages", tmp_path / "in", 3)
+    src = read_topic_stream(spark, str(tmp_path / "in"), max_files_per_trigger=1)
+    jobs.window_click_counts(src, str(tmp_path / "cp"), str(tmp_path / "w"), trigger=AVAILABLE)
+    got = {(r["window_start"], r["user_id"]): r["clicks"]
+           for r in spark.read.parquet(str(tmp_path / "w")).collect()}
+    clicks = [e for e in click_events(odd) if e["action"] == "click" and e["timestamp"]]
+    full = Counter((e["timestamp"].replace(second=0, microsecond=0), e["user_id"])
+                   for e in clicks)
+    assert len(got) == len(set(got))
+    for key, n in got.items():
+        assert 1 <= n <= full[key]
+    # Windows closed long before the end of the input are all emitted.
+    latest = max(e["timestamp"] for e in clicks)
+    import datetime as dt
+    early = [k for k in full if k[0] + dt.timedelta(minutes=1) <= latest - dt.timedelta(days=1)]
+    assert sum(1 for k in early if k in got) >= 0.95 * len(early)
+
+
+def test_dedup_stream_bounds(spark, odd, tmp_path):
+    import datetime as dt
+    _split_topic(odd, "click_messages", tmp_path / "in", 3)
+    src = read_topic_stream(spark, str(tmp_path / "in"), max_files_per_trigger=1)
+    jobs.dedupe_events(src, str(tmp_path / "cp"), str(tmp_path / "kept"), trigger=AVAILABLE)
+    kept = [r.asDict() for r in spark.read.parquet(str(tmp_path / "kept")).collect()]
+    seen = {}
+    for r in kept:
+        if r["event_id"] is None or r["timestamp"] is None:
+            continue
+        if r["event_id"] in seen:
+            assert abs(r["timestamp"] - seen[r["event_id"]]) > dt.timedelta(hours=1)
+        seen[r["event_id"]] = r["timestamp"]
+    ids = {(r["partition"], r["offset"]) for r in kept}
+    assert len(ids) == len(kept)
