@@ -53,21 +53,23 @@ def click_events_parse(spark: SparkSession, root: str, out: str | None = None) -
     """Every click record decoded into typed rows beside partition, offset and
     broker time.
 
-    One pass parses the payloads and classifies unreadable ones; the typed
-    rows go to ``<out>/events`` and unreadable records to
-    ``<out>/quarantine``. Returns the typed table.
+    One pass parses the payloads and classifies unreadable ones. The typed
+    rows are written to ``<out>/events`` together with two audit columns
+    (``reason``, and ``raw`` for unreadable records) that readers prune;
+    unreadable records are also written to ``<out>/quarantine``. Returns the
+    typed columns.
     """
     out = out or run_dir(spark, "click-events")
     parsed = parse_clicks(_clicks(spark, root), EVENT_COLUMNS,
                           keep=("partition", "offset", "broker_time", "value"))
     reason = quality.quarantine_reason(F.col("value"))
-    classified = stage(parsed.select(
+    classified = replace_table(parsed.select(
         *TYPED_COLUMNS, reason.alias("reason"),
         F.when(reason.isNotNull(), value_text(F.col("value"))).alias("raw"))
-        .dropDuplicates(["partition", "offset"]), "click-events-classified")
+        .dropDuplicates(["partition", "offset"]), f"{out}/events")
     replace_table(classified.where(F.col("reason").isNotNull()).select(*QUARANTINE_COLUMNS),
                   f"{out}/quarantine")
-    return replace_table(classified.select(*TYPED_COLUMNS), f"{out}/events")
+    return classified.select(*TYPED_COLUMNS)
 
 
 def click_quarantine(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:

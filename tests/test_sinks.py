@@ -30,6 +30,8 @@ def test_parse_writes_typed_rows_and_quarantine(spark, tables, tmp_path):
     typed = clicks.click_events_parse(spark, tables, out)
     quarantine = spark.read.parquet(f"{out}/quarantine")
     assert typed.count() == spark.read.parquet(f"{out}/events").count()
+    assert typed.columns == ["partition", "offset", "broker_time", "user_id", "timestamp",
+                             "page_url", "action", "duration_ms"]
     expected = clicks.click_quarantine(spark, tables, str(tmp_path / "q"))
     key = ["partition", "offset", "reason"]
     assert sorted(tuple(r) for r in quarantine.select(*key).collect()) == \
