@@ -2,7 +2,7 @@
 
 Each round is a join plus a grouped aggregate; the state is checkpointed to
 the session's checkpoint folder every round, which cuts the lineage so late
-rounds plan and recover as cheaply as early ones. The driver only reads one
+rounds plan and recover as cheaply as early ones. Spark's driver only reads one
 number per round (how much changed) to decide whether to stop.
 """
 

@@ -31,8 +31,8 @@ def test_read_from_start_offsets(spark, tables):
     assert records_from(env, end_offsets(env)).count() == 0
 
 
-def test_reference_five_events(spark):
-    # Made up for the test: the five sample clicks of the reference walkthrough.
+def test_five_sample_clicks(spark):
+    # Made up for the test: five sample events, three of them clicks by two users.
     rows = [
         (1001, "2025-12-14T09:25:01", "/home", "view", 1200),
         (1002, "2025-12-14T09:25:15", "/product/shirt-x", "view", 3500),
