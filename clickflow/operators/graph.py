@@ -1,9 +1,10 @@
 """Iterative graph jobs as DataFrame loops.
 
 Each round is a join plus a grouped aggregate; the state is checkpointed to
-the session's checkpoint folder every round, which cuts the lineage so late
-rounds plan and recover as cheaply as early ones. Spark's driver only reads one
-number per round (how much changed) to decide whether to stop.
+the session's checkpoint folder (every round, or every few rounds with the
+rounds between cached), which cuts the lineage so late rounds plan and
+recover as cheaply as early ones. Spark's driver only reads one or two
+numbers per round (how much changed) to decide whether to stop.
 """
 
 from __future__ import annotations
