@@ -38,7 +38,7 @@ def main(argv: list[str] | None = None) -> int:
     spark = SparkSession.builder.appName(f"clickflow-{args.job}").getOrCreate()
     result = find_job(args.job)(spark, args.tables_root)
     if args.out:
-        result.write.mode("overwrite").parquet(args.out)
+        result.write.parquet(args.out)
     else:
         result.show(args.show, truncate=False)
     return 0

@@ -275,7 +275,7 @@ def bot_account_scoring(spark: SparkSession, root: str) -> DataFrame:
                                    "user_agent"))
     features = scoring.user_features(events).checkpoint()
     model = scoring.train(features, read_table(spark, root, "site_users"))
-    model.write().overwrite().save(run_dir(spark, "bot-model"))
+    model.write().save(run_dir(spark, "bot-model"))
     return scoring.score(model, features)
 
 

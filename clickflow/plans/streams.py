@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from clickflow.operators.profiles import resolve_index
 from clickflow.session import prepare, run_dir
 from clickflow.sinks.index import latest_snapshot, read_batches, resolve_latest
+from clickflow.sinks.tables import read_current
 from clickflow.sources.tables import read_table, table_path
 from clickflow.sources.topics import read_topic_stream
 from clickflow.streaming import jobs
@@ -31,8 +32,11 @@ def click_counts_console(spark: SparkSession, root: str) -> DataFrame:
     src = _stream(spark, root, "click_messages")
     d = run_dir(spark, "click-counts-console")
     jobs.click_counts_console(src, f"{d}/checkpoint", f"{d}/snapshot", trigger=AVAILABLE)
-    return read_batches(spark, f"{d}/snapshot",
-                        "user_id int, total_clicks bigint, processing_time timestamp")
+    try:
+        return read_current(spark, f"{d}/snapshot")
+    except FileNotFoundError:
+        return spark.createDataFrame(
+            [], "user_id int, total_clicks bigint, processing_time timestamp")
 
 
 def click_counts_index_history(spark: SparkSession, root: str) -> DataFrame:

@@ -1,38 +1,49 @@
 """File-backed twins of a search index.
 
 An index without document ids is an append-only history: every micro-batch
-writes its rows into its own ``batch_id`` partition with dynamic partition
-overwrite, so a retried batch replaces its own partition instead of adding a
-second copy. An index keyed by document id stores, per batch, one row per
-key, and readers resolve the newest row per key; this gives upsert semantics
-on plain Parquet without a MERGE and without rewriting old files.
+appends its rows to its own ``batch_id`` partition, tagged with an attempt id
+that is unique and increases with write time. A retried batch appends again
+under a newer attempt, and readers keep, per batch, only the newest
+attempt's rows, so a retry never shows up twice and nothing is deleted. An
+index keyed by document id stores, per batch, one row per key, and readers
+resolve the newest row per key; this gives upsert semantics on plain Parquet
+without a MERGE and without rewriting old files.
 """
 
 from __future__ import annotations
 
+import time
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 
 def write_batch_partition(df: DataFrame, batch_id: int, path: str) -> None:
-    """Write ``df`` as partition ``batch_id`` of ``path``, replacing any earlier
-    attempt of the same batch."""
-    (df.withColumn("batch_id", F.lit(batch_id).cast("long"))
-     .write.mode("overwrite")
-     .option("partitionOverwriteMode", "dynamic")
+    """Append ``df`` as one attempt of batch ``batch_id`` under ``path``."""
+    attempt = f"{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
+    (df.withColumn("_attempt", F.lit(attempt))
+     .withColumn("batch_id", F.lit(batch_id).cast("long"))
+     .write.mode("append")
      .partitionBy("batch_id")
      .parquet(path))
 
 
 def read_batches(spark: SparkSession, path: str, schema_ddl: str | None = None) -> DataFrame:
-    """All batch partitions of ``path``; an empty index if nothing was written."""
+    """Rows of the newest attempt of every batch under ``path``; an empty table
+    if nothing was written. ``schema_ddl`` lists the data columns and
+    ``batch_id``."""
     from clickflow.sources.topics import _is_directory
     if not _is_directory(spark, path):
         if schema_ddl is None:
             raise FileNotFoundError(path)
         return spark.createDataFrame([], schema_ddl)
-    reader = spark.read.schema(schema_ddl) if schema_ddl else spark.read
-    return reader.parquet(path)
+    reader = spark.read.schema(f"{schema_ddl}, _attempt string") if schema_ddl else spark.read
+    rows = reader.parquet(path)
+    newest = rows.groupBy("batch_id").agg(F.max("_attempt").alias("_keep"))
+    return (rows.join(newest, "batch_id")
+            .where(F.col("_attempt") == F.col("_keep"))
+            .drop("_attempt", "_keep"))
 
 
 def latest_snapshot(history: DataFrame) -> DataFrame:

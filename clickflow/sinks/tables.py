@@ -1,25 +1,20 @@
-"""Plain table outputs: replaceable tables and versioned tables with a switch.
+"""Plain table outputs: versioned tables with an atomic switch.
 
-A versioned table is a folder of immutable versions plus a small pointer
-file naming the current one. A rebuild writes a new version completely and
-then replaces the pointer, so readers see either the old or the new version,
-never a half-written one, and the old version stays available for rollback.
+A table is a folder of immutable versions plus pointer files naming them.
+Publishing writes a new version completely, then adds a new pointer whose
+name sorts after every earlier one; readers follow the newest pointer. Readers
+therefore see either the old or the new version, never a half-written one,
+old versions stay for rollback, and nothing is ever deleted or overwritten.
 """
 
 from __future__ import annotations
 
+import time
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
-POINTER = "_CURRENT"
-
-
-def replace_table(df: DataFrame, path: str) -> DataFrame:
-    """Write ``df`` over whatever ``path`` held (a backfill replaces the last one)
-    and return the written table."""
-    df.write.mode("overwrite").parquet(path)
-    return df.sparkSession.read.parquet(path)
+POINTER_PREFIX = "_CURRENT-"
 
 
 def _fs(spark: SparkSession, path: str):
@@ -28,23 +23,31 @@ def _fs(spark: SparkSession, path: str):
     return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), hpath, jvm
 
 
-def _write_text(spark: SparkSession, path: str, text: str) -> None:
-    fs, hpath, jvm = _fs(spark, path)
-    tmp = jvm.org.apache.hadoop.fs.Path(f"{path}.{uuid.uuid4().hex}.tmp")
-    out = fs.create(tmp, True)
-    out.write(bytearray(text.encode("utf-8")))
+def _stamp() -> str:
+    """Name part that sorts by creation time and is unique."""
+    return f"{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
+
+
+def _write_pointer(spark: SparkSession, table_root: str, version: str) -> None:
+    name = f"{table_root.rstrip('/')}/{POINTER_PREFIX}{_stamp()}"
+    fs, _, jvm = _fs(spark, name)
+    tmp = jvm.org.apache.hadoop.fs.Path(f"{table_root.rstrip('/')}/.{uuid.uuid4().hex}.tmp")
+    out = fs.create(tmp, False)
+    out.write(bytearray(version.encode("utf-8")))
     out.close()
-    if fs.exists(hpath):
-        fs.delete(hpath, False)
-    fs.rename(tmp, hpath)
+    fs.rename(tmp, jvm.org.apache.hadoop.fs.Path(name))
 
 
-def _read_text(spark: SparkSession, path: str) -> str | None:
-    fs, hpath, jvm = _fs(spark, path)
-    if not fs.exists(hpath):
+def _newest_pointer(spark: SparkSession, table_root: str) -> str | None:
+    fs, root, _ = _fs(spark, table_root)
+    if not fs.exists(root):
         return None
-    stream = fs.open(hpath)
-    reader = jvm.java.io.BufferedReader(jvm.java.io.InputStreamReader(stream, "UTF-8"))
+    names = sorted(s.getPath().getName() for s in fs.listStatus(root)
+                   if s.getPath().getName().startswith(POINTER_PREFIX))
+    if not names:
+        return None
+    fs, path, jvm = _fs(spark, f"{table_root.rstrip('/')}/{names[-1]}")
+    reader = jvm.java.io.BufferedReader(jvm.java.io.InputStreamReader(fs.open(path), "UTF-8"))
     try:
         return reader.readLine()
     finally:
@@ -52,17 +55,24 @@ def _read_text(spark: SparkSession, path: str) -> str | None:
 
 
 def publish_version(df: DataFrame, table_root: str) -> str:
-    """Write ``df`` as a new version under ``table_root``, then switch the
-    pointer to it. Returns the version's path."""
-    version = f"{table_root.rstrip('/')}/v-{uuid.uuid4().hex}"
+    """Write ``df`` as a new version under ``table_root`` and switch readers to
+    it. Returns the version's path."""
+    version = f"{table_root.rstrip('/')}/v-{_stamp()}"
     df.write.parquet(version)
-    _write_text(df.sparkSession, f"{table_root.rstrip('/')}/{POINTER}", version)
+    _write_pointer(df.sparkSession, table_root, version)
     return version
 
 
 def read_current(spark: SparkSession, table_root: str) -> DataFrame:
-    """The version the pointer names."""
-    version = _read_text(spark, f"{table_root.rstrip('/')}/{POINTER}")
+    """The version the newest pointer names."""
+    version = _newest_pointer(spark, table_root)
     if version is None:
         raise FileNotFoundError(f"no published version under {table_root}")
     return spark.read.parquet(version)
+
+
+def replace_table(df: DataFrame, table_root: str) -> DataFrame:
+    """Publish ``df`` as the new content of ``table_root`` (a later run, such as
+    a new backfill, replaces what readers see) and return the written table."""
+    publish_version(df, table_root)
+    return read_current(df.sparkSession, table_root)

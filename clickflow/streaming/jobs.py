@@ -22,6 +22,7 @@ from clickflow.functions.clicks import parse_clicks
 from clickflow.functions.profiles import profile_users
 from clickflow.operators.clicks import click_counts
 from clickflow.sinks.index import write_batch_partition
+from clickflow.sinks.tables import publish_version
 from clickflow.streaming.run import finish, with_trigger
 
 DEFAULT_COPY_HORIZON = "1 hour"
@@ -57,8 +58,10 @@ def click_counts_console(envelopes: DataFrame, checkpoint: str, snapshot_path: s
     """Running click counts; the complete result is re-emitted every batch.
 
     Each batch prints up to ``rows`` rows untruncated, as the console sink
-    does, and, when ``snapshot_path`` is given, replaces a snapshot table with
-    the complete result (an idempotent overwrite).
+    does, and, when ``snapshot_path`` is given, publishes the complete result
+    as the new version of a snapshot table (read it with
+    :func:`clickflow.sinks.tables.read_current`); a retried batch simply
+    publishes the same snapshot again.
     """
     counts = running_click_counts(envelopes, "processing_time")
 
@@ -68,7 +71,7 @@ def click_counts_console(envelopes: DataFrame, checkpoint: str, snapshot_path: s
             if rows:
                 batch.show(rows, truncate=False)
             if snapshot_path:
-                batch.write.mode("overwrite").parquet(snapshot_path)
+                publish_version(batch, snapshot_path)
         finally:
             batch.unpersist()
 

@@ -21,15 +21,15 @@ def test_backfill_replaces_earlier_run(spark, tables, tmp_path):
         return (r[0] is None, r[0] or 0, r[1])
     got = sorted((tuple(r) for r in clicks.click_counts_replay(spark, tables, out).collect()),
                  key=key)
-    assert sorted((tuple(r) for r in spark.read.parquet(out).collect()), key=key) == got
+    assert sorted((tuple(r) for r in read_current(spark, out).collect()), key=key) == got
     assert (-5, 1) not in got
 
 
 def test_parse_writes_typed_rows_and_quarantine(spark, tables, tmp_path):
     out = str(tmp_path / "parse")
     typed = clicks.click_events_parse(spark, tables, out)
-    quarantine = spark.read.parquet(f"{out}/quarantine")
-    assert typed.count() == spark.read.parquet(f"{out}/events").count()
+    quarantine = read_current(spark, f"{out}/quarantine")
+    assert typed.count() == read_current(spark, f"{out}/events").count()
     assert typed.columns == ["partition", "offset", "broker_time", "user_id", "timestamp",
                              "page_url", "action", "duration_ms"]
     expected = clicks.click_quarantine(spark, tables, str(tmp_path / "q"))
@@ -41,11 +41,11 @@ def test_parse_writes_typed_rows_and_quarantine(spark, tables, tmp_path):
 def test_publish_stores_responses_first(spark, tables, tmp_path):
     out = str(tmp_path / "pub")
     messages = topics.api_fetch_publish(spark, tables, out)
-    stored = spark.read.parquet(f"{out}/responses")
+    stored = read_current(spark, f"{out}/responses")
     topic = spark.read.parquet(f"{out}/topic")
     assert messages.count() == stored.count() == topic.count()
     assert topic.select("topic").distinct().collect()[0][0] == "user_api_raw"
     fetches = spark.read.parquet(f"{tables}/api_fetches.parquet")
-    quarantined = spark.read.parquet(f"{out}/quarantine").count()
+    quarantined = read_current(spark, f"{out}/quarantine").count()
     attempts = fetches.select("request_id", "attempt").distinct().count()
     assert quarantined <= attempts

@@ -8,6 +8,7 @@ import pytest
 from brute import click_counts, click_events
 from clickflow.operators.profiles import resolve_index
 from clickflow.sinks.index import latest_snapshot, read_batches, write_batch_partition
+from clickflow.sinks.tables import read_current
 from clickflow.sources.topics import read_topic_stream
 from clickflow.streaming import jobs
 from clickflow.streaming.run import AVAILABLE
@@ -66,7 +67,7 @@ def test_restart_resumes_counts(spark, odd, tmp_path):
     os.link(files[2], live / os.path.basename(files[2]))
     src = read_topic_stream(spark, str(live), max_files_per_trigger=1)
     jobs.click_counts_console(src, cp, snap, trigger=AVAILABLE, rows=0)
-    assert _counts(spark.read.parquet(snap)) == click_counts(click_events(odd))
+    assert _counts(read_current(spark, snap)) == click_counts(click_events(odd))
 
 
 def test_retried_batch_leaves_one_copy(spark, tmp_path):
@@ -75,16 +76,17 @@ def test_retried_batch_leaves_one_copy(spark, tmp_path):
     write_batch_partition(df, 4, path)
     write_batch_partition(df, 4, path)
     write_batch_partition(df, 5, path)
-    got = spark.read.parquet(path)
+    got = read_batches(spark, path)
     assert got.count() == 4
     assert latest_snapshot(got).count() == 2
+    assert spark.read.parquet(path).count() == 6
 
 
 def test_batch_audit_covers_each_offset_once(spark, odd, tmp_path):
     _split_topic(odd, "click_messages", tmp_path / "in", 3)
     src = read_topic_stream(spark, str(tmp_path / "in"), max_files_per_trigger=1)
     jobs.batch_audit(src, str(tmp_path / "cp"), str(tmp_path / "audit"), trigger=AVAILABLE)
-    audit = [r.asDict() for r in spark.read.parquet(str(tmp_path / "audit")).collect()]
+    audit = [r.asDict() for r in read_batches(spark, str(tmp_path / "audit")).collect()]
     ids = {(r["partition"], r["offset"]) for r in pq.read_table(
         f"{odd}/click_messages.parquet").to_pylist()}
     assert sum(r["records"] for r in audit) == len(ids)
@@ -103,7 +105,7 @@ def test_profile_upsert_stream_equals_batch(spark, odd, tmp_path):
     src = read_topic_stream(spark, str(tmp_path / "in"), max_files_per_trigger=1)
     jobs.profile_upsert(src, str(tmp_path / "cp"), str(tmp_path / "deltas"),
                         str(tmp_path / "rejects"), trigger=AVAILABLE)
-    deltas = spark.read.parquet(str(tmp_path / "deltas")).drop("doc_id")
+    deltas = read_batches(spark, str(tmp_path / "deltas")).drop("doc_id")
     docs = spark.read.parquet(f"{odd}/profile_docs.parquet")
     got = sorted(tuple(r) for r in resolve_index(docs, deltas).collect())
     assert got == index_after_upsert(odd)
