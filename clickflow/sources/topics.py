@@ -28,8 +28,12 @@ def read_topic(spark: SparkSession, path: str, min_partitions: int | None = None
     already have many splits and are read as they are.
     """
     df = spark.read.parquet(path)
-    target = min_partitions or spark.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < target:
+    try:
+        target = min_partitions or spark.sparkContext.defaultParallelism
+        splits = df.rdd.getNumPartitions()
+    except Exception:
+        return df
+    if splits < target:
         df = df.repartition(target)
     return df
 
