@@ -146,3 +146,25 @@ def test_dedup_stream_bounds(spark, odd, tmp_path):
         seen[r["event_id"]] = r["timestamp"]
     ids = {(r["partition"], r["offset"]) for r in kept}
     assert len(ids) == len(kept)
+
+
+def test_profile_upsert_survives_restart(spark, odd, tmp_path):
+    from brute import index_after_upsert
+    files = _split_topic(odd, "profile_messages", tmp_path / "all", 3)
+    live = tmp_path / "live"
+    live.mkdir()
+    for f in files[:2]:
+        os.link(f, live / os.path.basename(f))
+    args = (str(tmp_path / "cp"), str(tmp_path / "deltas"), str(tmp_path / "rejects"))
+    jobs.profile_upsert(read_topic_stream(spark, str(live), max_files_per_trigger=1), *args,
+                        trigger=AVAILABLE)
+    os.link(files[2], live / os.path.basename(files[2]))
+    jobs.profile_upsert(read_topic_stream(spark, str(live), max_files_per_trigger=1), *args,
+                        trigger=AVAILABLE)
+    deltas = read_batches(spark, args[1])
+    # Three batches carried data; the restart continued the batch ids.
+    ids = sorted(r.batch_id for r in deltas.select("batch_id").distinct().collect())
+    assert len(ids) == 3 and ids[0] == 0
+    docs = spark.read.parquet(f"{odd}/profile_docs.parquet")
+    got = sorted(tuple(r) for r in resolve_index(docs, deltas.drop("doc_id")).collect())
+    assert got == index_after_upsert(odd)
