@@ -66,13 +66,13 @@ def read_offset_ranges(envelopes: DataFrame, ranges: DataFrame,
     turned into plain predicates that reach the Parquet scan and prune row
     groups; the broadcast join then keeps exactly the rows inside.
     """
-    from clickflow.sources.topics import offset_range_filter
+    from clickflow.sources.topics import bounded_broadcast, offset_range_filter
     bounded = ranges.limit(max_pushdown_partitions + 1).collect()
     rows = envelopes
     if len(bounded) <= max_pushdown_partitions:
         rows = rows.where(offset_range_filter(
             [(r["partition"], r["start"], r["end"]) for r in bounded]))
-    inside = rows.join(F.broadcast(ranges), "partition").where(
+    inside = rows.join(bounded_broadcast(ranges), "partition").where(
         (F.col("offset") >= F.col("start")) & (F.col("offset") < F.col("end")))
     return (inside.select("partition", "offset", "key", "value", "timestamp")
             .dropDuplicates(["partition", "offset"]))

@@ -86,6 +86,15 @@ def distinct_records(df: DataFrame, keys: Iterable[str] = ("partition", "offset"
     return df.dropDuplicates(list(keys))
 
 
+MAX_BROADCAST_ROWS = 100_000
+
+
+def bounded_broadcast(df: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
+    """Mark ``df`` for broadcast only after checking it has at most ``max_rows``
+    rows; a larger table is left to the planner's ordinary join choice."""
+    return F.broadcast(df) if df.limit(max_rows + 1).count() <= max_rows else df
+
+
 def offset_range_filter(ranges: Iterable[tuple[int, int, int]]) -> Column:
     """Predicate for half-open per-partition offset ranges [start, end).
 
@@ -104,10 +113,10 @@ def records_from(envelopes: DataFrame, start_offsets: DataFrame) -> DataFrame:
 
     Reading from recorded start offsets skips the backlog present when they
     were taken, which is what a reader starting at "latest" sees. The start
-    table has one row per partition (bounded by the partition count), so it
-    is broadcast.
+    table has one row per partition, so it is broadcast once its size is
+    checked.
     """
-    starts = F.broadcast(start_offsets.select("partition", F.col("offset").alias("_start")))
+    starts = bounded_broadcast(start_offsets.select("partition", F.col("offset").alias("_start")))
     return (envelopes.join(starts, "partition", "left")
             .where(F.col("offset") >= F.coalesce(F.col("_start"), F.lit(0)))
             .drop("_start"))
