@@ -1,7 +1,9 @@
 """User-API ingest: fetch health, request outcomes and publishing.
 
-Responses are stored by request_id before anything is published, so a
-retried publish never refetches; the fetch log is the stored copy.
+The fetch log holds every attempt with its response. Publishing first
+stores the chosen response of each request by request_id
+(:func:`stored_responses`) and numbers messages from that stored table, so a
+retried publish neither refetches nor renumbers.
 """
 
 from __future__ import annotations
