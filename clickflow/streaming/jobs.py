@@ -146,13 +146,29 @@ def window_click_counts(envelopes: DataFrame, checkpoint: str, out_path: str,
 
 
 def enrich_with_users(envelopes: DataFrame, users: DataFrame, checkpoint: str, out_path: str,
-                      trigger: str | None = None) -> StreamingQuery:
-    """Attach country, plan and bot label from a static user table to every event."""
+                      trigger: str | None = None, broadcast_rows: int = 1_000_000,
+                      salt_buckets: int = 16) -> StreamingQuery:
+    """Attach country, plan and bot label from a static user table to every event.
+
+    The user table is counted once at start: up to ``broadcast_rows`` rows it
+    is broadcast. A larger table is joined by shuffle, and because streaming
+    has no adaptive skew handling, a hot user would land in one task per
+    micro-batch; so events get a salt from their record id and every user
+    row is repeated once per salt value, spreading a hot user over
+    ``salt_buckets`` tasks.
+    """
     events = _events(envelopes, ("user_id", "timestamp", "action", "page_url"))
     dim = users.select(F.col("user_id").alias("_uid"), "country", "plan", "is_bot")
-    enriched = (events.join(dim, events.user_id == dim._uid, "left")
-                .select("partition", "offset", "user_id", "timestamp", "action", "page_url",
-                        "country", "plan", "is_bot"))
+    if dim.limit(broadcast_rows + 1).count() <= broadcast_rows:
+        joined = events.join(F.broadcast(dim), events.user_id == dim._uid, "left")
+    else:
+        salted = events.withColumn(
+            "_salt", F.pmod(F.xxhash64("partition", "offset"), F.lit(salt_buckets)).cast("int"))
+        dim = dim.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(salt_buckets - 1))))
+        joined = salted.join(dim, (salted.user_id == dim._uid) & (salted._salt == dim._salt),
+                             "left")
+    enriched = joined.select("partition", "offset", "user_id", "timestamp", "action", "page_url",
+                             "country", "plan", "is_bot")
     writer = (enriched.writeStream.outputMode("append").format("parquet")
               .option("path", out_path).option("checkpointLocation", checkpoint))
     return finish(with_trigger(writer, trigger).start(), trigger)

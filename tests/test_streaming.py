@@ -168,3 +168,20 @@ def test_profile_upsert_survives_restart(spark, odd, tmp_path):
     docs = spark.read.parquet(f"{odd}/profile_docs.parquet")
     got = sorted(tuple(r) for r in resolve_index(docs, deltas.drop("doc_id")).collect())
     assert got == index_after_upsert(odd)
+
+
+def test_enrichment_same_with_broadcast_or_salted_join(spark, odd, tmp_path):
+    users = spark.read.parquet(f"{odd}/site_users.parquet")
+    results = []
+    for name, limit in (("broadcast", 10**9), ("salted", 0)):
+        _split_topic(odd, "click_messages", tmp_path / name / "in", 2)
+        src = read_topic_stream(spark, str(tmp_path / name / "in"), max_files_per_trigger=1)
+        jobs.enrich_with_users(src, users, str(tmp_path / name / "cp"),
+                               str(tmp_path / name / "out"), trigger=AVAILABLE,
+                               broadcast_rows=limit, salt_buckets=4)
+        results.append(sorted(tuple(r) for r in
+                              spark.read.parquet(str(tmp_path / name / "out")).collect()))
+    assert results[0] == results[1]
+    ids = {(r["partition"], r["offset"]) for r in
+           spark.read.parquet(f"{odd}/click_messages.parquet").collect()}
+    assert len(results[0]) == len(ids)
