@@ -7,9 +7,26 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from pyspark.sql.types import StringType, StructField, StructType, VariantType
+
 from clickflow.functions.decode import looks_like_object, value_text
 from clickflow.schemas import CLICK_EVENT_FIELDS, CLICK_EVENT_WIDE
 
+# Declared text fields are parsed as Variant so a number, boolean or object
+# given for them can be told from a string and read as null.
+_TEXT_FIELDS = {f.name for f in CLICK_EVENT_WIDE.fields if isinstance(f.dataType, StringType)}
+_PARSE_SCHEMA = StructType([
+    StructField(f.name, VariantType() if f.name in _TEXT_FIELDS else f.dataType)
+    for f in CLICK_EVENT_WIDE.fields])
+
+
+def _typed(name: str):
+    field = F.col(f"_event.{name}")
+    if name in _TEXT_FIELDS:
+        return F.when(F.call_function("schema_of_variant", field) == "STRING",
+                      field.cast("string"))
+    return field
+
 
 def parse_clicks(envelopes: DataFrame,
                  fields: Sequence[str] = CLICK_EVENT_FIELDS,
@@ -19,9 +36,11 @@ def parse_clicks(envelopes: DataFrame,
     Works on batch and streaming envelopes. Returns ``keep`` envelope columns
     (``broker_time`` is the broker timestamp, renamed so it cannot clash with
     the event's own ``timestamp``) followed by the requested event fields.
-    A field is null when missing, JSON null or of the wrong JSON type; a value
-    that is not a JSON object gives nulls in every field. Only the requested
-    fields are materialised: Catalyst prunes the parse schema to them.
+    A field is null when missing, JSON null or of the wrong JSON type (a
+    quoted number for an integer, a number or object for a text field); a
+    value that is not a JSON object gives nulls in every field. Only the
+    requested fields are materialised: Catalyst prunes the parse schema to
+    them.
     """
     envelope_cols = {
         "partition": F.col("partition"),
@@ -39,11 +58,11 @@ def parse_clicks(envelopes: DataFrame,
     parsed = staged.select(
         *keep,
         looks_like_object(F.col("_text")).alias("_object"),
-        F.from_json("_text", CLICK_EVENT_WIDE).alias("_event"),
+        F.from_json("_text", _PARSE_SCHEMA).alias("_event"),
     )
     return parsed.select(
         *keep,
-        *[F.when(F.col("_object"), F.col(f"_event.{f}")).alias(f) for f in fields],
+        *[F.when(F.col("_object"), _typed(f)).alias(f) for f in fields],
     )
 
 

@@ -89,3 +89,32 @@ def test_lateness_profile_counts(spark, tables):
     late = sum(1 for e in events if e["timestamp"] is not None
                and e["broker_time"] - e["timestamp"] > dt.timedelta(minutes=1))
     assert sum(r[4] for r in got) == late
+
+
+def test_wrong_json_types_read_as_null(spark):
+    import json
+
+    from clickflow.functions.clicks import parse_clicks
+    # Made up for the test: payloads with wrong or edge-case field types.
+    payloads = [
+        {"user_id": 5, "page_url": 12, "action": True, "duration_ms": -3},
+        {"user_id": "5", "page_url": {"p": "/a"}, "action": "click", "duration_ms": "7"},
+        {"user_id": 2147483647, "page_url": "/café", "action": None, "duration_ms": 1.5},
+        {"user_id": 2147483648, "page_url": ["/a"], "timestamp": 1764547546},
+        {"User_Id": 9, "action": " click", "timestamp": "2025-12-01 00:27:45+01:00"},
+    ]
+    env = spark.createDataFrame(
+        [(bytearray(json.dumps(p).encode()), i) for i, p in enumerate(payloads)],
+        "value binary, offset bigint").selectExpr(
+        "value", "0 AS partition", "offset", "current_timestamp() AS timestamp")
+    got = {r["offset"]: r for r in parse_clicks(
+        env, ("user_id", "timestamp", "page_url", "action", "duration_ms")).collect()}
+    assert (got[0].user_id, got[0].page_url, got[0].action, got[0].duration_ms) == \
+        (5, None, None, -3)
+    assert (got[1].user_id, got[1].page_url, got[1].action, got[1].duration_ms) == \
+        (None, None, "click", None)
+    assert (got[2].user_id, got[2].page_url, got[2].duration_ms) == (2147483647, "/café", None)
+    assert (got[3].user_id, got[3].page_url) == (None, None)
+    assert str(got[3].timestamp) == "2025-12-01 00:05:46"
+    assert (got[4].user_id, got[4].action) == (None, " click")
+    assert str(got[4].timestamp) == "2025-11-30 23:27:45"
