@@ -12,19 +12,43 @@ from pyspark.sql.types import StringType, StructField, StructType, VariantType
 from clickflow.functions.decode import looks_like_object, value_text
 from clickflow.schemas import CLICK_EVENT_FIELDS, CLICK_EVENT_WIDE
 
-# Declared text fields are parsed as Variant so a number, boolean or object
-# given for them can be told from a string and read as null.
+# Text fields must hold JSON strings and event time must be ISO-8601 text or
+# a JSON number of epoch seconds. The fast typed parse reads any scalar as
+# text, so only values whose text could have come from a number, boolean,
+# object or array are re-checked through a Variant parse that knows the JSON
+# type; ordinary strings never take that path.
 _TEXT_FIELDS = {f.name for f in CLICK_EVENT_WIDE.fields if isinstance(f.dataType, StringType)}
 _PARSE_SCHEMA = StructType([
-    StructField(f.name, VariantType() if f.name in _TEXT_FIELDS else f.dataType)
+    StructField(f.name, StringType() if f.name == "timestamp" else f.dataType)
     for f in CLICK_EVENT_WIDE.fields])
 
+# Event-time text: date, 'T' or a space, time with 0 to 6 fraction digits,
+# optional 'Z' or +hh:mm / -hh:mm zone; zone-less text is UTC.
+ISO_EVENT_TIME = r"^\d{4}-\d{2}-\d{2}[T ]\d{2}:\d{2}:\d{2}(\.\d{1,6})?(Z|[+-]\d{2}:\d{2})?$"
+JSON_NUMBER = r"^-?\d+(\.\d+)?([eE][+-]?\d+)?$"
+NOT_A_STRING = r"^(-?\d+(\.\d+)?([eE][+-]?\d+)?|\{.*\}|\[.*\])$"
+# First characters of the text Spark gives for a JSON number, object or array.
+_NON_TEXT_STARTS = ("-", "0", "1", "2", "3", "4", "5", "6", "7", "8", "9", "{", "[")
+
+
+def _json_kind(name: str):
+    """JSON type of field ``name`` of the payload, from a Variant parse."""
+    value = F.from_json(F.col("_text"), StructType([StructField(name, VariantType())]))[name]
+    return F.call_function("schema_of_variant", value)
+
 
 def _typed(name: str):
     field = F.col(f"_event.{name}")
+    if name == "timestamp":
+        seconds = field.try_cast("decimal(38,6)")
+        return (F.when(field.rlike(ISO_EVENT_TIME), field.try_cast("timestamp"))
+                .when(field.rlike(JSON_NUMBER) & (_json_kind(name) != "STRING"),
+                      F.timestamp_micros((seconds * 1_000_000).cast("long"))))
     if name in _TEXT_FIELDS:
-        return F.when(F.call_function("schema_of_variant", field) == "STRING",
-                      field.cast("string"))
+        first = F.substring(field, 1, 1)
+        maybe_not_text = (field.isin("true", "false")
+                          | (first.isin(*_NON_TEXT_STARTS) & field.rlike(NOT_A_STRING)))
+        return F.when(~maybe_not_text | (_json_kind(name) == "STRING"), field)
     return field
 
 
@@ -56,7 +80,7 @@ def parse_clicks(envelopes: DataFrame,
         value_text(F.col("value")).alias("_text"),
     )
     parsed = staged.select(
-        *keep,
+        *keep, "_text",
         looks_like_object(F.col("_text")).alias("_object"),
         F.from_json("_text", _PARSE_SCHEMA).alias("_event"),
     )

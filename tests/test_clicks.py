@@ -118,3 +118,34 @@ def test_wrong_json_types_read_as_null(spark):
     assert str(got[3].timestamp) == "2025-12-01 00:05:46"
     assert (got[4].user_id, got[4].action) == (None, " click")
     assert str(got[4].timestamp) == "2025-11-30 23:27:45"
+
+
+def test_event_time_forms(spark):
+    import json
+
+    from clickflow.functions.clicks import parse_clicks
+    # Made up for the test: event times in accepted and rejected forms.
+    forms = {
+        "2025-12-01T00:12:28.658840": "2025-12-01 00:12:28.658840",
+        "2025-12-01T00:06:14.501Z": "2025-12-01 00:06:14.501000",
+        "2025-12-01T00:21:49.863774+00:00": "2025-12-01 00:21:49.863774",
+        "2025-12-01 00:27:45": "2025-12-01 00:27:45",
+        "2025-12-01T01:00:00-02:30": "2025-12-01 03:30:00",
+        "2025-12-01": None,
+        "2025-12-01T00:21": None,
+        "2025-12-01T00:21:49.1234567": None,
+        "not-a-time": None,
+        1764547546: "2025-12-01 00:05:46",
+        True: None,
+    }
+    env = spark.createDataFrame(
+        [(bytearray(json.dumps({"timestamp": k}).encode()), i) for i, k in enumerate(forms)],
+        "value binary, offset bigint").selectExpr(
+        "value", "0 AS partition", "offset", "current_timestamp() AS timestamp")
+    spark.conf.set("spark.sql.session.timeZone", "UTC")
+    got = {r["offset"]: r["timestamp"] for r in parse_clicks(env, ("timestamp",)).collect()}
+    for i, want in enumerate(forms.values()):
+        value = got[i]
+        shown = None if value is None else value.strftime(
+            "%Y-%m-%d %H:%M:%S.%f" if value.microsecond else "%Y-%m-%d %H:%M:%S")
+        assert shown == want, (list(forms)[i], shown)
