@@ -52,6 +52,11 @@ def _typed(name: str):
     return field
 
 
+# Passing an option keeps the parse whole: without options Catalyst rewrites
+# each field read into its own single-field parse of the payload.
+PARSE_OPTIONS = {"mode": "PERMISSIVE"}
+
+
 def parse_clicks(envelopes: DataFrame,
                  fields: Sequence[str] = CLICK_EVENT_FIELDS,
                  keep: Sequence[str] = ("partition", "offset", "broker_time")) -> DataFrame:
@@ -63,8 +68,12 @@ def parse_clicks(envelopes: DataFrame,
     A field is null when missing, JSON null or of the wrong JSON type (a
     quoted number for an integer, a number or object for a text field); a
     value that is not a JSON object gives nulls in every field. Only the
-    requested fields are materialised: Catalyst prunes the parse schema to
-    them.
+    requested fields are converted.
+
+    Each payload is parsed exactly once, after any spreading of the input:
+    the typed fields come out of a one-row generator, and Catalyst does not
+    push filters on generator output below it, so a job's filter on a parsed
+    field can neither re-parse the payload nor run before the spread.
     """
     envelope_cols = {
         "partition": F.col("partition"),
@@ -79,15 +88,14 @@ def parse_clicks(envelopes: DataFrame,
         *(["value"] if "value" in keep else []),
         value_text(F.col("value")).alias("_text"),
     )
+    schema = StructType([f for f in _PARSE_SCHEMA.fields if f.name in set(fields)])
     parsed = staged.select(
         *keep, "_text",
         looks_like_object(F.col("_text")).alias("_object"),
-        F.from_json("_text", _PARSE_SCHEMA).alias("_event"),
-    )
-    return parsed.select(
-        *keep,
-        *[F.when(F.col("_object"), _typed(f)).alias(f) for f in fields],
+        F.from_json("_text", schema, PARSE_OPTIONS).alias("_event"),
     )
+    typed = F.struct(*[F.when(F.col("_object"), _typed(f)).alias(f) for f in fields])
+    return parsed.select(*keep, F.inline(F.array(typed)))
 
 
 def click_events(envelopes: DataFrame,
