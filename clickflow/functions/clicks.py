@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from pyspark.sql.types import StringType, StructField, StructType, VariantType
 
-from clickflow.functions.decode import looks_like_object, value_text
+from clickflow.functions.decode import computed_once, looks_like_object, value_text
 from clickflow.schemas import CLICK_EVENT_FIELDS, CLICK_EVENT_WIDE
 
 # Text fields must hold JSON strings and event time must be ISO-8601 text or
@@ -94,8 +94,8 @@ def parse_clicks(envelopes: DataFrame,
         looks_like_object(F.col("_text")).alias("_object"),
         F.from_json("_text", schema, PARSE_OPTIONS).alias("_event"),
     )
-    typed = F.struct(*[F.when(F.col("_object"), _typed(f)).alias(f) for f in fields])
-    return parsed.select(*keep, F.inline(F.array(typed)))
+    return computed_once(parsed, keep,
+                         {f: F.when(F.col("_object"), _typed(f)) for f in fields})
 
 
 def click_events(envelopes: DataFrame,

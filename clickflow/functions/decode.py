@@ -46,3 +46,14 @@ def is_json_object(text: Column) -> Column:
     """True when the text is one complete JSON object."""
     return F.coalesce(looks_like_object(text) & F.json_object_keys(text).isNotNull(),
                       F.lit(False))
+
+
+def computed_once(df, keep, exprs: dict[str, Column]):
+    """Select ``keep`` plus named expressions evaluated exactly once per row.
+
+    The expressions come out of a one-row generator. Catalyst does not push
+    filters on generator output below the generator, so a later filter on an
+    expensive column (a parse, a validity test) neither re-evaluates it nor
+    moves it in front of an earlier repartition.
+    """
+    return df.select(*keep, F.inline(F.array(F.struct(*[e.alias(n) for n, e in exprs.items()]))))

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from clickflow.functions.decode import (
-    is_json_object, is_valid_utf8, looks_like_object, value_text,
+    computed_once, is_json_object, is_valid_utf8, looks_like_object, value_text,
 )
 
 def json_type(variant: Column) -> Column:
@@ -48,10 +48,10 @@ def click_quarantine(envelopes: DataFrame) -> DataFrame:
     Failing records are few, so they are filtered before the deduplicating
     shuffle and only they are moved.
     """
-    staged = envelopes.select(
-        "partition", "offset", F.col("timestamp").alias("broker_time"),
-        quarantine_reason(F.col("value")).alias("reason"),
-        value_text(F.col("value")).alias("raw"))
+    staged = computed_once(
+        envelopes.withColumnRenamed("timestamp", "broker_time"),
+        ["partition", "offset", "broker_time"],
+        {"reason": quarantine_reason(F.col("value")), "raw": value_text(F.col("value"))})
     return (staged.where(F.col("reason").isNotNull())
             .dropDuplicates(["partition", "offset"]))
 
@@ -59,11 +59,11 @@ def click_quarantine(envelopes: DataFrame) -> DataFrame:
 def _json_objects(envelopes: DataFrame) -> DataFrame:
     """Distinct records whose payload is one complete JSON object, as Variant."""
     text = value_text(F.col("value"))
-    return (envelopes.select("partition", "offset", text.alias("text"))
-            .where(looks_like_object(F.col("text")))
-            .dropDuplicates(["partition", "offset"])
-            .select("partition", "offset",
-                    F.call_function("try_parse_json", F.col("text")).alias("v"))
+    candidates = (envelopes.select("partition", "offset", text.alias("text"))
+                  .where(looks_like_object(F.col("text")))
+                  .dropDuplicates(["partition", "offset"]))
+    return (computed_once(candidates, ["partition", "offset"],
+                          {"v": F.call_function("try_parse_json", F.col("text"))})
             .where(F.col("v").isNotNull()))
 
 
