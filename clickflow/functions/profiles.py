@@ -6,7 +6,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from clickflow.functions.decode import looks_like_object, value_text
-from clickflow.schemas import PROFILE_DOCUMENT_FIELDS, PROFILE_PAYLOAD
+from pyspark.sql.types import ArrayType, StructField, StructType
+
+from clickflow.schemas import PROFILE_DOCUMENT_FIELDS, PROFILE_USER
 
 # Flattened user columns -> path inside one element of ``results``. Map
 # fields (login, dob, id) are read by key; a missing key gives null.
@@ -36,6 +38,19 @@ USER_COLUMNS = tuple(n for n, _ in USER_LEAVES)
 RECORD_COLUMNS = ("partition", "offset", "position", "broker_time")
 
 
+def _payload_schema(columns) -> StructType:
+    """Profile payload schema holding only the user fields ``columns`` read.
+
+    Array elements keep their count whatever fields are kept, so rows are
+    unchanged; unread fields (credentials, pictures, unused maps) are never
+    converted.
+    """
+    leaves = dict(USER_LEAVES) | {n: p for n, p in PROFILE_DOCUMENT_FIELDS}
+    tops = {leaves[c].split(".")[0].split("[")[0] for c in columns}
+    user = StructType([f for f in PROFILE_USER.fields if f.name in tops])
+    return StructType([StructField("results", ArrayType(user))])
+
+
 def _leaf(path: str):
     if "[" in path:
         field, key = path.split("[", 1)
@@ -56,7 +71,7 @@ def profile_users(envelopes: DataFrame, columns=USER_COLUMNS, distinct: bool = T
     text = value_text(F.col("value"))
     parsed = envelopes.select(
         "partition", "offset", F.col("timestamp").alias("broker_time"),
-        F.when(looks_like_object(text), F.from_json(text, PROFILE_PAYLOAD)).alias("p"))
+        F.when(looks_like_object(text), F.from_json(text, _payload_schema(columns))).alias("p"))
     users = parsed.select("partition", "offset", "broker_time",
                           F.posexplode("p.results").alias("position", "u"))
     out = users.select(*RECORD_COLUMNS, *[_leaf(leaves[c]).alias(c) for c in columns])
