@@ -40,3 +40,12 @@ def test_sessions_plan_has_no_python(spark, root):
     plan = _plan(clicks.user_sessions(spark, root))
     assert not re.search(r"ArrowEvalPython|BatchEvalPython|PythonUDF", plan)
     assert "CartesianProduct" not in plan and "BroadcastNestedLoopJoin" not in plan
+
+
+def test_filters_do_not_move_parsing_before_the_spread(spark, root):
+    plan = _plan(clicks.daily_active_users(spark, root))
+    assert "RoundRobinPartitioning" in plan
+    below_spread = plan.split("RoundRobinPartitioning", 1)[1]
+    assert "from_json" not in below_spread
+    rechecks = len(re.findall(r"from_json\(StructField\(\w+,VariantType", plan))
+    assert plan.count("from_json") - rechecks == 1
