@@ -54,12 +54,15 @@ def _typed(name: str):
 
 # Passing an option keeps the parse whole: without options Catalyst rewrites
 # each field read into its own single-field parse of the payload.
-PARSE_OPTIONS = {"mode": "PERMISSIVE"}
+CORRUPT = "_corrupt_record"
+PARSE_OPTIONS = {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": CORRUPT}
+VALID_OBJECT = "valid_object"
 
 
 def parse_clicks(envelopes: DataFrame,
                  fields: Sequence[str] = CLICK_EVENT_FIELDS,
-                 keep: Sequence[str] = ("partition", "offset", "broker_time")) -> DataFrame:
+                 keep: Sequence[str] = ("partition", "offset", "broker_time"),
+                 with_validity: bool = False) -> DataFrame:
     """Parse click payloads against the declared event schema.
 
     Works on batch and streaming envelopes. Returns ``keep`` envelope columns
@@ -68,7 +71,8 @@ def parse_clicks(envelopes: DataFrame,
     A field is null when missing, JSON null or of the wrong JSON type (a
     quoted number for an integer, a number or object for a text field); a
     value that is not a JSON object gives nulls in every field. Only the
-    requested fields are converted.
+    requested fields are converted. ``with_validity`` adds ``valid_object``:
+    whether the text is one complete JSON object.
 
     Each payload is parsed exactly once, after any spreading of the input:
     the typed fields come out of a one-row generator, and Catalyst does not
@@ -88,14 +92,20 @@ def parse_clicks(envelopes: DataFrame,
         *(["value"] if "value" in keep else []),
         value_text(F.col("value")).alias("_text"),
     )
-    schema = StructType([f for f in _PARSE_SCHEMA.fields if f.name in set(fields)])
+    schema = StructType([f for f in _PARSE_SCHEMA.fields if f.name in set(fields)]
+                        + [StructField(CORRUPT, StringType())])
     parsed = staged.select(
         *keep, "_text",
         looks_like_object(F.col("_text")).alias("_object"),
         F.from_json("_text", schema, PARSE_OPTIONS).alias("_event"),
     )
-    return computed_once(parsed, keep,
-                         {f: F.when(F.col("_object"), _typed(f)) for f in fields})
+    out = {f: F.when(F.col("_object"), _typed(f)) for f in fields}
+    if with_validity:
+        # The parse flags malformed text and wrong field types alike; only
+        # flagged rows need the separate object test.
+        out[VALID_OBJECT] = F.col("_object") & (
+            F.col(f"_event.{CORRUPT}").isNull() | F.json_object_keys("_text").isNotNull())
+    return computed_once(parsed, keep, out)
 
 
 def click_events(envelopes: DataFrame,

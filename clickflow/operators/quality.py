@@ -29,17 +29,18 @@ def explode_fields(df: DataFrame, variant: str) -> DataFrame:
     return df.lateralJoin(spark.tvf.variant_explode(F.col(variant).outer()))
 
 
-def quarantine_reason(value: Column) -> Column:
+def quarantine_reason(value: Column, valid_object: Column | None = None) -> Column:
     """Why a payload cannot be read as a JSON object, or null if it can.
 
     The first matching reason applies: 'empty' (null or no bytes),
     'bad_utf8' (invalid UTF-8, even if the repaired text parses) and
-    'not_object' (not one complete JSON object).
+    'not_object' (not one complete JSON object). ``valid_object`` may carry
+    that last test from a parse that already made it.
     """
-    text = value_text(value)
+    is_object = valid_object if valid_object is not None else is_json_object(value_text(value))
     return (F.when(value.isNull() | (F.octet_length(value) == 0), "empty")
             .when(~is_valid_utf8(value), "bad_utf8")
-            .when(~is_json_object(text), "not_object"))
+            .when(~is_object, "not_object"))
 
 
 def click_quarantine(envelopes: DataFrame) -> DataFrame:

@@ -61,8 +61,9 @@ def click_events_parse(spark: SparkSession, root: str, out: str | None = None) -
     """
     out = out or run_dir(spark, "click-events")
     parsed = parse_clicks(_clicks(spark, root), EVENT_COLUMNS,
-                          keep=("partition", "offset", "broker_time", "value"))
-    reason = quality.quarantine_reason(F.col("value"))
+                          keep=("partition", "offset", "broker_time", "value"),
+                          with_validity=True)
+    reason = quality.quarantine_reason(F.col("value"), F.col("valid_object"))
     classified = replace_table(parsed.select(
         *TYPED_COLUMNS, reason.alias("reason"),
         F.when(reason.isNotNull(), value_text(F.col("value"))).alias("raw"))
