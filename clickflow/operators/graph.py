@@ -13,8 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
-def connected_components(pairs: DataFrame, node: str, via: str,
-                         max_rounds: int = 100, checkpoint_every: int = 1) -> DataFrame:
+def connected_components(pairs: DataFrame, node: str, via: str) -> DataFrame:
     """Components of the bipartite graph ``node`` -- ``via``.
 
     Two nodes are linked when they share a ``via`` value. Returns (node,
@@ -22,28 +21,26 @@ def connected_components(pairs: DataFrame, node: str, via: str,
     Labels spread by minimum in both directions each round: a ``via`` value
     takes the least label of its nodes, then a node the least label of its
     ``via`` values. Both steps are partial aggregates, so a ``via`` value
-    shared by very many nodes collapses map-side. Each round's labels carry
-    a changed flag and are cached, so one job per round both advances and
-    tests convergence; every ``checkpoint_every`` rounds the labels are
-    checkpointed to cut the lineage.
+    shared by very many nodes collapses map-side. A label is itself a node, so
+    each node then takes its label's own label, which shortens what is left of
+    a long chain by about half each round. Each round's labels carry a changed
+    flag and are checkpointed, so one job per round both advances and tests
+    convergence; rounds go on until no label changes.
     """
     edges = pairs.select(node, via).distinct().checkpoint()
     labels = edges.select(node).distinct().withColumn("label", F.col(node)).checkpoint()
-    previous = None
-    for round_no in range(1, max_rounds + 1):
+    while True:
         via_label = edges.join(labels, node).groupBy(via).agg(F.min("label").alias("vl"))
-        spread = edges.join(via_label, via).groupBy(node).agg(F.min("vl").alias("label"))
-        new = (spread.join(labels.withColumnRenamed("label", "old"), node)
-               .select(node, "label", (F.col("label") != F.col("old")).alias("changed")))
-        new = new.checkpoint() if round_no % checkpoint_every == 0 else new.persist()
-        changed = new.where("changed").limit(1).count()
-        if previous is not None:
-            previous.unpersist()
-        previous = new
-        labels = new.drop("changed")
-        if changed == 0:
-            break
-    return labels.withColumnRenamed("label", "component")
+        spread = (edges.join(via_label, via).groupBy(node).agg(F.min("vl").alias("label"))
+                  .join(labels.withColumnRenamed("label", "old"), node))
+        ahead = labels.select(F.col(node).alias("label"), F.col("label").alias("ahead"))
+        labels = (spread.join(ahead, "label")
+                  .select(node, F.least("label", "ahead").alias("label"), "old")
+                  .select(node, "label", (F.col("label") != F.col("old")).alias("changed"))
+                  .checkpoint())
+        if labels.where("changed").isEmpty():
+            return labels.select(node, F.col("label").alias("component"))
+        labels = labels.drop("changed")
 
 
 def pagerank(edges: DataFrame, src: str = "src", dst: str = "dst", weight: str = "weight",
