@@ -24,6 +24,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from clickflow.llm.words import mix, sequence_hashes, word_hashes
+from clickflow.llm.workers import once_per_process
 from clickflow.operators.graph import connected_components
 from clickflow.session import stage
 
@@ -34,19 +35,18 @@ BANDS = 48
 BLOCK_SHINGLES = 200_000
 LEAST_WEIGHT = 128
 
-_tables: dict[str, np.ndarray] = {}
-
 
 def _permutations() -> tuple[np.ndarray, np.ndarray]:
     """The scattering permutation, and every circular shift of the ranking one."""
-    if not _tables:
+    def make() -> tuple[np.ndarray, np.ndarray]:
         rng = np.random.default_rng(20)
         width = ROWS * BANDS
-        _tables["scatter"] = rng.permutation(UNIVERSE).astype(np.uint32)
+        scatter = rng.permutation(UNIVERSE).astype(np.uint32)
         ranks = rng.permutation(UNIVERSE).astype(np.uint32)
-        _tables["shifts"] = np.lib.stride_tricks.sliding_window_view(
+        return scatter, np.lib.stride_tricks.sliding_window_view(
             np.concatenate([ranks, ranks[:width - 1]]), width)
-    return _tables["scatter"], _tables["shifts"]
+
+    return once_per_process("circulant permutations", make)
 
 
 def signature(shingles: np.ndarray) -> np.ndarray:

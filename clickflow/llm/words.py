@@ -11,22 +11,27 @@ from collections.abc import Sequence
 
 import numpy as np
 
+from clickflow.llm.workers import once_per_process
+
 # Lower-cases ASCII letters and turns each separator into a space.
 FOLD = bytes(32 if 9 <= b <= 13 else b + 32 if 65 <= b <= 90 else b for b in range(256))
 
 _BASE = 0x9E3779B97F4A7C15
 _BASE_INVERSE = pow(_BASE, -1, 1 << 64)
 _PIECE_BYTES = 1 << 20
-_powers: dict[str, np.ndarray] = {}
 
 
 def _power_tables(size: int) -> tuple[np.ndarray, np.ndarray]:
-    if len(_powers.get("up", ())) < size:
-        for name, base in (("up", _BASE), ("down", _BASE_INVERSE)):
-            steps = np.full(size, base, dtype=np.uint64)
-            steps[0] = 1
-            _powers[name] = np.cumprod(steps, dtype=np.uint64)
-    return _powers["up"], _powers["down"]
+    """Powers of the hash base and of its inverse, at least ``size`` of each."""
+    def powers(base: int, size: int) -> np.ndarray:
+        steps = np.full(size, base, dtype=np.uint64)
+        steps[0] = 1
+        return np.cumprod(steps, dtype=np.uint64)
+
+    tables = once_per_process("power tables", lambda: {})
+    if len(tables.get("up", ())) < size:
+        tables["up"], tables["down"] = powers(_BASE, size), powers(_BASE_INVERSE, size)
+    return tables["up"], tables["down"]
 
 
 def mix(h: np.ndarray) -> np.ndarray:
@@ -42,17 +47,22 @@ def fold(text: str | bytes | None) -> bytes:
     return raw.translate(FOLD)
 
 
-def _piece_hashes(piece: bytes) -> tuple[np.ndarray, np.ndarray]:
-    """Hashes and start positions of the words of a folded piece of text."""
+def span_hashes(piece: bytes, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """Hashes of the byte runs from ``starts`` to ``ends``; equal bytes hash equally."""
     data = np.frombuffer(piece, dtype=np.uint8)
-    inside = np.zeros(len(data) + 2, dtype=np.int8)
-    inside[1:-1] = data != 32
-    edges = np.diff(inside)
-    starts, ends = np.flatnonzero(edges == 1), np.flatnonzero(edges == -1)
     up, down = _power_tables(max(len(data), _PIECE_BYTES))
     running = np.zeros(len(data) + 1, dtype=np.uint64)
     np.cumsum(data * up[:len(data)], out=running[1:])
-    return mix((running[ends] - running[starts]) * down[starts]), starts
+    return mix((running[ends] - running[starts]) * down[starts])
+
+
+def _piece_hashes(piece: bytes) -> tuple[np.ndarray, np.ndarray]:
+    """Hashes and start positions of the words of a folded piece of text."""
+    inside = np.zeros(len(piece) + 2, dtype=np.int8)
+    inside[1:-1] = np.frombuffer(piece, dtype=np.uint8) != 32
+    edges = np.diff(inside)
+    starts, ends = np.flatnonzero(edges == 1), np.flatnonzero(edges == -1)
+    return span_hashes(piece, starts, ends), starts
 
 
 def word_hashes(texts: Sequence[str | bytes | None]) -> tuple[np.ndarray, np.ndarray]:
