@@ -1,0 +1,32 @@
+"""Dense positions in a global order, without a task that sees all rows."""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from clickflow.session import stage
+
+
+def numbered(df: DataFrame, order: Sequence[str], name: str = "position") -> DataFrame:
+    """``df`` with the position of each row in ``order``, from 0 without gaps.
+
+    Rows are dealt out in ranges of the order and written with a number inside
+    their range; the sizes of the ranges before, one number per partition,
+    complete it. Rows equal in ``order`` are numbered in any order.
+    """
+    written = stage(df.repartitionByRange(*order).sortWithinPartitions(*order)
+                    .withColumn("_number", F.monotonically_increasing_id()), "numbered")
+    part = F.shiftright("_number", 33).cast("int")
+    before, total = [], 0
+    for row in written.groupBy(part.alias("part")).count().orderBy("part").collect():
+        before.append((row["part"], total))
+        total += row["count"]
+    if not before:
+        return written.withColumn(name, F.col("_number")).drop("_number")
+    offsets = df.sparkSession.createDataFrame(before, "_part int, _before long")
+    return (written.withColumn("_part", part).join(F.broadcast(offsets), "_part")
+            .withColumn(name, F.col("_before") + F.col("_number").bitwiseAND(F.lit((1 << 33) - 1)))
+            .drop("_part", "_before", "_number"))

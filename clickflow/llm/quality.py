@@ -22,6 +22,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from clickflow.llm.labelled import labelled_sample, prior_shift
+from clickflow.llm.workers import sent_to_workers
 
 SLOTS = 1 << 15
 DIMENSIONS = 48
@@ -215,13 +216,13 @@ def with_quality(docs: DataFrame, model: QualityModel | None, name: str = "score
     docs = docs.drop(name)
     if model is None:
         return docs.withColumn(name, F.lit(0.5))
-    kept = docs.sparkSession.sparkContext.broadcast(model)
+    kept = sent_to_workers(docs.sparkSession, model)
 
     def scored(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        reader = kept.value.reader()
+        reader = kept().reader()
         for batch in batches:
             texts = batch["text"].cast(pa.binary())
-            scores = [kept.value.scores(reader,
+            scores = [kept().scores(reader,
                                         [t or b"" for t in texts.slice(at, 500).to_pylist()])
                       for at in range(0, batch.num_rows, 500)]
             yield pa.RecordBatch.from_arrays(

@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 
 from clickflow.llm.labelled import labelled_sample, prior_shift
 from clickflow.llm.words import fold, span_hashes
+from clickflow.llm.workers import sent_to_workers
 
 SLOTS = 1 << 16
 DIMENSIONS = 8
@@ -190,10 +191,10 @@ def with_toxicity(docs: DataFrame, model: ToxicityModel | None, name: str = "sco
     docs = docs.drop(name)
     if model is None:
         return docs.withColumn(name, F.lit(0.0))
-    kept = docs.sparkSession.sparkContext.broadcast(model)
+    kept = sent_to_workers(docs.sparkSession, model)
 
     def scored(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        reader = Reader(kept.value)
+        reader = Reader(kept())
         for batch in batches:
             texts = batch["text"].cast(pa.binary())
             scores = [reader.scores([t or b"" for t in texts.slice(at, 500).to_pylist()])

@@ -15,6 +15,8 @@ from clickflow.llm.workers import once_per_process
 
 # Lower-cases ASCII letters and turns each separator into a space.
 FOLD = bytes(32 if 9 <= b <= 13 else b + 32 if 65 <= b <= 90 else b for b in range(256))
+# The same with ASCII punctuation also taken as a separator.
+PLAIN = bytes(32 if c == 32 or 33 <= c <= 126 and not chr(c).isalnum() else c for c in FOLD)
 
 _BASE = 0x9E3779B97F4A7C15
 _BASE_INVERSE = pow(_BASE, -1, 1 << 64)
@@ -41,10 +43,10 @@ def mix(h: np.ndarray) -> np.ndarray:
     return h ^ (h >> np.uint64(31))
 
 
-def fold(text: str | bytes | None) -> bytes:
+def fold(text: str | bytes | None, table: bytes = FOLD) -> bytes:
     """UTF-8 bytes of a text with a-z for A-Z and one kind of separator."""
     raw = text.encode("utf-8", "surrogatepass") if isinstance(text, str) else text or b""
-    return raw.translate(FOLD)
+    return raw.translate(table)
 
 
 def span_hashes(piece: bytes, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
@@ -65,14 +67,15 @@ def _piece_hashes(piece: bytes) -> tuple[np.ndarray, np.ndarray]:
     return span_hashes(piece, starts, ends), starts
 
 
-def word_hashes(texts: Sequence[str | bytes | None]) -> tuple[np.ndarray, np.ndarray]:
+def word_hashes(texts: Sequence[str | bytes | None], table: bytes = FOLD,
+                ) -> tuple[np.ndarray, np.ndarray]:
     """Hashes of all words in order, and the index at which each text begins.
 
     The second array has one entry more than there are texts. Text is hashed
     in pieces of about a megabyte, cut between words, so a very long text
     needs little more memory than its own hashes.
     """
-    folded = [fold(t) for t in texts]
+    folded = [fold(t, table) for t in texts]
     begins = np.cumsum([0] + [len(t) + 1 for t in folded])
     blob = b" ".join(folded) + b" "
     hashes, places, at = [], [], 0

@@ -2,11 +2,16 @@
 
 from __future__ import annotations
 
+import pickle
 import sys
 import types
+import uuid
 from collections.abc import Callable
 from typing import TypeVar
 
+from pyspark import cloudpickle
+from pyspark.sql import SparkSession
+
 T = TypeVar("T")
 
 
@@ -21,3 +26,14 @@ def once_per_process(name: str, make: Callable[[], T]) -> T:
     if name not in kept:
         kept[name] = make()
     return kept[name]
+
+
+def sent_to_workers(spark: SparkSession, value: T) -> Callable[[], T]:
+    """A function that gives ``value`` in any task, sent to each executor once.
+
+    Classes of this library travel with their instances, so executors need no
+    copy of it.
+    """
+    packed = spark.sparkContext.broadcast(cloudpickle.dumps(value))
+    name = f"sent {uuid.uuid4().hex}"
+    return lambda: once_per_process(name, lambda: pickle.loads(packed.value))
