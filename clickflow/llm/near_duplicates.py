@@ -34,6 +34,8 @@ BANDS = 48
 # Shingles compared in one block; a document counts as at least this many.
 BLOCK_SHINGLES = 200_000
 LEAST_WEIGHT = 128
+# Up to so many document ids (8 bytes each) are broadcast; more are joined by a shuffle.
+BROADCAST_IDS = 4_000_000
 
 
 def _permutations() -> tuple[np.ndarray, np.ndarray]:
@@ -164,6 +166,11 @@ def _compared(batches: Iterator[pa.RecordBatch], size: int, percent: int,
         yield links(held)
 
 
+def _small(ids: DataFrame) -> DataFrame:
+    """Ids marked for broadcast if there are few enough, so that texts stay in place."""
+    return F.broadcast(ids) if ids.count() <= BROADCAST_IDS else ids
+
+
 def near_duplicate_components(docs: DataFrame, shingle_words: int = 5,
                               percent: int = 80) -> DataFrame:
     """Components of documents linked by the Jaccard similarity of their shingle sets.
@@ -210,7 +217,7 @@ def near_duplicate_components(docs: DataFrame, shingle_words: int = 5,
               .select("cluster", "rep", "block", other.alias("with"))
               .select("cluster", "rep", "block", F.least("block", "with").alias("one"),
                       F.greatest("block", "with").alias("other")))
-    texts = docs.join(weighed.select(F.col("rep").alias("doc_id")).distinct(), "doc_id")
+    texts = docs.join(_small(weighed.select(F.col("rep").alias("doc_id"))), "doc_id")
     group = ["cluster", "one", "other"]
     verified = stage(
         placed.join(texts, placed["rep"] == texts["doc_id"]).drop("doc_id")
@@ -244,8 +251,11 @@ def without_near_duplicates(docs: DataFrame, shingle_words: int = 5,
     stays. Rows without an id stay. Links are those of
     ``near_duplicate_components``.
     """
-    keep = near_duplicate_components(docs, shingle_words, percent).where("kept")
-    ids = keep.where("doc_id is not null").select(F.col("doc_id").alias("_kept_id")).distinct()
-    with_id = docs.where("doc_id is not null")
-    once = with_id.join(ids, with_id["doc_id"] == ids["_kept_id"], "left_semi").dropDuplicates(["doc_id"])
-    return once.unionByName(docs.where("doc_id is null"))
+    found = stage(near_duplicate_components(docs, shingle_words, percent)
+                  .where("doc_id is not null").select("doc_id", "kept"), "near-duplicates")
+    copies = _small(found.where("not kept").select("doc_id").distinct())
+    repeated = _small(found.where("kept").groupBy("doc_id").count().where("count > 1")
+                      .select("doc_id"))
+    single = docs.join(copies, "doc_id", "left_anti")
+    once = single.join(repeated, "doc_id", "left_semi").dropDuplicates(["doc_id"])
+    return single.join(repeated, "doc_id", "left_anti").unionByName(once).select(*docs.columns)
