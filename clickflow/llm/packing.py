@@ -29,7 +29,7 @@ END_ID = 1
 SENTENCE_CUT = 2
 INNER_CUT = 8
 # A document may also be cut inside a sentence, after every so many tokens.
-INNER_STEP = 32
+INNER_STEP = 64
 # Windows decided together; the last one of them is decided again with what follows.
 HORIZON = 256
 CACHED_WORDS = 600_000
@@ -52,6 +52,7 @@ class Encoder:
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         self.tokenizer = Tokenizer.from_str(vocabulary)
         self.known: dict[bytes, bytes] = {}
+        self.earlier: dict[bytes, bytes] = {}
         self.marks = {m: self._ids([m])[0] for m in (b",", b".")}
         self.sentence_ends = np.frombuffer(b"".join(self._ids([b".", b"!", b"?"])), dtype="<u4")
 
@@ -62,9 +63,12 @@ class Encoder:
 
     def _learn(self, words: set[bytes]) -> None:
         """Make the ids of ``words`` known."""
-        if len(self.known) + len(words) > CACHED_WORDS:
-            self.known = {}
+        if len(self.known) + len(words) > CACHED_WORDS // 2:
+            self.known, self.earlier = {}, self.known
         new = words - self.known.keys()
+        if again := new & self.earlier.keys():
+            self.known.update((w, self.earlier[w]) for w in again)
+            new -= again
         marked = {w for w in new if w[-1:] in self.marks and w[-2:-1].isalpha()}
         plain = list(((new - marked) | {w[:-1] for w in marked}) - self.known.keys())
         self.known.update(zip(plain, self._ids(plain)))
@@ -130,7 +134,8 @@ class Packer:
         tokens = np.frombuffer(ids, dtype="<u4")
         cost = np.zeros(len(tokens) + 1, dtype=np.int64)
         cost[INNER_STEP - 1::INNER_STEP] = INNER_CUT
-        cost[:-1][np.isin(tokens, sentence_ends)] = SENTENCE_CUT
+        for mark in sentence_ends:
+            cost[:-1][tokens == mark] = SENTENCE_CUT
         at = np.flatnonzero(cost[:-1])
         self.places += (self.size + 1 + at).tolist()
         self.penalties += cost[at].tolist()

@@ -197,7 +197,7 @@ class QualityModel:
 
 
 def train_quality(docs: DataFrame, labels: DataFrame, label: str = "quality",
-                  per_class: int = 2500) -> QualityModel | None:
+                  per_class: int = 1500) -> QualityModel | None:
     """Fit the model to at most ``per_class`` labelled documents of each class.
 
     None if no labelled text is found.

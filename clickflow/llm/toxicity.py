@@ -172,7 +172,7 @@ class Reader:
 
 
 def train_toxicity(docs: DataFrame, labels: DataFrame, label: str = "toxic",
-                   per_class: int = 2500) -> ToxicityModel | None:
+                   per_class: int = 1500) -> ToxicityModel | None:
     """Fit the model to at most ``per_class`` labelled documents of each class.
 
     None if no labelled text is found.
