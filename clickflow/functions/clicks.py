@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from pyspark.sql.types import StringType, StructField, StructType, VariantType
 
-from clickflow.functions.decode import computed_once, looks_like_object, value_text
+from clickflow.functions.decode import computed_once, ends_with_object, is_json_object, value_text
 from clickflow.schemas import CLICK_EVENT_FIELDS, CLICK_EVENT_WIDE
 
 # Text fields must hold JSON strings and event time must be ISO-8601 text or
@@ -43,7 +43,8 @@ def _typed(name: str):
         seconds = field.try_cast("decimal(38,6)")
         return (F.when(field.rlike(ISO_EVENT_TIME), field.try_cast("timestamp"))
                 .when(field.rlike(JSON_NUMBER) & (_json_kind(name) != "STRING"),
-                      F.timestamp_micros((seconds * 1_000_000).cast("long"))))
+                      F.timestamp_micros(F.try_multiply(seconds, F.lit(1_000_000))
+                                         .try_cast("long"))))
     if name in _TEXT_FIELDS:
         first = F.substring(field, 1, 1)
         maybe_not_text = (field.isin("true", "false")
@@ -96,7 +97,7 @@ def parse_clicks(envelopes: DataFrame,
                         + [StructField(CORRUPT, StringType())])
     parsed = staged.select(
         *keep, "_text",
-        looks_like_object(F.col("_text")).alias("_object"),
+        ends_with_object(F.col("_text")).alias("_object"),
         F.from_json("_text", schema, PARSE_OPTIONS).alias("_event"),
     )
     out = {f: F.when(F.col("_object"), _typed(f)) for f in fields}
@@ -104,7 +105,7 @@ def parse_clicks(envelopes: DataFrame,
         # The parse flags malformed text and wrong field types alike; only
         # flagged rows need the separate object test.
         out[VALID_OBJECT] = F.col("_object") & (
-            F.col(f"_event.{CORRUPT}").isNull() | F.json_object_keys("_text").isNotNull())
+            F.col(f"_event.{CORRUPT}").isNull() | is_json_object(F.col("_text")))
     return computed_once(parsed, keep, out)
 
 

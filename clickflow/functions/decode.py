@@ -36,16 +36,30 @@ def looks_like_object(text: Column) -> Column:
     """Cheap shape test: the text is wrapped in braces.
 
     Malformed text inside the braces already parses to nulls; this test
-    rejects arrays, scalars and text trailing after a closed object.
+    rejects arrays and scalars.
     """
     s = _stripped(text)
     return s.startswith("{") & s.endswith("}")
 
 
 def is_json_object(text: Column) -> Column:
-    """True when the text is one complete JSON object."""
-    return F.coalesce(looks_like_object(text) & F.json_object_keys(text).isNotNull(),
-                      F.lit(False))
+    """True when the text is one complete JSON object and nothing else.
+
+    Between brackets, such a text is an array of one element; text behind the
+    object makes that array malformed or longer.
+    """
+    alone = F.json_array_length(F.concat(F.lit("["), text, F.lit("]"))) == 1
+    return F.coalesce(looks_like_object(text) & alone, F.lit(False))
+
+
+def ends_with_object(text: Column) -> Column:
+    """For text whose start parsed as an object: whether nothing follows it.
+
+    A closing brace that is the only one ends the object; only texts with more
+    need the full test.
+    """
+    s = _stripped(text)
+    return looks_like_object(text) & ((F.instr(s, "}") == F.length(s)) | is_json_object(text))
 
 
 def computed_once(df, keep, exprs: dict[str, Column]):

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from clickflow.functions.decode import looks_like_object, value_text
+from clickflow.functions.decode import is_json_object, value_text
 from pyspark.sql.types import ArrayType, StructField, StructType
 
 from clickflow.schemas import PROFILE_DOCUMENT_FIELDS, PROFILE_USER
@@ -61,18 +61,24 @@ def _leaf(path: str):
 def profile_users(envelopes: DataFrame, columns=USER_COLUMNS, distinct: bool = True) -> DataFrame:
     """One row per element of ``results`` of each record.
 
-    Null, empty or missing arrays and unparseable payloads give no rows; a
-    JSON null element gives one row of nulls. Numbers declared as text keep
+    Null, empty or missing arrays and unparseable payloads give no rows; an
+    element that is null or no object gives one row of nulls. Numbers declared as text keep
     their JSON text. Secrets in ``login`` are parsed but never selected.
     Copies of a record are removed after flattening, on
     (partition, offset, position), so only the selected fields are shuffled.
     """
     leaves = dict(USER_LEAVES) | {n: p for n, p in PROFILE_DOCUMENT_FIELDS}
     text = value_text(F.col("value"))
+    schema = _payload_schema(columns)
+    user = schema["results"].dataType.elementType
+    # One element that is no object fails the typed array; then each is parsed by itself.
+    each = F.transform(F.from_json(text, "results array<string>")["results"],
+                       lambda element: F.from_json(element, user))
     parsed = envelopes.select(
         "partition", "offset", F.col("timestamp").alias("broker_time"),
-        F.when(looks_like_object(text), F.from_json(text, _payload_schema(columns))).alias("p"))
+        F.when(is_json_object(text), F.coalesce(F.from_json(text, schema)["results"], each))
+        .alias("results"))
     users = parsed.select("partition", "offset", "broker_time",
-                          F.posexplode("p.results").alias("position", "u"))
+                          F.posexplode("results").alias("position", "u"))
     out = users.select(*RECORD_COLUMNS, *[_leaf(leaves[c]).alias(c) for c in columns])
     return out.dropDuplicates(["partition", "offset", "position"]) if distinct else out

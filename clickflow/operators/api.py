@@ -8,10 +8,11 @@ retried publish neither refetches nor renumbers.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from clickflow.functions.decode import is_json_object
+from clickflow.operators.ordered import numbered
 
 ATTEMPT_COLUMNS = ("fetch_id", "request_id", "attempt", "url", "fetched_at", "status",
                    "elapsed_ms", "content_type", "body")
@@ -27,7 +28,8 @@ def attempts(fetches: DataFrame) -> DataFrame:
 
 
 def status_hourly(fetches: DataFrame) -> DataFrame:
-    a = attempts(fetches)
+    a = attempts(fetches.select("request_id", "attempt", "fetch_id", "fetched_at", "status",
+                                "elapsed_ms"))
     status = F.col("status")
     return (a.groupBy(F.date_trunc("hour", "fetched_at").alias("hour"))
             .agg(F.count(F.lit(1)).alias("attempts"),
@@ -40,7 +42,8 @@ def status_hourly(fetches: DataFrame) -> DataFrame:
 
 
 def request_outcomes(fetches: DataFrame) -> DataFrame:
-    a = attempts(fetches)
+    a = attempts(fetches.select("request_id", "attempt", "fetch_id", "url", "fetched_at",
+                                "status"))
     return (a.groupBy("request_id")
             .agg(F.min_by("url", "attempt").alias("url"),
                  F.count(F.lit(1)).cast("int").alias("attempts"),
@@ -63,27 +66,6 @@ def unpublishable(fetches: DataFrame) -> DataFrame:
                                F.lit(False)))
 
 
-def dense_sequence(df: DataFrame, order: list[str], bucket: Column,
-                   name: str = "seq") -> DataFrame:
-    """Number rows 0, 1, 2, ... in ``order`` without funnelling them into one task.
-
-    ``bucket`` must never decrease along ``order`` (for example the hour of a
-    time column). A small table with one count per bucket gives each bucket
-    its first number through a running sum, and rows are numbered inside
-    their bucket, so the largest task holds one bucket.
-    """
-    staged = df.withColumn("_bucket", bucket)
-    counts = staged.groupBy("_bucket").agg(F.count(F.lit(1)).alias("_n"))
-    starts = counts.select("_bucket", F.coalesce(F.sum("_n").over(
-        Window.orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
-        .alias("_start"))
-    local = F.row_number().over(Window.partitionBy("_bucket").orderBy(*order)) - 1
-    return (staged.withColumn("_local", local)
-            .join(starts, "_bucket")
-            .withColumn(name, (F.col("_start") + F.col("_local")).cast("long"))
-            .drop("_bucket", "_local", "_start", "_n"))
-
-
 def stored_responses(fetches: DataFrame) -> DataFrame:
     """The response to publish per request: its earliest successful attempt
     with a usable body by (fetched_at, fetch_id). Stored by request_id before
@@ -101,9 +83,7 @@ def publish_messages(stored: DataFrame, partitions: int = 3) -> DataFrame:
     Messages are numbered in (fetched_at, request_id) order and partition is
     the number modulo ``partitions``.
     """
-    numbered = dense_sequence(stored, ["fetched_at", "request_id"],
-                              F.date_trunc("hour", "fetched_at"))
-    return numbered.select(
+    return numbered(stored, ["fetched_at", "request_id"], "seq").select(
         "request_id", "seq", F.pmod(F.col("seq"), F.lit(partitions)).cast("int").alias("partition"),
         F.lit(None).cast("binary").alias("key"), F.encode("body", "UTF-8").alias("value"),
         F.col("fetched_at").alias("timestamp"))

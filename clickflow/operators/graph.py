@@ -9,6 +9,8 @@ numbers per round (how much changed) to decide whether to stop.
 
 from __future__ import annotations
 
+from itertools import count
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -44,7 +46,7 @@ def connected_components(pairs: DataFrame, node: str, via: str) -> DataFrame:
 
 
 def pagerank(edges: DataFrame, src: str = "src", dst: str = "dst", weight: str = "weight",
-             damping: float = 0.85, tol: float = 1e-10, max_rounds: int = 1000,
+             damping: float = 0.85, tol: float = 1e-10,
              checkpoint_every: int = 8) -> DataFrame:
     """Weighted PageRank with dangling mass spread evenly; ranks sum to 1.
 
@@ -77,7 +79,7 @@ def pagerank(edges: DataFrame, src: str = "src", dst: str = "dst", weight: str =
     ranks = nodes.select("p", F.lit(1.0 / n).alias("rank")).checkpoint()
     dangling = (nodes.where(~F.col("has_out")).count()) / n
     previous = None
-    for round_no in range(1, max_rounds + 1):
+    for round_no in count(1):
         base = (1.0 - damping) / n + damping * dangling / n
         step = (links.join(ranks.withColumnRenamed("p", "q"), "q")
                 .groupBy("p")

@@ -117,8 +117,9 @@ def age_bands(users_with_age: DataFrame) -> DataFrame:
                .select("w.gender", "w.age"))
     whole = F.col("age").rlike(r"^-?[0-9]+$")
     return (winners.where(whole)
-            .select("gender", (F.floor(F.col("age").try_cast("long") / 10) * 10).cast("int")
+            .select("gender", (F.floor(F.col("age").try_cast("int") / 10) * 10).try_cast("int")
                     .alias("age_band"))
+            .where(F.col("age_band").isNotNull())
             .groupBy("gender", "age_band")
             .agg(F.count(F.lit(1)).alias("users")))
 

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from clickflow.functions.decode import (
-    computed_once, is_json_object, is_valid_utf8, looks_like_object, value_text,
+    computed_once, is_json_object, is_valid_utf8, value_text,
 )
 
 def json_type(variant: Column) -> Column:
@@ -61,7 +61,7 @@ def _json_objects(envelopes: DataFrame) -> DataFrame:
     """Distinct records whose payload is one complete JSON object, as Variant."""
     text = value_text(F.col("value"))
     candidates = (envelopes.select("partition", "offset", text.alias("text"))
-                  .where(looks_like_object(F.col("text")))
+                  .where(is_json_object(F.col("text")))
                   .dropDuplicates(["partition", "offset"]))
     return (computed_once(candidates, ["partition", "offset"],
                           {"v": F.call_function("try_parse_json", F.col("text"))})
@@ -120,7 +120,7 @@ def _profile_users_variant(envelopes: DataFrame) -> DataFrame:
 
 
 def profile_field_inventory(envelopes: DataFrame, declared_paths: Sequence[str],
-                            declared_maps: Sequence[str], max_depth: int = 16) -> DataFrame:
+                            declared_maps: Sequence[str]) -> DataFrame:
     """Dotted field paths of profile user objects, descending into objects only.
 
     Each level is one lateral explode over the previous level's object
@@ -132,7 +132,7 @@ def profile_field_inventory(envelopes: DataFrame, declared_paths: Sequence[str],
     frontier = users.select("partition", "offset", "position",
                             F.lit(None).cast("string").alias("path"), F.col("user").alias("node"))
     levels = []
-    for _ in range(max_depth):
+    while True:
         fields = stage(explode_fields(frontier, "node").select(
             "partition", "offset", "position",
             F.when(F.col("path").isNull(), F.col("key"))
@@ -170,7 +170,7 @@ def profile_payload_validation(envelopes: DataFrame) -> DataFrame:
               .dropDuplicates(["partition", "offset"]))
     parsed = staged.select(
         "partition", "offset", "broker_time",
-        (F.col("present") & F.col("utf8") & looks_like_object(F.col("text"))).alias("shaped"),
+        (F.col("present") & F.col("utf8") & is_json_object(F.col("text"))).alias("shaped"),
         F.call_function("try_parse_json", F.col("text")).alias("v"))
     results = F.call_function("variant_get", F.col("v"), F.lit("$.results"))
     info_results = F.call_function("variant_get", F.col("v"), F.lit("$.info.results"))
@@ -179,7 +179,7 @@ def profile_payload_validation(envelopes: DataFrame) -> DataFrame:
         (F.col("shaped") & F.col("v").isNotNull()
          & (json_type(F.col("v")) == "object")).alias("is_object"),
         (json_type(results) == "array").alias("has_array"),
-        F.expr("cast(variant_get(v, '$.results') as array<variant>)").alias("arr"),
+        F.expr("try_variant_get(v, '$.results', 'array<variant>')").alias("arr"),
         (json_type(info_results) == "number").alias("info_is_number"),
         F.expr("try_variant_get(v, '$.info.results', 'decimal(38,6)')").alias("info_n"))
     with_counts = typed.select(

@@ -15,7 +15,7 @@ from clickflow.schemas import DECLARED_CLICK_FIELDS
 from clickflow.functions.decode import value_text
 from clickflow.session import prepare, run_dir, scratch_root, stage
 from clickflow.sinks.tables import replace_table
-from clickflow.sinks.topics import round_robin_messages
+from clickflow.sinks.topics import round_robin_messages, write_topic
 from clickflow.sources.tables import read_table, table_path
 from clickflow.sources.topics import read_topic
 
@@ -283,17 +283,19 @@ def bot_account_scoring(spark: SparkSession, root: str) -> DataFrame:
 CLEAN_TOPIC = "web_clicks_clean"
 
 
-def click_events_republish(spark: SparkSession, root: str) -> DataFrame:
+def click_events_republish(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """Republish readable click events to a clean topic.
 
     Events with a user, an event time and an action are written back as
     five-field JSON messages, unkeyed and round-robin over three partitions
     in broker-time order, so downstream consumers read only well-formed
-    payloads.
+    payloads. They are appended to the topic folder ``<out>/topic``.
     """
     events = _events(spark, root, EVENT_COLUMNS, keep=("partition", "offset", "broker_time"))
     clean = events.where(F.col("user_id").isNotNull() & F.col("timestamp").isNotNull()
                          & F.col("action").isNotNull())
-    return round_robin_messages(clean, EVENT_COLUMNS, ["broker_time", "partition", "offset"],
-                                F.date_trunc("hour", "broker_time"), CLEAN_TOPIC, 3,
-                                "broker_time")
+    messages = stage(round_robin_messages(clean, EVENT_COLUMNS,
+                                          ["broker_time", "partition", "offset"], CLEAN_TOPIC, 3,
+                                          "broker_time"), "clean-messages")
+    write_topic(messages, f"{out or run_dir(spark, 'clean-topic')}/topic")
+    return messages

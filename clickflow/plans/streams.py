@@ -10,15 +10,16 @@ folder, so every call is an independent run.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from clickflow.operators.profiles import resolve_index
 from clickflow.session import prepare, run_dir
 from clickflow.sinks.index import latest_snapshot, read_batches, resolve_latest
-from clickflow.sinks.tables import read_current
+from clickflow.sinks.tables import read_current, replace_table
 from clickflow.sources.tables import read_table, table_path
-from clickflow.sources.topics import read_topic_stream
+from clickflow.sources.topics import end_offsets, read_topic_stream
 from clickflow.streaming import jobs
-from clickflow.streaming.run import AVAILABLE, use_rocksdb_state
+from clickflow.streaming.run import AVAILABLE, run_on_trigger, use_rocksdb_state
 
 
 def _stream(spark: SparkSession, root: str, table: str) -> DataFrame:
@@ -31,7 +32,8 @@ def click_counts_console(spark: SparkSession, root: str) -> DataFrame:
     """Running clicks per user, the complete result re-emitted each batch."""
     src = _stream(spark, root, "click_messages")
     d = run_dir(spark, "click-counts-console")
-    jobs.click_counts_console(src, f"{d}/checkpoint", f"{d}/snapshot", trigger=AVAILABLE)
+    run_on_trigger(jobs.click_counts_console(src, f"{d}/checkpoint", f"{d}/snapshot",
+                                             trigger="5 seconds"))
     try:
         return read_current(spark, f"{d}/snapshot")
     except FileNotFoundError:
@@ -118,12 +120,33 @@ def stream_dedup_within_watermark(spark: SparkSession, root: str) -> DataFrame:
     ).parquet(f"{d}/kept")
 
 
+def topic_tail_from_latest(spark: SparkSession, root: str, start_at: str = "2025-12-05 00:00:00",
+                           out: str | None = None) -> DataFrame:
+    """Click records that arrived after the job first started at ``start_at`` (UTC).
+
+    The next offset of each partition at that moment is recorded once in
+    ``out``; a later call with the same folder reads on from its checkpoint.
+    """
+    src = _stream(spark, root, "click_messages")
+    d = out or run_dir(spark, "topic-tail")
+    try:
+        starts = read_current(spark, f"{d}/start-offsets")
+    except FileNotFoundError:
+        there = read_table(spark, root, "click_messages").where(
+            F.col("timestamp") < F.lit(start_at).cast("timestamp"))
+        starts = replace_table(end_offsets(there), f"{d}/start-offsets")
+    jobs.tail_from(src, starts, f"{d}/checkpoint", f"{d}/records", trigger=AVAILABLE)
+    return spark.read.schema(
+        "partition int, offset bigint, start_offset bigint, key binary, value binary, "
+        "timestamp timestamp").parquet(f"{d}/records")
+
+
 def profile_index_upsert(spark: SparkSession, root: str) -> DataFrame:
     """The user_profiles index after streaming the profile topic into it."""
     src = _stream(spark, root, "profile_messages")
     d = run_dir(spark, "profile-upsert")
-    jobs.profile_upsert(src, f"{d}/checkpoint", f"{d}/deltas", f"{d}/rejects",
-                        trigger=AVAILABLE)
+    run_on_trigger(jobs.profile_upsert(src, f"{d}/checkpoint", f"{d}/deltas", f"{d}/rejects",
+                                       trigger="5 seconds"))
     deltas = read_batches(spark, f"{d}/deltas",
                           "doc_id string, email string, gender string, nationality string, "
                           "phone string, first_name string, last_name string, "

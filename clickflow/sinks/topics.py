@@ -11,10 +11,11 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from clickflow.operators.api import dense_sequence
+from clickflow.operators.ordered import numbered
 
 # Event-time text written into published payloads: ISO-8601, microseconds.
 EVENT_TIME_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"
@@ -23,20 +24,15 @@ EVENT_TIME_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"
 def json_value(columns: Sequence[str], time_format: str = EVENT_TIME_FORMAT) -> Column:
     """UTF-8 JSON object of ``columns``; timestamps keep all six fraction digits."""
     return F.encode(F.to_json(F.struct(*[F.col(c) for c in columns]),
-                              {"timestampFormat": time_format}), "UTF-8")
+                              {"timestampFormat": time_format, "ignoreNullFields": "false"}),
+                    "UTF-8")
 
 
 def round_robin_messages(df: DataFrame, columns: Sequence[str], order: Sequence[str],
-                         bucket: Column, topic: str, partitions: int,
-                         time_col: str) -> DataFrame:
-    """Number rows in ``order`` and lay them out as unkeyed round-robin messages.
-
-    ``bucket`` must never decrease along ``order``; it bounds the work of
-    numbering (see :func:`clickflow.operators.api.dense_sequence`).
-    """
-    numbered = dense_sequence(df.select(*set(columns) | set(order) | {time_col}), list(order),
-                              bucket)
-    return numbered.select(
+                         topic: str, partitions: int, time_col: str) -> DataFrame:
+    """Number rows in ``order`` and lay them out as unkeyed round-robin messages."""
+    rows = df.select(*dict.fromkeys([*columns, *order, time_col]))
+    return numbered(rows, list(order), "seq").select(
         F.lit(None).cast("binary").alias("key"),
         json_value(columns).alias("value"),
         F.lit(topic).alias("topic"),
@@ -47,5 +43,15 @@ def round_robin_messages(df: DataFrame, columns: Sequence[str], order: Sequence[
 
 
 def write_topic(messages: DataFrame, path: str) -> None:
-    """Append messages to a topic export folder, one subfolder per partition."""
+    """Append messages to a topic export folder, one subfolder per partition.
+
+    Offsets already in the folder are left out, so publishing the same
+    numbered messages again adds nothing.
+    """
+    try:
+        there = messages.sparkSession.read.schema("partition int, offset long").parquet(path)
+        messages = messages.join(there, ["partition", "offset"], "left_anti")
+    except AnalysisException as missing:
+        if missing.getCondition() != "PATH_NOT_FOUND":
+            raise
     messages.write.mode("append").partitionBy("partition").parquet(path)

@@ -7,49 +7,40 @@ operator state live in the checkpoint, so a restarted job resumes where it
 stopped; outputs are either Spark's exactly-once file sink or batch writes
 keyed by the micro-batch id, so a retried batch never leaves duplicates.
 
-Whole-row copies of a record share (partition, offset) and every timestamp,
-so they are dropped with ``dropDuplicatesWithinWatermark`` on the job's own
-watermark: a copy either meets its original's state or is itself late.
+Whole-row copies of a record share (partition, offset) and are dropped by it,
+without a watermark: partitions may lag behind each other by days, and a
+watermark would drop the records of those that do. The state is one entry of
+two numbers per record of the export. A live topic never repeats a record, so
+its jobs pass ``copies=False`` and keep no such state.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from clickflow.functions.clicks import parse_clicks
 from clickflow.functions.profiles import profile_users
 from clickflow.operators.clicks import click_counts
-from clickflow.sinks.index import write_batch_partition
+from clickflow.sinks.index import read_batches, write_batch_partition
 from clickflow.sinks.tables import publish_version
+from clickflow.sources.topics import bounded_broadcast
 from clickflow.streaming.run import finish, with_trigger
 
-DEFAULT_COPY_HORIZON = "1 hour"
+RECORD = ["partition", "offset"]
 
 
-def drop_record_copies(events: DataFrame, time_col: str = "broker_time",
-                       horizon: str = DEFAULT_COPY_HORIZON) -> DataFrame:
-    """Drop whole-row copies of a record, holding ids only within ``horizon``."""
-    return (events.withWatermark(time_col, horizon)
-            .dropDuplicatesWithinWatermark(["partition", "offset"]))
+def _events(envelopes: DataFrame, fields, copies: bool = True) -> DataFrame:
+    """Parsed events, each record once."""
+    events = parse_clicks(envelopes, fields, ("partition", "offset", "broker_time"))
+    return events.dropDuplicates(RECORD) if copies else events
 
 
-def drop_envelope_copies(envelopes: DataFrame,
-                         horizon: str = DEFAULT_COPY_HORIZON) -> DataFrame:
-    """Drop whole-row copies of raw envelopes (broker time in ``timestamp``)."""
-    return (envelopes.withWatermark("timestamp", horizon)
-            .dropDuplicatesWithinWatermark(["partition", "offset"]))
-
-
-def _events(envelopes: DataFrame, fields, keep=("partition", "offset", "broker_time"),
-            horizon: str = DEFAULT_COPY_HORIZON) -> DataFrame:
-    return drop_record_copies(parse_clicks(envelopes, fields, keep), horizon=horizon)
-
-
-def running_click_counts(envelopes: DataFrame, stamp: str = "processing_time") -> DataFrame:
+def running_click_counts(envelopes: DataFrame, stamp: str = "processing_time",
+                         copies: bool = True) -> DataFrame:
     """Clicks per user since the query began, stamped with the batch time."""
-    events = _events(envelopes, ("user_id", "action"))
+    events = _events(envelopes, ("user_id", "action"), copies)
     return click_counts(events).withColumn(stamp, F.current_timestamp())
 
 
@@ -116,7 +107,7 @@ def batch_audit(envelopes: DataFrame, checkpoint: str, audit_path: str,
     A record's copies are dropped across batches, so every offset is counted
     in exactly one batch.
     """
-    ids = drop_envelope_copies(envelopes.select("partition", "offset", "timestamp"))
+    ids = envelopes.select(*RECORD).dropDuplicates(RECORD)
 
     def audit(batch: DataFrame, batch_id: int) -> None:
         rows = (batch.groupBy("partition")
@@ -225,8 +216,8 @@ def dedupe_events(envelopes: DataFrame, checkpoint: str, out_path: str,
     keyed = (events.where(F.col("event_id").isNotNull() & F.col("timestamp").isNotNull())
              .withWatermark("timestamp", delay)
              .dropDuplicatesWithinWatermark(["event_id"]))
-    unkeyed = drop_record_copies(
-        events.where(F.col("event_id").isNull() | F.col("timestamp").isNull()))
+    unkeyed = (events.where(F.col("event_id").isNull() | F.col("timestamp").isNull())
+               .dropDuplicates(RECORD))
     cols = ["event_id", "partition", "offset", "user_id", "timestamp", "action"]
     kept = keyed.select(*cols).unionByName(unkeyed.select(*cols))
     writer = (kept.writeStream.outputMode("append").format("parquet")
@@ -241,10 +232,12 @@ def profile_upsert(envelopes: DataFrame, checkpoint: str, deltas_path: str, reje
     Each batch is reduced to one winner per email (highest broker time,
     partition, offset, array position) and stored in its own partition of
     the index deltas; users without email go to the reject output. Readers
-    resolve the newest row per email over the old documents and all deltas.
+    resolve the newest row per email over the old documents and all deltas,
+    which also absorbs copies of a record; :func:`read_rejects` drops those
+    of rejected users.
     """
     from clickflow.operators.profiles import FIELDS, has_email
-    users = profile_users(drop_envelope_copies(envelopes), FIELDS, distinct=False)
+    users = profile_users(envelopes, FIELDS, distinct=False)
 
     def upsert(batch: DataFrame, batch_id: int) -> None:
         batch = batch.dropDuplicates(["partition", "offset", "position"]).persist()
@@ -266,3 +259,28 @@ def profile_upsert(envelopes: DataFrame, checkpoint: str, deltas_path: str, reje
 
     writer = users.writeStream.foreachBatch(upsert).option("checkpointLocation", checkpoint)
     return finish(with_trigger(writer, trigger).start(), trigger)
+
+
+def read_rejects(spark: SparkSession, rejects_path: str) -> DataFrame:
+    """Users without email that :func:`profile_upsert` set aside, each once."""
+    rejects = read_batches(spark, rejects_path,
+                           "partition int, offset bigint, position int, broker_time timestamp, "
+                           "first_name string, last_name string, phone string, batch_id bigint")
+    return rejects.drop("batch_id").dropDuplicates([*RECORD, "position"])
+
+
+def tail_from(envelopes: DataFrame, start_offsets: DataFrame, checkpoint: str, out_path: str,
+              trigger: str | None = None) -> StreamingQuery:
+    """Every record at or after its partition's recorded start offset, unparsed.
+
+    ``start_offsets`` has one row per partition (partition, offset); a
+    partition without one is read from 0.
+    """
+    starts = bounded_broadcast(start_offsets.select("partition", F.col("offset").alias("_start")))
+    start = F.coalesce(F.col("_start"), F.lit(0).cast("long"))
+    tail = (envelopes.join(starts, "partition", "left").where(F.col("offset") >= start)
+            .select("partition", "offset", start.alias("start_offset"), "key", "value", "timestamp")
+            .dropDuplicates(RECORD))
+    writer = (tail.writeStream.outputMode("append").format("parquet")
+              .option("path", out_path).option("checkpointLocation", checkpoint))
+    return finish(with_trigger(writer, trigger).start(), trigger)

@@ -31,6 +31,14 @@ def finish(query: StreamingQuery, trigger: str | None) -> StreamingQuery:
     return query
 
 
+def run_on_trigger(query: StreamingQuery) -> None:
+    """Let a query on its own trigger read what is there now, then stop it."""
+    try:
+        query.processAllAvailable()
+    finally:
+        query.stop()
+
+
 ROCKSDB_PROVIDER = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 

@@ -32,7 +32,7 @@ def test_read_from_start_offsets(spark, tables):
 
 
 def test_five_sample_clicks(spark):
-    # Made up for the test: five sample events, three of them clicks by two users.
+    # Published sample events: five, three of them clicks by two users.
     rows = [
         (1001, "2025-12-14T09:25:01", "/home", "view", 1200),
         (1002, "2025-12-14T09:25:15", "/product/shirt-x", "view", 3500),
@@ -53,3 +53,26 @@ def test_five_sample_clicks(spark):
     first_three = click_counts(parse_clicks(env.where("offset = 0"), ("user_id", "action"),
                                             keep=()))
     assert sorted(tuple(r) for r in first_three.collect()) == [(1001, 1)]
+
+
+def test_publishing_again_adds_nothing(spark, data_dir, tmp_path):
+    from clickflow.plans.clicks import click_events_republish
+    from clickflow.plans.topics import api_fetch_publish
+
+    root = f"{data_dir}/odd"
+    for publish in (api_fetch_publish, click_events_republish):
+        out = str(tmp_path / publish.__name__)
+        sent = publish(spark, root, out).count()
+        publish(spark, root, out)
+        topic = spark.read.parquet(f"{out}/topic")
+        assert topic.count() == sent == topic.select("partition", "offset").distinct().count()
+    fields = {k for r in topic.select("value").collect() for k in [tuple(json.loads(r["value"]))]}
+    assert fields == {("user_id", "timestamp", "page_url", "action", "duration_ms")}
+
+
+def test_numbering_uses_several_tasks(spark):
+    from clickflow.operators.ordered import numbered
+
+    rows = spark.range(20_000).select((F.lit(19_999) - F.col("id")).alias("at"), F.lit(0).alias("hour"))
+    got = numbered(rows, ["hour", "at"], "seq")
+    assert got.where("seq != at").count() == 0 and got.count() == 20_000

@@ -1,6 +1,7 @@
 """Streaming jobs: batch cuts, restarts and retries must not change results."""
 
 import os
+from datetime import datetime, timezone
 
 import pyarrow.parquet as pq
 import pytest
@@ -185,3 +186,54 @@ def test_enrichment_same_with_broadcast_or_salted_join(spark, odd, tmp_path):
     ids = {(r["partition"], r["offset"]) for r in
            spark.read.parquet(f"{odd}/click_messages.parquet").collect()}
     assert len(results[0]) == len(ids)
+
+
+def test_lagging_partitions_lose_nothing(spark, tmp_path):
+    """One file per partition, days apart and out of time order; each record twice."""
+    schema = ("key binary, value binary, topic string, partition int, offset long, "
+              "timestamp timestamp, timestampType int")
+    folder = tmp_path / "in"
+    folder.mkdir()
+    for i, (partition, day) in enumerate([(0, 6), (1, 1), (2, 7), (3, 3)]):
+        rows = [(None, b'{"user_id": %d, "action": "click", "timestamp": "2025-12-0%dT00:00:00"}'
+                 % (offset, day), "web_clicks", partition, offset,
+                 datetime(2025, 12, day, 0, 0, offset), 0) for offset in range(10)] * 2
+        spark.createDataFrame(rows, schema).coalesce(1).write.parquet(str(tmp_path / f"made-{i}"))
+        [made] = (tmp_path / f"made-{i}").glob("*.parquet")
+        os.link(made, folder / f"part-{i}.parquet")
+    src = read_topic_stream(spark, str(folder), max_files_per_trigger=1)
+    d = str(tmp_path)
+
+    jobs.click_counts_console(src, f"{d}/c1", f"{d}/snap", trigger=AVAILABLE, rows=0)
+    assert _counts(read_current(spark, f"{d}/snap")) == [(u, 4) for u in range(10)]
+    jobs.events_to_files(src, f"{d}/c2", f"{d}/files", trigger=AVAILABLE)
+    assert spark.read.parquet(f"{d}/files").count() == 40
+    jobs.batch_audit(src, f"{d}/c3", f"{d}/audit", trigger=AVAILABLE)
+    assert sum(r["records"] for r in read_batches(spark, f"{d}/audit").collect()) == 40
+    jobs.user_activity_upsert(src, f"{d}/c4", f"{d}/users", trigger=AVAILABLE)
+    last = {}
+    for r in sorted(read_batches(spark, f"{d}/users").collect(), key=lambda r: r["batch_id"]):
+        last[r["user_id"]] = r["events"]
+    assert last == {u: 4 for u in range(10)}
+    users = spark.createDataFrame([(1, "DE", "free", False)],
+                                  "user_id long, country string, plan string, is_bot boolean")
+    jobs.enrich_with_users(src, users, f"{d}/c5", f"{d}/joined", trigger=AVAILABLE)
+    joined = spark.read.parquet(f"{d}/joined")
+    assert joined.count() == 40 and joined.where("country = 'DE'").count() == 4
+
+
+def test_tail_skips_the_backlog(spark, odd, tmp_path):
+    from clickflow.plans.streams import topic_tail_from_latest
+
+    rows = pq.read_table(f"{odd}/click_messages.parquet").to_pylist()
+    start_at = datetime(2025, 12, 5, tzinfo=timezone.utc)
+    starts = {}
+    for r in rows:
+        if r["timestamp"].astimezone(timezone.utc) < start_at:
+            starts[r["partition"]] = max(starts.get(r["partition"], 0), r["offset"] + 1)
+    want = {(r["partition"], r["offset"], starts.get(r["partition"], 0)) for r in rows
+            if r["offset"] >= starts.get(r["partition"], 0)}
+    for start in ("2025-12-05 00:00:00", "2025-12-06 00:00:00"):  # a restart keeps its first start
+        got = topic_tail_from_latest(spark, odd, start, str(tmp_path / "tail")).collect()
+        assert len(got) == len(want)
+        assert {(r["partition"], r["offset"], r["start_offset"]) for r in got} == want
