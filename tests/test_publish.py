@@ -1,4 +1,7 @@
 import datetime as dt
+import json
+
+from pyspark.sql import functions as F
 
 from brute import click_events
 from clickflow.functions.clicks import parse_clicks
@@ -40,7 +43,7 @@ def test_five_sample_clicks(spark):
         (1003, "2025-12-14T09:25:25", "/search?q=shoes", "click", 0),
         (1001, "2025-12-14T09:25:35", "/add-to-cart", "click", 0),
     ]
-    import json
+
     env = spark.createDataFrame(
         [(None, bytearray(json.dumps(dict(zip(
             ["user_id", "timestamp", "page_url", "action", "duration_ms"], r))).encode()),
