@@ -27,6 +27,8 @@ def prepare(spark: SparkSession) -> SparkSession:
     conf.set("spark.sql.adaptive.skewJoin.enabled", "true")
     # JSON objects with a repeated key are still objects; the last value wins.
     conf.set("spark.sql.variant.allowDuplicateKeys", "true")
+    # Rows with long texts go to Python in small batches, which bounds its memory.
+    conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "1000")
     return spark
 
 
