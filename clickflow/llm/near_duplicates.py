@@ -27,6 +27,7 @@ from clickflow.llm.words import mix, sequence_hashes, word_hashes
 from clickflow.llm.workers import once_per_process
 from clickflow.operators.graph import connected_components
 from clickflow.session import stage
+from clickflow.sources.topics import bounded_broadcast
 
 UNIVERSE = 1 << 22
 ROWS = 7
@@ -166,11 +167,6 @@ def _compared(batches: Iterator[pa.RecordBatch], size: int, percent: int,
         yield links(held)
 
 
-def _small(ids: DataFrame) -> DataFrame:
-    """Ids marked for broadcast if there are few enough, so that texts stay in place."""
-    return F.broadcast(ids) if ids.count() <= BROADCAST_IDS else ids
-
-
 def near_duplicate_components(docs: DataFrame, shingle_words: int = 5,
                               percent: int = 80) -> DataFrame:
     """Components of documents linked by the Jaccard similarity of their shingle sets.
@@ -217,7 +213,7 @@ def near_duplicate_components(docs: DataFrame, shingle_words: int = 5,
               .select("cluster", "rep", "block", other.alias("with"))
               .select("cluster", "rep", "block", F.least("block", "with").alias("one"),
                       F.greatest("block", "with").alias("other")))
-    texts = docs.join(_small(weighed.select(F.col("rep").alias("doc_id"))), "doc_id")
+    texts = docs.join(bounded_broadcast(weighed.select(F.col("rep").alias("doc_id")), BROADCAST_IDS), "doc_id")
     group = ["cluster", "one", "other"]
     verified = stage(
         placed.join(texts, placed["rep"] == texts["doc_id"]).drop("doc_id")
@@ -253,9 +249,9 @@ def without_near_duplicates(docs: DataFrame, shingle_words: int = 5,
     """
     found = stage(near_duplicate_components(docs, shingle_words, percent)
                   .where("doc_id is not null").select("doc_id", "kept"), "near-duplicates")
-    copies = _small(found.where("not kept").select("doc_id").distinct())
-    repeated = _small(found.where("kept").groupBy("doc_id").count().where("count > 1")
-                      .select("doc_id"))
+    copies = bounded_broadcast(found.where("not kept").select("doc_id").distinct(), BROADCAST_IDS)
+    repeated = bounded_broadcast(found.where("kept").groupBy("doc_id").count().where("count > 1")
+                                 .select("doc_id"), BROADCAST_IDS)
     single = docs.join(copies, "doc_id", "left_anti")
     once = single.join(repeated, "doc_id", "left_semi").dropDuplicates(["doc_id"])
     return single.join(repeated, "doc_id", "left_anti").unionByName(once).select(*docs.columns)

@@ -32,7 +32,7 @@ INNER_CUT = 8
 INNER_STEP = 64
 # Windows decided together; the last one of them is decided again with what follows.
 HORIZON = 256
-CACHED_WORDS = 600_000
+CACHED_WORDS = 400_000
 
 SCHEMA = ("doc_id long, start long, length long, token_ids binary, doc_tokens long, "
           "sequence_id long, offset long")

@@ -31,7 +31,7 @@ WINDOW = 2
 HIDDEN = 32
 EPOCHS = 60
 USUAL_WORDS = 4
-CACHED_WORDS = 200_000
+CACHED_WORDS = 100_000
 
 PARTS = re.compile(rb"^([\x21-\x2f\x3a-\x40\x5b-\x60\x7b-\x7e]*)(.*?)"
                    rb"([\x21-\x2f\x3a-\x40\x5b-\x60\x7b-\x7e]*)$", re.DOTALL)
