@@ -12,6 +12,11 @@ a proper probability and rare ones borrow some. A text is its words and one
 end, and its probability the product over them, which is the marginal over all
 segmentations because no piece crosses a word boundary.
 
+Texts come in kinds, such as languages, that favour different words. Kinds are
+found by clustering a bounded sample of training texts; every training text is
+then counted under its kind. Each kind has its own word probabilities, which
+fall back on the general ones, and a text's probability is summed over kinds.
+
 Texts also quote themselves. Where two words in a row occurred before in a
 text, the word that followed them then gets a share of the probability, as
 large as such recalls have proved right in that text so far.
@@ -37,6 +42,11 @@ FITTING_ROUNDS = 2
 # The most frequent words are looked up where a text is read; only rarer ones are shuffled.
 FREQUENT_WORDS = 100_000
 HELD_WORDS = 200_000
+KINDS = 6
+# Training texts that are clustered to find the kinds, and the words they are told by.
+KIND_TEXTS = 2000
+KIND_WORDS = 2000
+KIND_ROUNDS = 30
 
 _SIEVE_BITS = np.uint64(20)
 _WORDS_AT_ONCE = 4000
@@ -179,33 +189,88 @@ def recalled(words: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return right, share
 
 
-def _word_counts(docs: DataFrame, held_out: Column) -> DataFrame:
-    """Each distinct word with its occurrences in training texts and in all texts."""
+class Kinds:
+    """Clusters of texts by their frequent words, as a mixture of word distributions."""
+
+    def __init__(self, texts: Sequence[str]) -> None:
+        found = [fold(t).split() for t in texts]
+        frequent = Counter(w for words in found for w in words).most_common(KIND_WORDS)
+        self.places = {w: i for i, (w, _) in enumerate(frequent)}
+        counts = np.array([self.counts(words) for words in found]).reshape(len(texts), -1)
+        counts = counts[counts.sum(axis=1) > 0]
+        self.weights = np.zeros((len(self.places), KINDS))
+        if not len(counts):
+            return
+        everywhere = (counts.sum(axis=0) + 0.5) / (counts.sum() + 0.5 * counts.shape[1])
+        # Each kind starts from the text that the kinds before it explain worst.
+        best = np.full(len(counts), -np.inf)
+        size = counts.sum(axis=1)
+        chosen = int(size.argmax())
+        for k in range(KINDS):
+            own = (counts[chosen] + 50 * everywhere) / (size[chosen] + 50)
+            self.weights[:, k] = np.log(own / everywhere)
+            best = np.maximum(best, counts @ self.weights[:, k])
+            chosen = int((best / (size + 50)).argmin())
+        for _ in range(KIND_ROUNDS):
+            fit = counts @ self.weights
+            share = np.exp(fit - fit.max(axis=1, keepdims=True))
+            share /= share.sum(axis=1, keepdims=True)
+            own = counts.T @ share + 50 * everywhere[:, None]
+            self.weights = np.log(own / own.sum(axis=0) / everywhere[:, None])
+
+    def counts(self, words: Sequence[bytes]) -> np.ndarray:
+        """How often each of the frequent words is among ``words``."""
+        at = np.fromiter((self.places.get(w, -1) for w in words), np.int64, len(words))
+        return np.bincount(at[at >= 0], minlength=len(self.places))
+
+    def kind(self, words: Sequence[bytes]) -> int:
+        return int((self.counts(words) @ self.weights).argmax())
+
+
+def _text_kinds(docs: DataFrame) -> Kinds:
+    """Kinds found in at most ``KIND_TEXTS`` training documents, chosen by a hash of their ids."""
+    chosen = (docs.where("not apart and text is not null and doc_id is not null").select("doc_id").distinct()
+              .orderBy(F.xxhash64("doc_id"), "doc_id").limit(KIND_TEXTS))
+    rows = (docs.where("not apart and text is not null").join(F.broadcast(chosen), "doc_id")
+            .select(F.col("text").cast("string")).orderBy(F.xxhash64("text")).limit(KIND_TEXTS).collect())
+    return Kinds([r["text"] for r in rows])
+
+
+def _word_counts(docs: DataFrame, kinds: Kinds) -> DataFrame:
+    """Each distinct word with its occurrences in training texts, by kind, and in all texts.
+
+    The end of a text counts as the word of a single space.
+    """
+    sent = sent_to_workers(docs.sparkSession, kinds)
+
     def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held: tuple[Counter, Counter] = Counter(), Counter()
-
-        def rows() -> pa.RecordBatch:
-            words = list(held[0].keys() | held[1].keys())
-            trained = [held[0][w] for w in words]
-            everywhere = [t + held[1][w] for t, w in zip(trained, words)]
-            for counter in held:
-                counter.clear()
-            return pa.record_batch({"word": pa.array(words, pa.binary()),
-                                    "trained": pa.array(trained, pa.int64()),
-                                    "everywhere": pa.array(everywhere, pa.int64())})
+        held = [Counter() for _ in range(KINDS + 1)]  # the last one for texts held out
+
+        def rows() -> Iterator[pa.RecordBatch]:
+            for kind, counter in enumerate(held):
+                if counter:
+                    yield pa.record_batch({"word": pa.array(list(counter), pa.binary()),
+                                           "kind": pa.array([kind] * len(counter), pa.int32()),
+                                           "times": pa.array(list(counter.values()), pa.int64())})
+                    counter.clear()
 
         for batch in batches:
             for text, apart in zip(batch["text"].cast(pa.binary()), batch["apart"].to_pylist()):
-                held[apart].update(fold(text.as_py()).split())
-                if len(held[0]) + len(held[1]) > HELD_WORDS:
-                    yield rows()
-        if held[0] or held[1]:
-            yield rows()
+                words = fold(text.as_py()).split()
+                counter = held[KINDS if apart else sent().kind(words)]
+                counter.update(words)
+                counter[b" "] += 1
+                if sum(map(len, held)) > HELD_WORDS:
+                    yield from rows()
+        yield from rows()
+
+    def times(condition: Column) -> Column:
+        return F.sum(F.when(condition, F.col("times")).otherwise(0))
 
-    return (docs.select(F.col("text").cast("string"), held_out.alias("apart"))
-            .mapInArrow(counted, "word binary, trained long, everywhere long")
-            .groupBy("word").agg(F.sum("trained").alias("trained"),
-                                 F.sum("everywhere").alias("everywhere")))
+    return (docs.select(F.col("text").cast("string"), "apart")
+            .mapInArrow(counted, "word binary, kind int, times long").groupBy("word")
+            .agg(F.sum("times").alias("everywhere"), times(F.col("kind") < KINDS).alias("trained"),
+                 *[times(F.col("kind") == k).alias(f"trained_{k}") for k in range(KINDS)]))
 
 
 def _fitted_lattice(words: DataFrame, pieces: Sequence[bytes]) -> Lattice:
@@ -245,49 +310,62 @@ def text_probabilities(docs: DataFrame, held_out: Column, piece_model: str) -> D
     have theirs. Without training texts every word is spelt.
     """
     docs = docs.select("doc_id", "text", F.coalesce(held_out, F.lit(False)).alias("apart"))
-    words = stage(_word_counts(docs, F.col("apart")), "word-counts")
-    texts = docs.where("not apart").count()
-    sums = words.where("trained > 0").agg(
-        F.coalesce(F.sum("trained"), F.lit(0)).alias("tokens"), F.count("*").alias("types"),
+    counts = stage(_word_counts(docs, _text_kinds(docs)), "word-counts")
+    trained = ["trained", *(f"trained_{k}" for k in range(KINDS))]
+    sums = counts.agg(
+        *[F.coalesce(F.sum(c), F.lit(0)).alias(f"{c}_tokens") for c in trained],
+        *[F.count_if(F.col(c) > 0).alias(f"{c}_types") for c in trained],
         F.count_if(F.col("trained") == 1).alias("once"),
         F.count_if(F.col("trained") == 2).alias("twice")).first()
-    tokens, types = sums["tokens"] + texts, sums["types"] + (texts > 0)
+    tokens, *kind_tokens = (sums[f"{c}_tokens"] for c in trained)
+    types, *kind_types = (sums[f"{c}_types"] for c in trained)
     discount = min(0.95, max(0.1, sums["once"] / max(1, sums["once"] + 2 * sums["twice"])))
+    words = counts.where(F.col("word") != F.lit(b" "))
     lattice = _fitted_lattice(words, vocabulary_pieces(piece_model))
     sent = sent_to_workers(docs.sparkSession, lattice)
-
-    def base(count: np.ndarray) -> np.ndarray:
-        return np.log10((count + 0.5) / (tokens + 0.5 * (types + 1)))
+    values = ["known", "base", *(f"score_{k}" for k in range(KINDS))]
+
+    def valued(count: np.ndarray, spelt: np.ndarray) -> np.ndarray:
+        """The columns ``values`` of words with the given counts (all, by kind) and spellings."""
+        new = discount * types / tokens if tokens else 1.0
+        general = np.maximum(count[0] - discount, 0) / max(tokens, 1) + new * np.exp(spelt)
+        with np.errstate(divide="ignore"):
+            # Very long new words have a logarithm, but no probability above 0.
+            rest = np.where(count[0] > 0, np.log10(general), np.log10(new) + spelt / np.log(10))
+        out = [count[0] > 0, np.log10((count[0] + 0.5) / (tokens + 0.5 * (types + (not tokens) + 1)))]
+        for own, n, distinct in zip(count[1:], kind_tokens, kind_types):
+            back = np.log10(discount * distinct / n) + rest if n else rest
+            met = np.maximum(own - discount, 0) / max(n, 1)
+            out.append(np.where(own > 0, np.log10(np.maximum(met, 1e-300) + 10 ** back), back))
+        return np.array(out, dtype=np.float64)
 
     def scored(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            count = batch["trained"].to_numpy()
-            spelt = sent().spelling(batch["word"].to_pylist()) if batch.num_rows else np.empty(0)
-            own = np.maximum(count - discount, 0) / max(tokens, 1)
-            new = discount * types / tokens if tokens else 1.0
-            with np.errstate(divide="ignore"):
-                score = np.logaddexp(np.log(own), np.log(new) + spelt) / np.log(10)
-            yield pa.record_batch({
-                "word": batch["word"], "everywhere": batch["everywhere"],
-                "known": pa.array((count > 0).astype(np.int64)),
-                "base": pa.array(base(count)), "score": pa.array(score)})
+            if batch.num_rows:
+                found = valued(np.array([batch[c].to_numpy() for c in trained]),
+                               sent().spelling(batch["word"].to_pylist()))
+                yield pa.record_batch({"word": batch["word"], "everywhere": batch["everywhere"],
+                                       **dict(zip(values, map(pa.array, found)))})
 
     scores = stage(words.mapInArrow(
-        scored, "word binary, everywhere long, known long, base double, score double"), "word-scores")
+        scored, "word binary, everywhere long, " + ", ".join(f"{v} double" for v in values)), "word-scores")
     frequent = scores.orderBy(F.desc("everywhere"), "word").limit(FREQUENT_WORDS).collect()
-    values = np.array([[r["known"], r["base"], r["score"]] for r in frequent]).reshape(-1, 3)
-    end = [float(texts > 0), float(base(np.array(texts))),
-           float(np.log10(max(texts - discount, 1e-9) / tokens)) if texts else 0.0]
+    ends = counts.where(F.col("word") == F.lit(b" ")).first()
+    end = valued(np.array([[ends[c] if ends else 0] for c in trained]), np.array([-np.inf if tokens else 0.0]))[:, 0]
+    # The share of each kind among training texts, with one more text for each.
+    texts = np.array([ends[c] if ends else 0 for c in trained[1:]]) + 1.0
+    end[2:] += np.log10(texts / texts.sum())
     table = sent_to_workers(docs.sparkSession, (
-        {bytes(r["word"]): i for i, r in enumerate(frequent)}, values))
+        {bytes(r["word"]): i for i, r in enumerate(frequent)},
+        np.array([[r[v] for v in values] for r in frequent]).reshape(-1, len(values))))
 
     def looked_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """One row per text with its frequent words summed, and one per rarer word in it."""
         places, known = table()
         row = TaskContext.get().partitionId() << 40
         for batch in batches:
-            owner, rare, times, scored, sums = [], [], [], [], []
-            for text in batch["text"].cast(pa.binary()):
+            owner, text_of, rare, times, scored, own = [], [], [], [], [], []
+            for i, text in enumerate(batch["text"].cast(pa.binary())):
                 found = fold(text.as_py()).split()
                 numbers: dict[bytes, int] = {}
                 local = np.fromiter((numbers.setdefault(w, len(numbers)) for w in found), np.int64,
@@ -295,47 +373,47 @@ def text_probabilities(docs: DataFrame, held_out: Column, piece_model: str) -> D
                 at = np.fromiter((places.get(w, -1) for w in numbers), np.int64, len(numbers))[local]
                 right, share = recalled(local)
                 common = at >= 0
-                total = known[at[common]].sum(axis=0) + end
+                total = known[at[common], :2].sum(axis=0) + end[:2]
                 # Recalled words: their share, plus what is left times their own probability.
-                own = np.zeros(len(found))
-                own[common] = 10 ** known[at[common], 2]
-                total[2] += np.log10(1 - share[~right]).sum()
-                total[2] += np.log10(share[right] + (1 - share[right]) * own[right]).sum()
-                total[2] -= known[at[common & right], 2].sum()
+                again = np.zeros((int(right.sum()), KINDS))
+                again[common[right]] = 10 ** known[at[common & right], 2:]
+                left = share[right, None]
+                kinds = (known[at[common & ~right], 2:].sum(axis=0) + end[2:]
+                         + np.log10(1 - share[~right]).sum()
+                         + np.log10(left + (1 - left) * again).sum(axis=0))
                 others = Counter(found[i] for i in np.flatnonzero(~common))
                 spelt = Counter(found[i] for i in np.flatnonzero(~common & ~right))
                 # No word holds a space, so this key meets none.
-                owner += [row] * (1 + len(others))
                 rare += [b" %d" % row, *others]
+                owner += [row] * (1 + len(others))
+                text_of += [i] * (1 + len(others))
                 times += [0, *others.values()]
                 scored += [0, *(spelt[w] for w in others)]
-                sums.append((row, len(found) + 1, *total))
+                own += [[*total, *kinds, len(found) + 1.0], *[None] * len(others)]
                 row += 1
-            heads = np.flatnonzero(np.array(times) == 0)
-            parts = {name: [None] * len(owner) for name in ("n_tokens", "known", "base", "score")}
-            for place, (_, *numbers) in zip(heads, sums):
-                for name, number in zip(parts, numbers):
-                    parts[name][place] = number
-            texts_of = np.repeat(np.arange(batch.num_rows), np.diff([*heads, len(owner)]))
+            at = pa.array(text_of, pa.int64())
             yield pa.record_batch({
-                "row": pa.array(owner, pa.int64()), "doc_id": batch["doc_id"].take(pa.array(texts_of)),
-                "held_out": batch["apart"].take(pa.array(texts_of)), "rare": pa.array(rare, pa.binary()),
+                "row": pa.array(owner, pa.int64()), "doc_id": batch["doc_id"].take(at),
+                "held_out": batch["apart"].take(at), "rare": pa.array(rare, pa.binary()),
                 "times": pa.array(times, pa.int64()), "scored": pa.array(scored, pa.int64()),
-                **{"own_" + name: pa.array(column, pa.float64()) for name, column in parts.items()}})
+                "own": pa.array(own, pa.list_(pa.float64()))})
 
     kind = dict(docs.dtypes)["doc_id"]
-    parts = docs.mapInArrow(looked_up, (
-        f"row long, doc_id {kind}, held_out boolean, rare binary, times long, scored long, own_n_tokens double, "
-        "own_known double, own_base double, own_score double"))
-
-    def total(name: str, times: str = "times") -> Column:
-        return F.sum(F.coalesce(f"own_{name}", F.col(times) * F.coalesce(name, F.lit(0))))
-
-    return (parts.join(scores.select(F.col("word").alias("rare"), "known", "base", "score"), "rare", "left")
-            .groupBy("row").agg(
-                F.max("doc_id").alias("doc_id"), F.max("held_out").alias("held_out"),
-                F.max("own_n_tokens").cast("long").alias("n_tokens"),
-                total("known").cast("long").alias("n_known"),
-                F.lit(tokens).cast("long").alias("train_tokens"),
-                total("base").alias("base_score"), total("score", "scored").alias("score"))
-            .drop("row"))
+    parts = docs.select("doc_id", F.col("text").cast("string"), "apart").mapInArrow(looked_up, (
+        f"row long, doc_id {kind}, held_out boolean, rare binary, times long, scored long, own array<double>"))
+
+    def total(name: str) -> Column:
+        times = F.col("scored" if name.startswith("score") else "times")
+        return F.sum(F.coalesce(F.col("own")[values.index(name)], times * F.coalesce(name, F.lit(0))))
+
+    sums_by_text = (parts.join(scores.drop("everywhere").withColumnRenamed("word", "rare"), "rare", "left")
+                    .groupBy("row").agg(
+                        F.max("doc_id").alias("doc_id"), F.max("held_out").alias("held_out"),
+                        F.max(F.col("own")[len(values)]).cast("long").alias("n_tokens"),
+                        *[total(v).alias(v) for v in values]))
+    best = F.greatest(*values[2:])
+    over_kinds = sum((F.pow(F.lit(10.0), F.col(v) - best) for v in values[2:]), F.lit(0.0))
+    return sums_by_text.select(
+        "doc_id", "held_out", "n_tokens", F.col("known").cast("long").alias("n_known"),
+        F.lit(tokens).cast("long").alias("train_tokens"), F.col("base").alias("base_score"),
+        (best + F.log10(over_kinds)).alias("score"))

@@ -14,18 +14,25 @@ from pyspark.sql import SparkSession
 
 T = TypeVar("T")
 
+# Values that a worker process holds on to; the ones unused for longest go first.
+KEPT_VALUES = 4
+
 
 def once_per_process(name: str, make: Callable[[], T]) -> T:
     """``make()``, called once in each Python process.
 
     Functions of this library reach executors by value, so module globals are
     new in every task. Lookup tables and tokenizers are kept in a module of
-    their own instead, which lives as long as the reused worker process.
+    their own instead, which lives as long as the reused worker process. Only
+    the last few values used are kept, since a worker outlives many jobs.
     """
-    kept = sys.modules.setdefault("clickflow_kept", types.ModuleType("clickflow_kept")).__dict__
-    if name not in kept:
-        kept[name] = make()
-    return kept[name]
+    kept = sys.modules.setdefault("clickflow_kept", types.ModuleType("clickflow_kept")).__dict__.setdefault(
+        "values", {})
+    value = kept.pop(name) if name in kept else make()
+    kept[name] = value
+    while len(kept) > KEPT_VALUES:
+        del kept[next(iter(kept))]
+    return value
 
 
 def sent_to_workers(spark: SparkSession, value: T) -> Callable[[], T]:
