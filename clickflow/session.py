@@ -29,6 +29,7 @@ def prepare(spark: SparkSession) -> SparkSession:
     conf.set("spark.sql.variant.allowDuplicateKeys", "true")
     # Rows with long texts go to Python in small batches, which bounds its memory.
     conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "1000")
+    conf.set("spark.sql.execution.arrow.maxBytesPerBatch", str(4 << 20))
     return spark
 
 
