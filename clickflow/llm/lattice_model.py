@@ -196,7 +196,7 @@ class Kinds:
         found = [fold(t).split() for t in texts]
         frequent = Counter(w for words in found for w in words).most_common(KIND_WORDS)
         self.places = {w: i for i, (w, _) in enumerate(frequent)}
-        counts = np.array([self.counts(words) for words in found]).reshape(len(texts), -1)
+        counts = np.array([self.counts(words) for words in found]).reshape(len(texts), len(self.places))
         counts = counts[counts.sum(axis=1) > 0]
         self.weights = np.zeros((len(self.places), KINDS))
         if not len(counts):
