@@ -14,7 +14,7 @@ from clickflow.llm.chat_format import (
     PARTS, format_conversations, loss_text, read_turns, text_part,
 )
 from clickflow.llm.decontamination import benchmark_copies, without_benchmark_copies
-from clickflow.llm.lattice_model import Lattice, text_probabilities
+from clickflow.llm.lattice_model import Kinds, Lattice, text_probabilities
 from clickflow.llm.near_duplicates import near_duplicate_components, without_near_duplicates
 from clickflow.llm.packing import choose_cuts, pack_documents
 from clickflow.llm.page_text import extract_main_text, shared_lines
@@ -180,6 +180,16 @@ def test_lattice_sums_over_all_segmentations():
     assert uses[-1] == 1 and np.isclose(sum(u * len(p) for u, p in zip(uses, weight)), 4)
 
 
+def test_kinds_tell_vocabularies_apart():
+    rng = random.Random(6)
+    one, other = ([f"{stem}{i}" for i in range(30)] for stem in ("north", "south"))
+    made = [" ".join(rng.choices(words, k=80)) for words in (one, other) for _ in range(40)]
+    kinds = Kinds(made)
+    found = [kinds.kind(text.encode().split()) for text in made]
+    assert not set(found[:40]) & set(found[40:])
+    assert Kinds([]).kind([b"north1"]) == 0 and Kinds([""]).kind([]) == 0
+
+
 def test_text_probabilities(docs, texts, none):
     model = tokenizer("piece_bpe_32k.model")
     rows = text_probabilities(docs, F.col("doc_id") % 5 == 1, model).collect()
