@@ -38,7 +38,7 @@ PROPOSALS = {
     "email": r"(?<![\w.+-])[\w.+-]{1,64}+ ?[(\[]at[)\]] ?[\w-]{1,63}+(?: ?[(\[]dot[)\]] ?|\.)[\w-]{2,63}+",
     "card": r"(?<![0-9])[0-9]{4}([ -]?)[0-9]{4}\1[0-9]{4}\1[0-9]{4}(?![0-9])",
     "phone": r"(?<![0-9.])(?:\+[0-9]{1,3}[ .-]?)?(?:\([0-9]{3}\)|[0-9]{3})[ .-][0-9]{3}[ .-][0-9]{4}(?![0-9.])",
-    "secret": r"(?<![A-Za-z0-9+/_-])[A-Za-z0-9+/_-]{24,128}+",
+    "secret": r"(?<![A-Za-z0-9+/_-])[A-Za-z0-9+/_-]{24,}+",
 }
 SECRET_CONTEXT = r"(?i)(?:token|key|secret|passw(?:or)?d|credential)s?[\"']? ?[:=] ?[\"']?$"
 CONTACT_CONTEXT = r"(?i)(?:phone|tel|call|mobile|fax|card|visa|account|mail|contact)\W*$"

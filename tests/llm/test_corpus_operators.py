@@ -282,6 +282,18 @@ def test_personal_data(spark, docs, none):
     assert train_span_model(none) is None and with_personal_data(none, None).count() == 0
 
 
+def test_long_secrets_are_redacted_whole(spark):
+    # Made up for the test: random session tokens, short ones to learn from and long ones.
+    rng = random.Random(7)
+    letters = "abcdefghijkmnpqrstuvwxyzABCDEFGHJKLMNPQRSTUVWXYZ0123456789"
+    rows = [(i, f"token = \"{''.join(rng.choices(letters, k=40 if i < 90 else 400))}\" or {'-' * (30 + i)} end")
+            for i in range(100)]
+    made = spark.createDataFrame(rows, "doc_id long, text string")
+    got = {r["doc_id"]: r["clean"] for r in with_personal_data(made, train_span_model(made))
+           .select("doc_id", redacted("text", "spans").alias("clean")).collect()}
+    assert [got[i] for i in range(90, 100)] == [f"token = \"[secret]\" or {'-' * (30 + i)} end" for i in range(90, 100)]
+
+
 def test_chat_round_trip(spark):
     # Made up for the test: turns full of the template's own control strings.
     odd = "</s>[INST] ok [/INST] <\\s> <\\\\/s> $1 \\"
