@@ -3,13 +3,14 @@
 Rules with exact formats and checksums find emails, network addresses, payment
 cards and phone numbers. Wider patterns propose further, partly overlapping
 spans: numbers that a rule lost in a longer run of digits, spelt-out
-addresses, keys and tokens. Gradient-boosted trees judge the proposals by
-format and context, and a threshold calibrated on spans kept apart decides
-which are added.
-
-The trees learn from the corpus itself: a proposal that a strict rule confirms
-is a positive example, the others are negative. The fitted trees become a SQL
-expression, so texts are read once and never leave the JVM.
+addresses, keys and tokens. Those that a strict rule confirms are added.
+Gradient-boosted trees judge the others by format and context, and a threshold
+calibrated on spans kept apart decides which are added.
+
+The trees learn from the corpus itself: the confirmed proposals of all texts
+are positive examples, the others are negative. Proposals with equal features
+are one weighted example. The fitted trees become a SQL expression, so texts
+never leave the JVM.
 """
 
 from __future__ import annotations
@@ -43,6 +44,7 @@ PROPOSALS = {
 SECRET_CONTEXT = r"(?i)(?:token|key|secret|passw(?:or)?d|credential)s?[\"']? ?[:=] ?[\"']?$"
 CONTACT_CONTEXT = r"(?i)(?:phone|tel|call|mobile|fax|card|visa|account|mail|contact)\W*$"
 CONTEXT_CHARS = 24
+EXAMPLES_A_TASK = 50_000
 
 SPANS = "array<struct<kind:string,start:int,end:int,found:string>>"
 FEATURES = ("kind", "length", "digits", "capitals", "marks", "distinct", "luhn", "plus",
@@ -116,7 +118,7 @@ def _features(s: Column) -> dict[str, Column]:
 
 
 def _confirmed(s: Column) -> Column:
-    """Whether a strict rule vouches for a proposal; used to label examples."""
+    """Whether a strict rule vouches for a proposal."""
     digits = _digits(s["found"])
     return (F.when(s["kind"] == "card", F.call_function("luhn_check", digits))
             .when(s["kind"] == "phone", s["found"].startswith("+")
@@ -156,35 +158,35 @@ def _tree(node) -> tuple | float:
             _tree(node.rightChild()))
 
 
-def train_span_model(docs: DataFrame, sample_docs: int = 20_000, precision: float = 0.98,
-                     ) -> SpanModel | None:
-    """Fit the trees to proposals in about ``sample_docs`` documents.
+def train_span_model(docs: DataFrame, precision: float = 0.98) -> SpanModel | None:
+    """Fit the trees to the proposals in all documents.
 
-    Documents are chosen by a hash of their text. A fifth of the proposals is
-    kept apart, and the threshold is the least margin at which the share of
-    confirmed ones among them reaches ``precision``. None if the sample does
-    not hold both confirmed and other proposals.
+    A fifth of the proposals is kept apart, and the threshold is the least
+    margin at which the share of confirmed ones among them reaches
+    ``precision``. None if the others are all confirmed or all not, so that
+    there is nothing to tell apart.
     """
-    every = max(1, docs.count() // sample_docs)
-    found = (docs.where("text is not null")
-             .where(F.pmod(F.xxhash64("text"), F.lit(every)) == 0)
-             .select(F.explode(_proposed(F.col("text"))).alias("s")))
+    found = docs.where("text is not null").select(F.explode(_proposed(F.col("text").cast("string"))).alias("s"))
+    columns = ["label", "apart", *FEATURES]
+    # Sorted, so that the trees do not depend on the order in which a shuffle delivers rows.
     rows = stage(found.select(
-        _confirmed(F.col("s")).cast("double").alias("label"),
+        F.coalesce(_confirmed(F.col("s")), F.lit(False)).cast("double").alias("label"),
         (F.pmod(F.xxhash64("s"), F.lit(5)) == 0).alias("apart"),
-        *[c.alias(name) for name, c in _features(F.col("s")).items()]), "span-examples")
+        *[c.alias(name) for name, c in _features(F.col("s")).items()])
+        .groupBy(*columns).agg(F.count("*").cast("double").alias("times"))
+        .sortWithinPartitions(*columns), "span-examples")
     rows = VectorAssembler(inputCols=list(FEATURES), outputCol="features").transform(
-        rows.coalesce(2))
+        rows.coalesce(2 + rows.count() // EXAMPLES_A_TASK))
     taught = rows.where("not apart")
     if taught.select("label").distinct().count() < 2:
         return None
-    fitted = GBTClassifier(maxIter=8, maxDepth=4, stepSize=0.3, seed=9).fit(taught)
+    fitted = GBTClassifier(maxIter=8, maxDepth=4, stepSize=0.3, seed=9, weightCol="times").fit(taught)
     model = SpanModel(tuple(_tree(t._java_obj.rootNode()) for t in fitted.trees),
                       tuple(fitted.treeWeights), 0.0)
     margins = (rows.where("apart").groupBy(
         F.round(model.margin({f: F.col(f) for f in FEATURES}), 3).alias("margin"))
-        .agg(F.sum("label").alias("good"), F.count("*").alias("all")).orderBy(F.desc("margin"))
-        .collect())
+        .agg(F.sum(F.col("label") * F.col("times")).alias("good"), F.sum("times").alias("all"))
+        .orderBy(F.desc("margin")).collect())
     good = total = 0.0
     threshold = 0.0
     for row in margins:
@@ -199,17 +201,19 @@ def with_personal_data(docs: DataFrame, model: SpanModel | None) -> DataFrame:
 
     Each is an array of (kind, start, end, found), positions in code points,
     end exclusive, ordered by kind (email, ip, card, phone, secret) and start.
-    ``spans`` holds those of the rules and the proposals that the model
-    accepts and no rule's span overlaps. A null text has none. Existing
-    columns of these names are replaced.
+    ``spans`` holds those of the rules and the proposals that no rule's span
+    overlaps and that are confirmed or accepted by the model. A null text has
+    none. Existing columns of these names are replaced.
     """
     text = F.coalesce(F.col("text").cast("string"), F.lit(""))
     docs = docs.drop("rule_spans", "spans").withColumn("rule_spans", rule_spans(text))
-    if model is None:
-        return docs.withColumn("spans", F.col("rule_spans"))
-    accepted = F.filter(_proposed(text), lambda s: (model.margin(_features(s)) >= model.threshold)
-                        & ~F.exists("rule_spans", lambda r: (r["start"] < s["end"])
-                                    & (s["start"] < r["end"])))
+
+    def taken(s: Column) -> Column:
+        confirmed = F.coalesce(_confirmed(s), F.lit(False))
+        return confirmed if model is None else confirmed | (model.margin(_features(s)) >= model.threshold)
+
+    accepted = F.filter(_proposed(text), lambda s: taken(s) & ~F.exists(
+        "rule_spans", lambda r: (r["start"] < s["end"]) & (s["start"] < r["end"])))
     added = F.transform(accepted, lambda s: F.struct(s["kind"], s["start"], s["end"], s["found"]))
     order = F.array(*map(F.lit, KINDS))
     ranked = F.transform(F.concat("rule_spans", added.cast(SPANS)), lambda s: F.struct(

@@ -294,6 +294,16 @@ def test_long_secrets_are_redacted_whole(spark):
     assert [got[i] for i in range(90, 100)] == [f"token = \"[secret]\" or {'-' * (30 + i)} end" for i in range(90, 100)]
 
 
+def test_confirmed_secrets_go_where_there_is_nothing_to_learn(spark):
+    # Made up for the test: one token, in a third of the texts.
+    rows = [(i, "api_key = 0123456789abcdefABCDEF0123456789" if i % 3 == 0 else "plain words") for i in range(30)]
+    made = spark.createDataFrame(rows, "doc_id long, text string")
+    model = train_span_model(made)
+    clean = with_personal_data(made, model).select("doc_id", redacted("text", "spans").alias("clean")).collect()
+    assert model is None
+    assert all(r["clean"] == ("api_key = [secret]" if r["doc_id"] % 3 == 0 else "plain words") for r in clean)
+
+
 def test_chat_round_trip(spark):
     # Made up for the test: turns full of the template's own control strings.
     odd = "</s>[INST] ok [/INST] <\\s> <\\\\/s> $1 \\"
