@@ -13,8 +13,8 @@ end, and its probability the product over them, which is the marginal over all
 segmentations because no piece crosses a word boundary.
 
 Texts come in kinds, such as languages, that favour different words. Kinds are
-found by clustering a bounded sample of training texts; every training text is
-then counted under its kind. Each kind has its own word probabilities, which
+found by clustering all training texts by their frequent words; every training
+text is then counted under its kind. Each kind has its own word probabilities, which
 fall back on the general ones, and a text's probability is summed over kinds.
 
 Texts also quote themselves. Where two words in a row occurred before in a
@@ -43,8 +43,7 @@ FITTING_ROUNDS = 2
 FREQUENT_WORDS = 100_000
 HELD_WORDS = 200_000
 KINDS = 6
-# Training texts that are clustered to find the kinds, and the words they are told by.
-KIND_TEXTS = 2000
+# The most frequent training words, by which kinds are told apart.
 KIND_WORDS = 2000
 KIND_ROUNDS = 30
 
@@ -190,56 +189,119 @@ def recalled(words: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
 
 
 class Kinds:
-    """Clusters of texts by their frequent words, as a mixture of word distributions."""
-
-    def __init__(self, texts: Sequence[str]) -> None:
-        found = [fold(t).split() for t in texts]
-        frequent = Counter(w for words in found for w in words).most_common(KIND_WORDS)
-        self.places = {w: i for i, (w, _) in enumerate(frequent)}
-        counts = np.array([self.counts(words) for words in found]).reshape(len(texts), len(self.places))
-        counts = counts[counts.sum(axis=1) > 0]
-        self.weights = np.zeros((len(self.places), KINDS))
-        if not len(counts):
-            return
-        everywhere = (counts.sum(axis=0) + 0.5) / (counts.sum() + 0.5 * counts.shape[1])
-        # Each kind starts from the text that the kinds before it explain worst.
-        best = np.full(len(counts), -np.inf)
-        size = counts.sum(axis=1)
-        chosen = int(size.argmax())
-        for k in range(KINDS):
-            own = (counts[chosen] + 50 * everywhere) / (size[chosen] + 50)
-            self.weights[:, k] = np.log(own / everywhere)
-            best = np.maximum(best, counts @ self.weights[:, k])
-            chosen = int((best / (size + 50)).argmin())
-        for _ in range(KIND_ROUNDS):
-            fit = counts @ self.weights
-            share = np.exp(fit - fit.max(axis=1, keepdims=True))
-            share /= share.sum(axis=1, keepdims=True)
-            own = counts.T @ share + 50 * everywhere[:, None]
-            self.weights = np.log(own / own.sum(axis=0) / everywhere[:, None])
-
-    def counts(self, words: Sequence[bytes]) -> np.ndarray:
-        """How often each of the frequent words is among ``words``."""
+    """Clusters of texts by their frequent words, as a mixture of word distributions.
+
+    ``weights`` has a row for each frequent word and a column for each kind:
+    the log of how much likelier the word is in that kind than everywhere.
+    """
+
+    def __init__(self, words: Sequence[bytes], weights: np.ndarray) -> None:
+        self.places = {w: i for i, w in enumerate(words)}
+        self.weights = weights
+
+    def counts(self, words: Sequence[bytes]) -> tuple[np.ndarray, np.ndarray]:
+        """Places of the frequent words among ``words``, and how often each occurs."""
         at = np.fromiter((self.places.get(w, -1) for w in words), np.int64, len(words))
-        return np.bincount(at[at >= 0], minlength=len(self.places))
+        return np.unique(at[at >= 0], return_counts=True)
 
     def kind(self, words: Sequence[bytes]) -> int:
-        return int((self.counts(words) @ self.weights).argmax())
+        places, times = self.counts(words)
+        return int((times @ self.weights[places]).argmax())
+
 
+def _fits(batch: pa.RecordBatch, weights: np.ndarray) -> tuple[np.ndarray, ...]:
+    """Places and times of all texts in a row, the text of each, and each text's fit to the kinds."""
+    places, times = (batch[c].flatten().to_numpy() for c in ("places", "times"))
+    sizes = batch["places"].value_lengths().to_numpy()
+    fit = np.add.reduceat(weights[places] * times[:, None], np.cumsum(sizes) - sizes, axis=0)
+    return places, times, np.repeat(np.arange(len(sizes)), sizes), fit
 
-def _text_kinds(docs: DataFrame) -> Kinds:
-    """Kinds found in at most ``KIND_TEXTS`` training documents, chosen by a hash of their ids."""
-    chosen = (docs.where("not apart and text is not null and doc_id is not null").select("doc_id").distinct()
-              .orderBy(F.xxhash64("doc_id"), "doc_id").limit(KIND_TEXTS))
-    rows = (docs.where("not apart and text is not null").join(F.broadcast(chosen), "doc_id")
-            .select(F.col("text").cast("string")).orderBy(F.xxhash64("text")).limit(KIND_TEXTS).collect())
-    return Kinds([r["text"] for r in rows])
 
+def _least_explained(texts: DataFrame, weights: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Places and times of the text that the kinds so far fit worst; without any, of the longest."""
+    sent = sent_to_workers(texts.sparkSession, weights)
+
+    def worst(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            if batch.num_rows:
+                _, times, text, fit = _fits(batch, sent())
+                size = np.bincount(text, times)
+                best = fit.max(axis=1) / (size + 50) if fit.shape[1] else -size
+                i = int(best.argmin())
+                yield pa.record_batch({"fit": pa.array(best[i:i + 1]), "places": batch["places"].slice(i, 1),
+                                       "times": batch["times"].slice(i, 1)})
+
+    row = (texts.mapInArrow(worst, "fit double, places array<int>, times array<int>")
+           .orderBy("fit", "places", "times").first())
+    return np.array(row["places"]), np.array(row["times"])
 
-def _word_counts(docs: DataFrame, kinds: Kinds) -> DataFrame:
+
+def _kind_words(texts: DataFrame, weights: np.ndarray) -> np.ndarray:
+    """Expected occurrences of each frequent word in texts of each kind."""
+    sent = sent_to_workers(texts.sparkSession, weights)
+
+    def expected(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total = np.zeros(weights.size)
+        for batch in batches:
+            if batch.num_rows:
+                places, times, text, fit = _fits(batch, sent())
+                share = np.exp(fit - fit.max(axis=1, keepdims=True))
+                # Multiples of a power of two add up to the same sum in any order.
+                share = np.round(share / share.sum(axis=1, keepdims=True) * 2 ** 20) / 2 ** 20
+                for k in range(KINDS):
+                    total[k::KINDS] += np.bincount(places, times * share[text, k], len(weights))
+        used = np.flatnonzero(total)
+        yield pa.record_batch({"cell": pa.array(used, pa.int32()), "times": pa.array(total[used])})
+
+    total = np.zeros(weights.size)
+    for row in (texts.mapInArrow(expected, "cell int, times double").groupBy("cell")
+                .agg(F.sum("times").alias("times")).collect()):
+        total[row["cell"]] = row["times"]
+    return total.reshape(weights.shape)
+
+
+def text_kinds(docs: DataFrame) -> Kinds:
+    """Kinds of all texts of ``docs`` that are not ``apart``."""
+    docs = docs.where("not apart and text is not null")
+    frequent = (_word_counts(docs, None).where(F.col("word") != F.lit(b" "))
+                .orderBy(F.desc("trained"), "word").limit(KIND_WORDS).collect())
+    kinds = Kinds([bytes(r["word"]) for r in frequent], np.zeros((len(frequent), KINDS)))
+    if not frequent:
+        return kinds
+    sent = sent_to_workers(docs.sparkSession, kinds)
+
+    def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            found = [sent().counts(fold(t.as_py()).split()) for t in batch["text"].cast(pa.binary())]
+            found = [f for f in found if len(f[0])]
+            yield pa.record_batch({name: pa.array([f[i] for f in found], pa.list_(pa.int32()))
+                                   for i, name in enumerate(("places", "times"))})
+
+    texts = stage(docs.select(F.col("text").cast("string"))
+                  .mapInArrow(counted, "places array<int>, times array<int>"), "text-kinds")
+    everywhere = np.array([r["trained"] for r in frequent]) + 0.5
+    everywhere /= everywhere.sum()
+    # Each kind starts from the text that the kinds before it explain worst.
+    weights = np.zeros((len(frequent), 0))
+    for _ in range(KINDS):
+        places, times = _least_explained(texts, weights)
+        own = 50 * everywhere
+        own[places] += times
+        weights = np.column_stack([weights, np.log(own / own.sum() / everywhere)])
+    for _ in range(KIND_ROUNDS):
+        own = _kind_words(texts, weights) + 50 * everywhere[:, None]
+        before, weights = weights, np.log(own / own.sum(axis=0) / everywhere[:, None])
+        if np.array_equal(before, weights):
+            break
+    kinds.weights = weights
+    return kinds
+
+
+def _word_counts(docs: DataFrame, kinds: Kinds | None) -> DataFrame:
     """Each distinct word with its occurrences in training texts, by kind, and in all texts.
 
-    The end of a text counts as the word of a single space.
+    The end of a text counts as the word of a single space. Without ``kinds``
+    all training texts are of the first one.
     """
     sent = sent_to_workers(docs.sparkSession, kinds)
 
@@ -257,7 +319,7 @@ def _word_counts(docs: DataFrame, kinds: Kinds) -> DataFrame:
         for batch in batches:
             for text, apart in zip(batch["text"].cast(pa.binary()), batch["apart"].to_pylist()):
                 words = fold(text.as_py()).split()
-                counter = held[KINDS if apart else sent().kind(words)]
+                counter = held[KINDS if apart else sent().kind(words) if kinds else 0]
                 counter.update(words)
                 counter[b" "] += 1
                 if sum(map(len, held)) > HELD_WORDS:
@@ -310,7 +372,7 @@ def text_probabilities(docs: DataFrame, held_out: Column, piece_model: str) -> D
     have theirs. Without training texts every word is spelt.
     """
     docs = docs.select("doc_id", "text", F.coalesce(held_out, F.lit(False)).alias("apart"))
-    counts = stage(_word_counts(docs, _text_kinds(docs)), "word-counts")
+    counts = stage(_word_counts(docs, text_kinds(docs)), "word-counts")
     trained = ["trained", *(f"trained_{k}" for k in range(KINDS))]
     sums = counts.agg(
         *[F.coalesce(F.sum(c), F.lit(0)).alias(f"{c}_tokens") for c in trained],

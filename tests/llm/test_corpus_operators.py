@@ -14,7 +14,7 @@ from clickflow.llm.chat_format import (
     PARTS, format_conversations, loss_text, read_turns, text_part,
 )
 from clickflow.llm.decontamination import benchmark_copies, without_benchmark_copies
-from clickflow.llm.lattice_model import Kinds, Lattice, text_probabilities
+from clickflow.llm.lattice_model import Lattice, text_kinds, text_probabilities
 from clickflow.llm.near_duplicates import near_duplicate_components, without_near_duplicates
 from clickflow.llm.packing import choose_cuts, pack_documents
 from clickflow.llm.page_text import extract_main_text, shared_lines
@@ -180,14 +180,28 @@ def test_lattice_sums_over_all_segmentations():
     assert uses[-1] == 1 and np.isclose(sum(u * len(p) for u, p in zip(uses, weight)), 4)
 
 
-def test_kinds_tell_vocabularies_apart():
+def test_kinds_tell_vocabularies_apart(spark):
     rng = random.Random(6)
     one, other = ([f"{stem}{i}" for i in range(30)] for stem in ("north", "south"))
     made = [" ".join(rng.choices(words, k=80)) for words in (one, other) for _ in range(40)]
-    kinds = Kinds(made)
+
+    def kinds_of(texts):
+        return text_kinds(spark.createDataFrame([(t, False) for t in texts], "text string, apart boolean"))
+
+    kinds = kinds_of(made)
     found = [kinds.kind(text.encode().split()) for text in made]
     assert not set(found[:40]) & set(found[40:])
-    assert Kinds([]).kind([b"north1"]) == 0 and Kinds([""]).kind([]) == 0
+    assert kinds_of([]).kind([b"north1"]) == 0 and kinds_of([""]).kind([]) == 0
+
+
+def test_rare_texts_form_a_kind_in_a_large_table(spark):
+    rng = random.Random(8)
+    rare = [" ".join(f"south{rng.randrange(9)}" for _ in range(60)) for _ in range(3)]
+    made = [prose(rng, 40) for _ in range(6000)]
+    rows = [(i, t, False) for i, t in enumerate(made + rare)]
+    kinds = text_kinds(spark.createDataFrame(rows, "doc_id long, text string, apart boolean"))
+    found = [kinds.kind(text.encode().split()) for text in made + rare]
+    assert len(set(found[6000:])) == 1 and found[6000] not in found[:6000]
 
 
 def test_text_probabilities(docs, texts, none):
