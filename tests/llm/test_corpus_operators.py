@@ -17,7 +17,7 @@ from clickflow.llm.decontamination import benchmark_copies, without_benchmark_co
 from clickflow.llm.lattice_model import Lattice, text_kinds, text_probabilities
 from clickflow.llm.near_duplicates import near_duplicate_components, without_near_duplicates
 from clickflow.llm.packing import choose_cuts, pack_documents
-from clickflow.llm.page_text import extract_main_text, shared_lines
+from clickflow.llm.page_text import extract_main_text, page_blocks, shared_lines
 from clickflow.llm.personal_data import redacted, train_span_model, with_personal_data
 from clickflow.llm.phrase_fingerprints import likeness, phrase_ends, with_fingerprints
 from clickflow.llm.quality import train_quality, with_quality
@@ -244,6 +244,18 @@ def test_page_text(spark):
     assert extract_main_text(pages).count() == len(rows)
 
 
+@pytest.mark.parametrize("html, text", [
+    ("<div class='content no-sidebar'><article>Body text</article></div><footer>Foot</footer>", "Body text"),
+    ("<div class='search banner'><article>Body text</article></div><div>Foot</div>", "Body text"),
+    ("<form><main><p>Body text</main></form>", "Body text"),
+    ("<p>A long text of the page<div class='related'><article>Teaser</article></div>", "A long text of the page"),
+    ("<article><p>One<p class='ad'>Buy <b>now</b><p>Two<article class='comment'>Me too</article></article>", "One Two"),
+    ("<article><ul><li>One<li class='ad'>Buy<ul><li>now</ul>!<li>Two</ul>End</article>", "One Two End"),
+])
+def test_marks_hide_what_they_name(html, text):
+    assert " ".join(page_blocks(html)[0]) == text
+
+
 def test_shared_lines_are_longest():
     rng = random.Random(5)
     for _ in range(200):
