@@ -198,7 +198,7 @@ def test_rare_texts_form_a_kind_in_a_large_table(spark):
     rng = random.Random(8)
     rare = [" ".join(f"south{rng.randrange(9)}" for _ in range(60)) for _ in range(3)]
     made = [prose(rng, 40) for _ in range(6000)]
-    rows = [(i, t, False) for i, t in enumerate(made + rare)]
+    rows = [(i, t, False) for i, t in zip([*range(6000), *range(6002, 6005)], made + rare)]
     kinds = text_kinds(spark.createDataFrame(rows, "doc_id long, text string, apart boolean"))
     found = [kinds.kind(text.encode().split()) for text in made + rare]
     assert len(set(found[6000:])) == 1 and found[6000] not in found[:6000]
