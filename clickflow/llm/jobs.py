@@ -19,7 +19,9 @@ from clickflow.llm.packing import pack_documents
 from clickflow.llm.page_text import extract_main_text
 from clickflow.llm.personal_data import RULES, train_span_model, with_personal_data
 from clickflow.llm.quality import train_quality, with_quality
+from clickflow.llm.repeated_lines import without_shared_lines
 from clickflow.llm.toxicity import train_toxicity, with_toxicity
+from clickflow.llm.whitening import fit_whitening, with_whitened
 from clickflow.session import prepare
 from clickflow.sources.tables import read_table
 
@@ -104,3 +106,23 @@ def document_personal_data(spark: SparkSession, root: str) -> DataFrame:
     return found.select("doc_id", *[count(kind).alias(f"n_{kind}") for kind in RULES],
                         F.sha2(places("rule_spans"), 256).alias("base_sha256"),
                         places("spans").alias("spans"))
+
+
+def whitened_embeddings(spark: SparkSession, root: str) -> DataFrame:
+    """Every embedding along the four directions of greatest variance, one row for each."""
+    vectors = read_table(prepare(spark), root, "embeddings").select("vec_id", "embedding")
+    fit = fit_whitening(vectors, components=4)
+    shares = [float(v) / fit.total_variance for v in fit.variances]
+    return (with_whitened(vectors, fit)
+            .select("vec_id", "deviation", F.posexplode("whitened").alias("place", "value"))
+            .select("vec_id", (F.col("place") + 1).alias("component"), F.lit(fit.n).cast("long").alias("n"),
+                    F.col("deviation").try_cast("long").alias("deviation"), F.col("value").alias("whitened"),
+                    F.get(F.lit(shares).cast("array<double>"), F.col("place")).alias("explained"),
+                    F.lit(fit.error).alias("identity_error")))
+
+
+def documents_without_shared_lines(spark: SparkSession, root: str) -> DataFrame:
+    """Every document's checksum without the lines that ten or more documents share."""
+    docs = read_table(prepare(spark), root, "documents").select("doc_id", "text")
+    return without_shared_lines(docs, min_docs=10).select(
+        "doc_id", "n_lines", "n_dropped", F.sha2("text", 256).alias("kept_sha256"))
