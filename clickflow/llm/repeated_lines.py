@@ -28,7 +28,7 @@ def lines_of(text: Column | str) -> Column:
     return F.split(F.coalesce(text.cast("string"), F.lit("")), "\n", -1)
 
 
-def line_key(line: Column) -> Column:
+def line_key(line: Column | str) -> Column:
     """What makes two lines equal: no outer white space, a-z for A-Z."""
     bare = F.btrim(line, F.lit(SPACE))
     # Lower-casing is fast, but right only where no letter lies outside ASCII.
@@ -54,15 +54,17 @@ def keep_runs(docs: DataFrame, min_docs: int = 10, min_chars: int = 1,
     lines go) and ``runs``, the bitmap of kept lines as runs of ones: each has
     a first line, counted from 0, and a length.
     """
-    line = F.posexplode(F.transform(lines_of("text"), line_key)).alias("_line", "_key")
-    keyed = (_identified(docs.select("doc_id", "text"))
-             .select(*DOCUMENT, F.size(lines_of("text")).alias("_lines"), line)
-             .where(F.length("_key") >= max(min_chars, 1))
-             .select(F.xxhash64("_key").alias("_hash"), F.xxhash64(F.lit(1), "_key").alias("_hash2"),
-                     *DOCUMENT, "_line", "_lines"))
+    bare = F.btrim("_text", F.lit(SPACE))
+    hashes = stage(
+        _identified(docs.select("doc_id", "text"))
+        .select(*DOCUMENT, lines_of("text").alias("_all"), F.size(lines_of("text")).alias("_lines"))
+        .select(*DOCUMENT, "_lines", F.posexplode("_all").alias("_line", "_text"))
+        .where(F.length(bare) >= max(min_chars, 1)).withColumn("_key", line_key("_text"))
+        .select(F.xxhash64("_key").alias("_hash"), F.xxhash64(F.lit(1), "_key").alias("_hash2"),
+                *DOCUMENT, "_line", "_lines"), "line-hashes")
     inside = Window.partitionBy(*HASH, *DOCUMENT).orderBy("_line")
-    placed = stage(keyed.repartitionByRange(*HASH, *DOCUMENT)
-                   .withColumn("_first", F.row_number().over(inside) == 1), "line-hashes")
+    placed = stage(hashes.repartitionByRange(*HASH, *DOCUMENT)
+                   .withColumn("_first", F.row_number().over(inside) == 1), "sorted-line-hashes")
     shared = (placed.where("_first").groupBy(*HASH)
               .agg(F.count(F.lit(1)).alias("_docs"), F.min(F.struct(*DOCUMENT, "_line")).alias("_keep"))
               .where(F.col("_docs") >= min_docs).drop("_docs"))
