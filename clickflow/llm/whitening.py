@@ -236,8 +236,8 @@ def with_whitened(rows: DataFrame, fit: Whitening, column: str = "embedding") ->
 
     def projected(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            *columns, vectors = batch.columns
-            usable, found = _steps(vectors, width)
+            columns = batch["row"].flatten()
+            usable, found = _steps(batch["vector"], width)
             whitened = fit.whitened(found)
             ends = np.arange(len(found) + 1, dtype=np.int32) * whitened.shape[1]
             yield pa.RecordBatch.from_arrays(
@@ -248,5 +248,5 @@ def with_whitened(rows: DataFrame, fit: Whitening, column: str = "embedding") ->
     kinds = dict(rows.dtypes)
     schema = ", ".join([*(f"`{c}` {kinds[c]}" for c in kept),
                         "whitened array<double>", "deviation decimal(38,0)"])
-    return (rows.select(*kept, F.col(column).cast("array<double>").alias("_vector"))
+    return (rows.select(F.struct(*kept).alias("row"), F.col(column).cast("array<double>").alias("vector"))
             .mapInArrow(projected, schema))
