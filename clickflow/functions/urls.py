@@ -58,3 +58,9 @@ def normalized_search_term(raw: pd.Series) -> pd.Series:
     Python over Arrow batches; callers filter to search pages first.
     """
     return raw.map(normalize_term, na_action="ignore")
+
+
+def url_site(url: Column) -> Column:
+    """Host part of an absolute URL in lower case; null if there is none."""
+    site = F.lower(F.regexp_extract(url, r"(?s)^.*?://([^/?#]*)", 1))
+    return F.when(site != "", site)

@@ -235,7 +235,11 @@ def event_lateness_profile(events: DataFrame) -> DataFrame:
                     F.floor(F.col("max_lag_us") / F.lit(1_000_000)).cast("long").alias("max_lag_s")))
 
 
-def dedupe_by_event_id(events: DataFrame) -> DataFrame:
+DEDUPED_COLUMNS = ("partition", "offset", "event_id", "user_id", "timestamp", "page_url", "action",
+                   "duration_ms")
+
+
+def dedupe_by_event_id(events: DataFrame, columns=DEDUPED_COLUMNS) -> DataFrame:
     """Keep the earliest record per event_id by (broker time, partition, offset).
 
     One grouped ``min_by`` handles everything: records with an event_id are
@@ -244,13 +248,11 @@ def dedupe_by_event_id(events: DataFrame) -> DataFrame:
     partial, so copies meet before the shuffle, and the payloads are parsed
     once.
     """
-    cols = ["partition", "offset", "event_id", "user_id", "timestamp", "page_url",
-            "action", "duration_ms"]
     no_id = F.col("event_id").isNull()
     key = F.struct(F.col("event_id").alias("e"),
                    F.when(no_id, F.col("partition")).alias("p"),
                    F.when(no_id, F.col("offset")).alias("o"))
     order = F.struct("broker_time", "partition", "offset")
     return (events.groupBy(key.alias("_k"))
-            .agg(F.min_by(F.struct(*cols), order).alias("r"))
+            .agg(F.min_by(F.struct(*columns), order).alias("r"))
             .select("r.*"))

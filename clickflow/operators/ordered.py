@@ -77,3 +77,26 @@ def numbered(df: DataFrame, order: Sequence[str], name: str = "position") -> Dat
     return (written.withColumn("_part", part).join(F.broadcast(offsets), "_part")
             .withColumn(name, F.col("_before") + F.col("_number").bitwiseAND(F.lit((1 << 33) - 1)))
             .drop("_part", "_before", "_number"))
+
+
+def with_latest(df: DataFrame, keys: Sequence[str], order: Sequence[str], bucket: Column,
+                value: Column, name: str) -> DataFrame:
+    """Attach the latest non-null ``value`` seen so far within each key, in ``order``.
+
+    The row's own value counts. ``bucket`` must never decrease along ``order``.
+    This is an as-of join of rows with earlier rows of the same key: values of
+    the same bucket are found there, older ones come from one row per bucket.
+    """
+    keys, order = list(keys), list(order)
+    rows = df.withColumns({"_bucket": bucket, "_value": value})
+    inside = (Window.partitionBy(*keys, "_bucket").orderBy(*order)
+              .rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    place = F.when(F.col("_value").isNotNull(), F.struct(*order))
+    before = (Window.partitionBy(*keys).orderBy("_bucket")
+              .rowsBetween(Window.unboundedPreceding, -1))
+    earlier = (rows.groupBy(*keys, "_bucket").agg(F.max_by("_value", place).alias("_last"))
+               .select(*keys, "_bucket", F.last("_last", ignorenulls=True).over(before).alias("_earlier")))
+    return (rows.withColumn("_latest", F.last("_value", ignorenulls=True).over(inside))
+            .join(earlier, [*keys, "_bucket"])
+            .withColumn(name, F.coalesce("_latest", "_earlier"))
+            .drop("_bucket", "_value", "_latest", "_earlier"))

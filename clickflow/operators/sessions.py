@@ -192,3 +192,44 @@ def page_transitions(events: DataFrame, gap_us: int = GAP_US,
     return (inside.unionByName(crossing)
             .groupBy("from_path", "to_path")
             .agg(F.count(F.lit(1)).alias("transitions")))
+
+
+def concurrent_peak_hourly(sessions_df: DataFrame) -> DataFrame:
+    """The most sessions open at the same moment of every hour, and the first such moment.
+
+    A session is open from its start up to, not including, its end. Hours in
+    which none is open have no row. The number open is a running sum of starts
+    and ends, taken over hours, over the seconds of an hour and over the
+    moments of a second, so no task sorts more than one of these.
+    """
+    changes = (sessions_df.select(F.explode(F.array(
+        F.struct(F.col("session_start").alias("at"), F.lit(1).alias("change")),
+        F.struct(F.col("session_end").alias("at"), F.lit(-1).alias("change")))).alias("c"))
+        .groupBy("c.at").agg(F.sum("c.change").alias("change")))
+    hour, second = F.date_trunc("hour", "at"), F.date_trunc("second", "at")
+    hours = changes.groupBy(hour.alias("hour_start")).agg(F.sum("change").alias("change"))
+    in_order = Window.orderBy("hour_start")
+    so_far = in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    hours = (hours.withColumn("after", F.sum("change").over(so_far))
+             .withColumn("before", F.col("after") - F.col("change"))
+             .withColumn("next", F.lead("hour_start").over(in_order)))
+    # Sessions can stay open through hours in which none starts or ends.
+    quiet = (hours.where((F.col("after") > 0) & (F.col("next") > F.col("hour_start") + F.expr("interval 1 hour")))
+             .select(F.explode(F.expr("sequence(hour_start + interval 1 hour, next - interval 1 hour, "
+                                      "interval 1 hour)")).alias("hour_start"),
+                     F.col("after").alias("open")).withColumn("at", F.col("hour_start")))
+    moments = (changes.unionByName(hours.select(F.col("hour_start").alias("at"), F.lit(0).alias("change")))
+               .groupBy("at").agg(F.sum("change").alias("change"))
+               .withColumns({"hour_start": hour, "second": second}))
+    earlier = Window.partitionBy("hour_start").orderBy("second").rowsBetween(Window.unboundedPreceding, -1)
+    seconds = (moments.groupBy("hour_start", "second").agg(F.sum("change").alias("change"))
+               .select("hour_start", "second", F.coalesce(F.sum("change").over(earlier), F.lit(0)).alias("earlier")))
+    inside = (Window.partitionBy("hour_start", "second").orderBy("at")
+              .rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    busy = (moments.withColumn("inside", F.sum("change").over(inside))
+            .join(seconds, ["hour_start", "second"]).join(hours.select("hour_start", "before"), "hour_start")
+            .select("hour_start", (F.col("before") + F.col("earlier") + F.col("inside")).alias("open"), "at"))
+    return (busy.unionByName(quiet).groupBy("hour_start")
+            .agg(F.max("open").alias("peak"),
+                 F.min_by("at", F.struct(-F.col("open"), "at")).alias("peak_at"))
+            .where(F.col("peak") > 0))

@@ -8,13 +8,13 @@ from pyspark.sql import functions as F
 from clickflow.functions.clicks import click_events, parse_clicks
 from clickflow.functions.urls import page_path
 from clickflow.operators import clicks as ops
-from clickflow.operators import quality, scoring, sessions
+from clickflow.operators import journeys, quality, related, scoring, sessions
 from clickflow.operators.graph import connected_components, pagerank
 from clickflow.operators.sketches import heavy_hitters
 from clickflow.schemas import DECLARED_CLICK_FIELDS
 from clickflow.functions.decode import value_text
 from clickflow.session import prepare, run_dir, scratch_root, stage
-from clickflow.sinks.tables import replace_table
+from clickflow.sinks.tables import replace_table, write_table
 from clickflow.sinks.topics import round_robin_messages, write_topic
 from clickflow.sources.tables import read_table, table_path
 from clickflow.sources.topics import read_topic
@@ -299,3 +299,35 @@ def click_events_republish(spark: SparkSession, root: str, out: str | None = Non
                                           "broker_time"), "clean-messages")
     write_topic(messages, f"{out or run_dir(spark, 'clean-topic')}/topic")
     return messages
+
+
+def purchase_attribution(spark: SparkSession, root: str) -> DataFrame:
+    """The outside site that last sent each buyer to the shop, one row per purchase."""
+    parsed = parse_clicks(_clicks(spark, root), ("user_id", "timestamp", "action", "referrer", "event_id"),
+                          keep=("partition", "offset", "broker_time"))
+    columns = ("partition", "offset", "user_id", "timestamp", "action", "referrer")
+    return journeys.purchase_attribution(stage(ops.dedupe_by_event_id(parsed, columns), "deduped-events"))
+
+
+def user_retention_cohorts(spark: SparkSession, root: str) -> DataFrame:
+    """Of the users first seen on a day, how many are active again on each later day."""
+    return journeys.retention_cohorts(click_events_undeduped(spark, root, ("user_id", "timestamp")))
+
+
+def ordered_funnel_conversion(spark: SparkSession, root: str) -> DataFrame:
+    """Users per day who viewed, then filled the cart, then bought, within 24 hours."""
+    events = click_events_undeduped(spark, root, ("user_id", "timestamp", "action"))
+    return journeys.ordered_funnel(stage(events.where(
+        F.col("action").isin("view", "add_to_cart", "purchase")), "funnel-events"))
+
+
+def related_products(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """The ten products that most share each product's sessions, written to a table."""
+    products = stage(related.session_products(_session_events(spark, root)), "session-products")
+    return write_table(related.related_products(products), out or run_dir(spark, "related-products"))
+
+
+def concurrent_sessions_peak(spark: SparkSession, root: str) -> DataFrame:
+    """The most sessions open at the same moment in every hour."""
+    spans = sessions.sessions(_session_events(spark, root)).select("session_start", "session_end")
+    return sessions.concurrent_peak_hourly(stage(spans, "session-spans"))

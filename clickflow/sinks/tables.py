@@ -76,3 +76,9 @@ def replace_table(df: DataFrame, table_root: str) -> DataFrame:
     a new backfill, replaces what readers see) and return the written table."""
     publish_version(df, table_root)
     return read_current(df.sparkSession, table_root)
+
+
+def write_table(df: DataFrame, path: str) -> DataFrame:
+    """Write ``df`` as a Parquet table to the new folder ``path`` and return the table."""
+    df.write.parquet(path)
+    return df.sparkSession.read.parquet(path)

@@ -96,6 +96,7 @@ def parse_click(value):
         "duration_ms": _int(obj.get("duration_ms"), INT64),
         "event_id": _str(obj.get("event_id")),
         "device_id": _str(obj.get("device_id")),
+        "referrer": _str(obj.get("referrer")),
     }
 
 
