@@ -1,9 +1,9 @@
 """User-API ingest: fetch health, request outcomes and publishing.
 
-The fetch log holds every attempt with its response. Publishing first
-stores the chosen response of each request by request_id
-(:func:`stored_responses`) and numbers messages from that stored table, so a
-retried publish neither refetches nor renumbers.
+The fetch log holds every attempt with its response. The chosen response of
+each request (:func:`stored_responses`) is stored with a number that it keeps,
+and messages are made from that stored table, so a later publish neither
+refetches nor renumbers.
 """
 
 from __future__ import annotations
@@ -12,7 +12,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from clickflow.functions.decode import is_json_object
-from clickflow.operators.ordered import numbered
 
 ATTEMPT_COLUMNS = ("fetch_id", "request_id", "attempt", "url", "fetched_at", "status",
                    "elapsed_ms", "content_type", "body")
@@ -80,10 +79,9 @@ def stored_responses(fetches: DataFrame) -> DataFrame:
 def publish_messages(stored: DataFrame, partitions: int = 3) -> DataFrame:
     """One unkeyed message per stored response, round-robin over partitions.
 
-    Messages are numbered in (fetched_at, request_id) order and partition is
-    the number modulo ``partitions``.
+    The partition is the response's number ``seq`` modulo ``partitions``.
     """
-    return numbered(stored, ["fetched_at", "request_id"], "seq").select(
+    return stored.select(
         "request_id", "seq", F.pmod(F.col("seq"), F.lit(partitions)).cast("int").alias("partition"),
         F.lit(None).cast("binary").alias("key"), F.encode("body", "UTF-8").alias("value"),
         F.col("fetched_at").alias("timestamp"))

@@ -21,6 +21,7 @@ INDEX = "user_profiles"
 FIELDS = list(PROFILE_DOCUMENT_COLUMNS)
 VERSION_FIELDS = [c for c in FIELDS if c != "email"]
 HOUR_US = 3600 * 1_000_000
+USER_ORDER = ("broker_time", "partition", "offset", "position")
 
 
 def trim_space(col):
@@ -52,29 +53,53 @@ def latest_per_email(users: DataFrame) -> DataFrame:
             .select(F.col("email").alias("doc_id"), "d.*", "k"))
 
 
-def resolve_index(old_docs: DataFrame, users: DataFrame, index: str = INDEX) -> DataFrame:
+def resolve_index(old_docs: DataFrame, users: DataFrame, index: str = INDEX,
+                  order=USER_ORDER, extra=()) -> DataFrame:
     """Documents of ``index`` after upserting ``users`` keyed by email.
 
-    A user replaces the whole document, nulls included; documents no user
-    touched keep their stored values.
+    The user that comes last by ``order`` replaces the whole document, nulls
+    included; documents no user touched keep their stored values. ``extra``
+    names columns of ``users`` to add, null for untouched documents.
     """
+    def absent(columns):
+        return [F.lit(None).cast(users.schema[c].dataType).alias(c) for c in columns]
+
     old = (old_docs.where(F.col("index_name") == index)
-           .select("doc_id", F.struct(*FIELDS).alias("d"),
-                   F.struct(F.lit(0).alias("prio"),
-                            F.lit(None).cast("timestamp").alias("broker_time"),
-                            F.lit(None).cast("int").alias("partition"),
-                            F.lit(None).cast("long").alias("offset"),
-                            F.lit(None).cast("int").alias("position")).alias("k")))
+           .select("doc_id", F.struct(*FIELDS, *absent(extra)).alias("d"),
+                   F.struct(F.lit(0).alias("prio"), *absent(order)).alias("k")))
     new = (users.where(has_email())
-           .select(F.col("email").alias("doc_id"), F.struct(*FIELDS).alias("d"),
-                   F.struct(F.lit(1).alias("prio"), "broker_time", "partition", "offset",
-                            "position").alias("k")))
+           .select(F.col("email").alias("doc_id"), F.struct(*FIELDS, *extra).alias("d"),
+                   F.struct(F.lit(1).alias("prio"), *order).alias("k")))
     return (old.unionByName(new)
             .groupBy("doc_id")
             .agg(F.max_by("d", "k").alias("d"))
             .select("doc_id", "d.*"))
 
 
+def golden_records(old_docs: DataFrame, users: DataFrame, prefix: str = INDEX) -> DataFrame:
+    """One record per person, merged from the indexes matching ``prefix*`` and from ``users``.
+
+    A person is an email whatever its case and outer spaces. Each field comes
+    from the newest version that fills it, so a newer gap never hides an older
+    value. Versions without a time are oldest; at equal times users are newer
+    than documents. ``versions`` counts what was merged.
+    """
+    docs = (old_docs.where(F.col("index_name").startswith(prefix))
+            .select(*FIELDS, F.struct(
+                F.col("indexed_at").alias("time"), F.lit(0).alias("kind"), F.lit(None).cast("int").alias("partition"),
+                F.lit(None).cast("long").alias("offset"), F.lit(None).cast("int").alias("position"),
+                "index_name", "doc_id").alias("age")))
+    new = users.select(*FIELDS, F.struct(
+        F.col("broker_time").alias("time"), F.lit(1).alias("kind"), "partition", "offset", "position",
+        F.lit(None).cast("string").alias("index_name"), F.lit(None).cast("string").alias("doc_id")).alias("age"))
+    filled = {c: F.when(trim_space(F.col(c)) != "", F.col("age")) for c in VERSION_FIELDS}
+    return (docs.unionByName(new).withColumn("email", F.lower(trim_space(F.col("email"))))
+            .where(F.col("email") != "")
+            .groupBy("email")
+            .agg(*[F.max_by(c, age).alias(c) for c, age in filled.items()],
+                 F.count(F.lit(1)).alias("versions"), F.max("age.time").alias("updated_at")))
+
+
 def document_count(index_docs: DataFrame) -> DataFrame:
     return index_docs.agg(F.count(F.lit(1)).alias("documents"))
 

@@ -15,7 +15,7 @@ from clickflow.schemas import DECLARED_CLICK_FIELDS
 from clickflow.functions.decode import value_text
 from clickflow.session import prepare, run_dir, scratch_root, stage
 from clickflow.sinks.tables import replace_table, write_table
-from clickflow.sinks.topics import round_robin_messages, write_topic
+from clickflow.sinks.topics import numbered_once, round_robin_messages, write_topic
 from clickflow.sources.tables import read_table, table_path
 from clickflow.sources.topics import read_topic
 
@@ -289,15 +289,18 @@ def click_events_republish(spark: SparkSession, root: str, out: str | None = Non
     Events with a user, an event time and an action are written back as
     five-field JSON messages, unkeyed and round-robin over three partitions
     in broker-time order, so downstream consumers read only well-formed
-    payloads. They are appended to the topic folder ``<out>/topic``.
+    payloads. They are appended to the topic folder ``<out>/topic``. A later run
+    with the same folder adds the events that are new, behind those published
+    before; ``<out>/numbered`` records which were.
     """
+    out = out or run_dir(spark, "clean-topic")
     events = _events(spark, root, EVENT_COLUMNS, keep=("partition", "offset", "broker_time"))
     clean = events.where(F.col("user_id").isNotNull() & F.col("timestamp").isNotNull()
                          & F.col("action").isNotNull())
-    messages = stage(round_robin_messages(clean, EVENT_COLUMNS,
-                                          ["broker_time", "partition", "offset"], CLEAN_TOPIC, 3,
-                                          "broker_time"), "clean-messages")
-    write_topic(messages, f"{out or run_dir(spark, 'clean-topic')}/topic")
+    published = numbered_once(clean, ["partition", "offset"], ["broker_time", "partition", "offset"],
+                              f"{out}/numbered")
+    messages = round_robin_messages(published, EVENT_COLUMNS, CLEAN_TOPIC, 3, "broker_time")
+    write_topic(messages, f"{out}/topic")
     return messages
 
 

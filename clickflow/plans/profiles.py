@@ -8,11 +8,13 @@ from pyspark.sql import functions as F
 from clickflow.functions.profiles import profile_users
 from clickflow.operators import profiles as ops
 from clickflow.operators import quality
+from clickflow.operators.redaction import without_credentials
 from clickflow.schemas import DECLARED_PROFILE_MAPS, DECLARED_PROFILE_PATHS
 from clickflow.session import prepare, run_dir, stage
-from clickflow.sinks.tables import publish_version, read_current, replace_table
+from clickflow.sinks.tables import publish_version, read_current, replace_table, write_table
+from clickflow.sinks.topics import write_topic
 from clickflow.sources.tables import read_table, table_path
-from clickflow.sources.topics import read_topic
+from clickflow.sources.topics import distinct_records, read_topic
 
 # End of the week the profile topic covers; documents older than this and
 # never refreshed by a message are stale.
@@ -132,3 +134,32 @@ def profile_payload_field_inventory(spark: SparkSession, root: str) -> DataFrame
     """Schema drift: dotted field paths of profile user objects and their types."""
     return quality.profile_field_inventory(_messages(spark, root), DECLARED_PROFILE_PATHS,
                                            DECLARED_PROFILE_MAPS)
+
+
+def profile_golden_records(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """One merged record per person from the profile indexes and the profile
+    topic, each field its newest filled value, written to a table."""
+    records = ops.golden_records(_docs(spark, root), _users(spark, root, DOC_FIELDS))
+    return write_table(records, out or run_dir(spark, "golden-records"))
+
+
+REDACTED_TOPIC = "user_api_redacted"
+
+
+def profile_topic_redacted(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """The profile topic without the passwords, salts and hashes in its payloads.
+
+    Redacted messages keep their partition and offset and are appended to the
+    topic folder ``<out>/topic``. Payloads that cannot be read, and so not
+    redacted, go to ``<out>/quarantine`` alone. Returns one row per record, with
+    a null value for those.
+    """
+    out = out or run_dir(spark, "profile-redacted")
+    records = distinct_records(_messages(spark, root))
+    redacted = stage(without_credentials(records), "profile-redacted")
+    write_topic(redacted.where(F.col("value").isNotNull()).select(
+        "key", "value", F.lit(REDACTED_TOPIC).alias("topic"), "partition", "offset", "timestamp",
+        "timestampType"), f"{out}/topic")
+    unread = redacted.where(F.col("value").isNull()).select("partition", "offset")
+    write_topic(records.join(unread, ["partition", "offset"]), f"{out}/quarantine")
+    return redacted.select("partition", "offset", "timestamp", "value", "removed")

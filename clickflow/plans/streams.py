@@ -12,16 +12,22 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clickflow.operators.profiles import resolve_index
+from clickflow.operators.profiles import FIELDS, resolve_index
 from clickflow.session import prepare, run_dir
 from clickflow.sinks.index import latest_snapshot, read_batches, resolve_latest
 from clickflow.sinks.tables import read_current, replace_table
 from clickflow.sources.tables import read_table, table_path
+from clickflow.plans.topics import API_PARTITIONS, api_fetch_publish
 from clickflow.sources.topics import end_offsets, read_topic_stream
 from clickflow.streaming import jobs
 from clickflow.streaming.run import AVAILABLE, run_on_trigger, use_rocksdb_state
 
 
+DELTAS = ("doc_id string, email string, gender string, nationality string, phone string, "
+          "first_name string, last_name string, timezone_desc string, city string, country string, "
+          "broker_time timestamp, partition int, offset bigint, position int, batch_id bigint")
+
+
 def _stream(spark: SparkSession, root: str, table: str) -> DataFrame:
     prepare(spark)
     use_rocksdb_state(spark)
@@ -147,10 +153,47 @@ def profile_index_upsert(spark: SparkSession, root: str) -> DataFrame:
     d = run_dir(spark, "profile-upsert")
     run_on_trigger(jobs.profile_upsert(src, f"{d}/checkpoint", f"{d}/deltas", f"{d}/rejects",
                                        trigger="5 seconds"))
-    deltas = read_batches(spark, f"{d}/deltas",
-                          "doc_id string, email string, gender string, nationality string, "
-                          "phone string, first_name string, last_name string, "
-                          "timezone_desc string, city string, country string, "
-                          "broker_time timestamp, partition int, offset bigint, position int, "
-                          "batch_id bigint")
+    deltas = read_batches(spark, f"{d}/deltas", DELTAS)
     return resolve_index(read_table(spark, root, "profile_docs"), deltas.drop("doc_id"))
+
+
+def stream_user_sessions(spark: SparkSession, root: str) -> DataFrame:
+    """Each user's session with its events and clicks, written once it was over."""
+    src = _stream(spark, root, "click_messages")
+    d = run_dir(spark, "stream-user-sessions")
+    jobs.user_sessions(src, f"{d}/checkpoint", f"{d}/sessions", trigger=AVAILABLE)
+    return spark.read.schema("user_id int, session_start timestamp, session_end timestamp, "
+                             "events bigint, clicks bigint").parquet(f"{d}/sessions")
+
+
+def stream_cart_reminders(spark: SparkSession, root: str) -> DataFrame:
+    """Reminders for carts whose user neither bought nor added more for thirty minutes."""
+    src = _stream(spark, root, "click_messages")
+    d = run_dir(spark, "stream-cart-reminders")
+    jobs.cart_reminders(src, f"{d}/checkpoint", f"{d}/reminders", trigger=AVAILABLE)
+    return spark.read.schema("user_id int, cart_time timestamp, due_at timestamp").parquet(
+        f"{d}/reminders")
+
+
+def api_profiles_to_index(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """The profile flow end to end: user-API responses to the topic, from there to the index.
+
+    New responses are published under ``out``; the topic is read as a stream
+    from where the last run with the same folder stopped, and its users replace
+    their documents in user_profiles, the last message winning. Users without
+    email go to ``<out>/rejects``. Returns the index, with the request that
+    wrote each document, null for those that no user touched.
+    """
+    out = out or run_dir(spark, "api-to-index")
+    messages = api_fetch_publish(spark, root, out)
+    use_rocksdb_state(spark)
+    # Numbers rise with the offset, then the partition: the order of publishing.
+    order = ("offset", "partition", "position")
+    run_on_trigger(jobs.profile_upsert(read_topic_stream(spark, f"{out}/topic"), f"{out}/checkpoint",
+                                       f"{out}/deltas", f"{out}/rejects", "5 seconds", order))
+    index = resolve_index(read_table(spark, root, "profile_docs"), read_batches(spark, f"{out}/deltas", DELTAS)
+                          .drop("doc_id"), order=order, extra=("partition", "offset"))
+    wrote = (F.col("offset") * API_PARTITIONS + F.col("partition")).alias("seq")
+    return (index.select("doc_id", *FIELDS, wrote)
+            .join(messages.select("seq", "request_id"), "seq", "left")
+            .select("doc_id", "request_id", *FIELDS))

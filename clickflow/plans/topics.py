@@ -7,13 +7,14 @@ from pyspark.sql import DataFrame, SparkSession
 from clickflow.operators import api, topics
 from clickflow.session import prepare, run_dir, stage
 from clickflow.sinks.tables import replace_table
-from clickflow.sinks.topics import write_topic
+from clickflow.sinks.topics import numbered_once, write_topic
 from clickflow.sources.tables import (
     CLICK_TOPIC, PROFILE_TOPIC, TOPIC_TABLES, read_table, table_path,
 )
 from clickflow.sources.topics import read_topic
 
 REPLAY_GROUP = "dashboard-replay"
+API_PARTITIONS = 3
 
 
 def _topic(spark: SparkSession, root: str, topic: str) -> DataFrame:
@@ -95,12 +96,15 @@ def api_fetch_publish(spark: SparkSession, root: str, out: str | None = None) ->
     Unusable attempts go to ``<out>/quarantine``; the chosen response per
     request is stored in ``<out>/responses`` before anything is published;
     messages, round-robin over three partitions in fetch order, are appended
-    to the topic folder ``<out>/topic``. Returns the published messages.
+    to the topic folder ``<out>/topic``. A later run with the same folder adds
+    the responses that are new, behind those published before. Returns all
+    published messages.
     """
     out = out or run_dir(spark, "api-publish")
     fetches = _fetches(spark, root)
     replace_table(api.unpublishable(fetches), f"{out}/quarantine")
-    stored = replace_table(api.stored_responses(fetches), f"{out}/responses")
-    messages = stage(api.publish_messages(stored), "api-messages")
-    write_topic(api.as_envelopes(messages, PROFILE_TOPIC), f"{out}/topic")
+    stored = numbered_once(api.stored_responses(fetches), ["request_id"],
+                           ["fetched_at", "request_id"], f"{out}/responses")
+    messages = api.publish_messages(stored, API_PARTITIONS)
+    write_topic(api.as_envelopes(messages, PROFILE_TOPIC, API_PARTITIONS), f"{out}/topic")
     return messages

@@ -62,12 +62,13 @@ def resolve_latest(deltas: DataFrame, key: str, order: list[str]) -> DataFrame:
 
 def search_index_options(nodes: str, port: int, resource: str,
                          id_column: str | None = None) -> dict[str, str]:
-    """Options of the search-index connector. With ``id_column`` writes are
-    upserts keyed by that column; without it every row is a new document."""
+    """Options of the search-index connector. With ``id_column`` a row replaces
+    the whole document of that id, so values it lacks do not survive; without it
+    every row is a new document."""
     opts = {"es.nodes": nodes, "es.port": str(port), "es.resource": resource}
     if id_column:
         opts["es.mapping.id"] = id_column
-        opts["es.write.operation"] = "upsert"
+        opts["es.write.operation"] = "index"
     return opts
 
 

@@ -22,7 +22,8 @@ from pyspark.sql.streaming import StreamingQuery
 
 from clickflow.functions.clicks import parse_clicks
 from clickflow.functions.profiles import profile_users
-from clickflow.operators.clicks import click_counts
+from clickflow.operators.clicks import click_counts, is_action
+from clickflow.operators.profiles import FIELDS, USER_ORDER, VERSION_FIELDS, has_email
 from clickflow.sinks.index import read_batches, write_batch_partition
 from clickflow.sinks.tables import publish_version
 from clickflow.sources.topics import bounded_broadcast
@@ -136,6 +137,64 @@ def window_click_counts(envelopes: DataFrame, checkpoint: str, out_path: str,
     return finish(with_trigger(writer, trigger).start(), trigger)
 
 
+def _by_session(events: DataFrame, gap: str, *totals) -> DataFrame:
+    """Totals over each user's events that follow each other by ``gap`` at most.
+
+    Spark merges the events of a session before the shuffle, so a user who
+    sends a third of all events costs a task one row, not one per event.
+    """
+    events.sparkSession.conf.set(
+        "spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition", "true")
+    return events.groupBy(F.session_window("timestamp", gap).alias("w"), "user_id").agg(*totals)
+
+
+def user_sessions(envelopes: DataFrame, checkpoint: str, out_path: str, gap: str = "30 minutes",
+                  delay: str = "10 minutes", trigger: str | None = None) -> StreamingQuery:
+    """Append each user's session to a table as soon as it is over.
+
+    Open sessions are kept in the checkpoint. Event time must pass a session's
+    end by ``delay`` before it is written, and it never changes afterwards;
+    events that come later than that are left out.
+    """
+    events = (parse_clicks(envelopes, ("user_id", "timestamp", "action"))
+              .where(F.col("user_id").isNotNull() & F.col("timestamp").isNotNull())
+              .withWatermark("timestamp", delay).dropDuplicatesWithinWatermark(RECORD))
+    # An event a whole gap after the one before begins a new session.
+    closed = _by_session(events, f"{gap} -1 microsecond", F.count(F.lit(1)).alias("events"),
+                         F.count_if(is_action("click")).alias("clicks"))
+    writer = (closed.select("user_id", F.col("w.start").alias("session_start"),
+                            (F.col("w.end") + F.expr("interval 1 microsecond")).alias("session_end"),
+                            "events", "clicks")
+              .writeStream.outputMode("append").format("parquet")
+              .option("path", out_path).option("checkpointLocation", checkpoint))
+    return finish(with_trigger(writer, trigger).start(), trigger)
+
+
+def cart_reminders(envelopes: DataFrame, checkpoint: str, out_path: str, wait: str = "30 minutes",
+                   delay: str = "10 minutes", trigger: str | None = None) -> StreamingQuery:
+    """Append a reminder for each cart that its user left alone for ``wait``.
+
+    Cart events and purchases of a user are one session while each follows
+    within ``wait``. Only the last event of such a session can have been left
+    alone, so state is one row per user and no two events are ever joined.
+    """
+    added, bought = (F.when(is_action(a), F.col("timestamp")) for a in ("add_to_cart", "purchase"))
+    # Every event moves time on, not only these steps. A condition on the event
+    # time cannot be moved in front of the watermark, so the others are seen there.
+    step = F.when(F.col("timestamp").isNotNull(),
+                  F.col("user_id").isNotNull() & F.col("action").isin("add_to_cart", "purchase"))
+    steps = (parse_clicks(envelopes, ("user_id", "timestamp", "action"))
+             .withWatermark("timestamp", delay).where(step))
+    runs = _by_session(steps, wait, F.max(added).alias("cart_time"), F.max(bought).alias("bought"))
+    left = runs.where(F.col("cart_time").isNotNull()
+                      & (F.col("bought").isNull() | (F.col("bought") < F.col("cart_time"))))
+    writer = (left.select("user_id", "cart_time",
+                          (F.col("cart_time") + F.expr(f"interval {wait}")).alias("due_at"))
+              .writeStream.outputMode("append").format("parquet")
+              .option("path", out_path).option("checkpointLocation", checkpoint))
+    return finish(with_trigger(writer, trigger).start(), trigger)
+
+
 def enrich_with_users(envelopes: DataFrame, users: DataFrame, checkpoint: str, out_path: str,
                       trigger: str | None = None, broadcast_rows: int = 1_000_000,
                       salt_buckets: int = 16) -> StreamingQuery:
@@ -226,31 +285,23 @@ def dedupe_events(envelopes: DataFrame, checkpoint: str, out_path: str,
 
 
 def profile_upsert(envelopes: DataFrame, checkpoint: str, deltas_path: str, rejects_path: str,
-                   trigger: str | None = "5 seconds") -> StreamingQuery:
+                   trigger: str | None = "5 seconds", order=USER_ORDER) -> StreamingQuery:
     """Upsert flattened profile users into the profile index, keyed by email.
 
-    Each batch is reduced to one winner per email (highest broker time,
-    partition, offset, array position) and stored in its own partition of
+    Each batch is reduced to one winner per email, the last by ``order``, and stored in its own partition of
     the index deltas; users without email go to the reject output. Readers
     resolve the newest row per email over the old documents and all deltas,
     which also absorbs copies of a record; :func:`read_rejects` drops those
     of rejected users.
     """
-    from clickflow.operators.profiles import FIELDS, has_email
     users = profile_users(envelopes, FIELDS, distinct=False)
 
     def upsert(batch: DataFrame, batch_id: int) -> None:
         batch = batch.dropDuplicates(["partition", "offset", "position"]).persist()
-        order = F.struct("broker_time", "partition", "offset", "position")
         winners = (batch.where(has_email())
                    .groupBy("email")
-                   .agg(F.max_by(F.struct(*[c for c in FIELDS if c != "email"]), order)
-                        .alias("d"), F.max(order).alias("k"))
-                   .select(F.col("email").alias("doc_id"), "email", "d.*",
-                           F.col("k.broker_time").alias("broker_time"),
-                           F.col("k.partition").alias("partition"),
-                           F.col("k.offset").alias("offset"),
-                           F.col("k.position").alias("position")))
+                   .agg(F.max_by(F.struct(*VERSION_FIELDS, *USER_ORDER), F.struct(*order)).alias("d"))
+                   .select(F.col("email").alias("doc_id"), "email", "d.*"))
         write_batch_partition(winners, batch_id, deltas_path)
         rejects = batch.where(~F.coalesce(has_email(), F.lit(False))).select(
             "partition", "offset", "position", "broker_time", "first_name", "last_name", "phone")

@@ -23,6 +23,8 @@ def test_index_options():
     assert "es.mapping.id" not in search_index_options("es", 9200, "clicks")
     opts = search_index_options("es", 9200, "user_profiles", id_column="email")
     assert opts["es.mapping.id"] == "email" and opts["es.resource"] == "user_profiles"
+    # "upsert" and "update" would merge fields and keep old values where a row has nulls.
+    assert opts["es.write.operation"] == "index"
 
 
 def test_history_ids_are_stable_across_retries(spark):

@@ -79,3 +79,30 @@ def test_numbering_uses_several_tasks(spark):
     rows = spark.range(20_000).select((F.lit(19_999) - F.col("id")).alias("at"), F.lit(0).alias("hour"))
     got = numbered(rows, ["hour", "at"], "seq")
     assert got.where("seq != at").count() == 0 and got.count() == 20_000
+
+
+def test_late_responses_are_published_once(spark, data_dir, tmp_path):
+    """Rows that sort before published ones come behind them, and nothing is lost or renumbered."""
+    import os
+
+    from clickflow.plans.topics import api_fetch_publish
+
+    for table, time, publish in (("api_fetches", "fetched_at", api_fetch_publish),
+                                 ("click_messages", "timestamp", clicks.click_events_republish)):
+        all_rows = spark.read.parquet(f"{data_dir}/odd/{table}.parquet")
+        middle = all_rows.agg(F.percentile_approx(time, 0.5)).first()[0]
+        out = str(tmp_path / table)
+        for run, part in enumerate((all_rows.where(F.col(time) > middle), all_rows)):
+            root = tmp_path / f"{table}-{run}"
+            os.makedirs(root)
+            part.write.parquet(str(root / f"{table}.parquet"))
+            sent = publish(spark, str(root), out)
+            topic = {(r.partition, r.offset): bytes(r.value)
+                     for r in spark.read.parquet(f"{out}/topic").collect()}
+            if run == 0:
+                first = topic
+        assert first and first.items() <= topic.items() and len(first) < len(topic)
+        once = publish(spark, f"{data_dir}/odd", str(tmp_path / f"{table}-once"))
+        assert sorted(topic.values()) == sorted(bytes(r.value) for r in once.collect())
+        assert sent.count() == len(topic) == len({o * 3 + p for p, o in topic})
+        assert max(o * 3 + p for p, o in topic) == len(topic) - 1

@@ -1,7 +1,7 @@
 """Streaming jobs: batch cuts, restarts and retries must not change results."""
 
 import os
-from datetime import datetime, timezone
+from datetime import datetime, timedelta, timezone
 
 import pyarrow.parquet as pq
 import pytest
@@ -237,3 +237,123 @@ def test_tail_skips_the_backlog(spark, odd, tmp_path):
         got = topic_tail_from_latest(spark, odd, start, str(tmp_path / "tail")).collect()
         assert len(got) == len(want)
         assert {(r["partition"], r["offset"], r["start_offset"]) for r in got} == want
+
+
+HALF_HOUR = timedelta(minutes=30)
+
+
+def _on_time(events):
+    """Events less than ten minutes behind the latest event time of all before them."""
+    out, latest = [], datetime(1900, 1, 1)
+    for e in sorted(events, key=lambda e: (e["broker_time"], e["partition"], e["offset"])):
+        if e["timestamp"] is not None:
+            if e["timestamp"] > latest - timedelta(minutes=10):
+                out.append(e)
+            latest = max(latest, e["timestamp"])
+    return [e for e in out if e["user_id"] is not None], latest
+
+
+def _in_two_runs(spark, odd, tmp_path, job, *args):
+    """Run a job over three files, stop it, and let it go on with two more."""
+    files = _split_topic(odd, "click_messages", tmp_path / "all", 5)
+    live = tmp_path / "live"
+    live.mkdir()
+    before = 0
+    for some in (files[:3], files[3:]):
+        for f in some:
+            os.link(f, live / os.path.basename(f))
+        job(read_topic_stream(spark, str(live), max_files_per_trigger=1), str(tmp_path / "cp"),
+            str(tmp_path / "out"), *args, trigger=AVAILABLE)
+        rows = spark.read.parquet(str(tmp_path / "out")).collect()
+        assert len(rows) > before  # written as time passes, not at the end
+        before = len(rows)
+    return rows
+
+
+def test_cart_reminders(spark, odd, tmp_path):
+    events = [e for e in click_events(odd) if e["user_id"] is not None and e["timestamp"]]
+    on_time, latest = _on_time(click_events(odd))
+
+    def abandoned(e, others):
+        return not any(o["user_id"] == e["user_id"] and (
+            (o["action"] == "purchase" and e["timestamp"] <= o["timestamp"] <= e["timestamp"] + HALF_HOUR)
+            or (o["action"] == "add_to_cart" and e["timestamp"] < o["timestamp"] <= e["timestamp"] + HALF_HOUR))
+            for o in others)
+
+    rows = _in_two_runs(spark, odd, tmp_path, jobs.cart_reminders)
+    got = {(r.user_id, r.cart_time) for r in rows}
+    assert len(got) == len(rows) and all(r.due_at == r.cart_time + HALF_HOUR for r in rows)
+    must = {(e["user_id"], e["timestamp"]) for e in on_time if e["action"] == "add_to_cart"
+            and e["timestamp"] <= latest - timedelta(minutes=41) and abandoned(e, events)}
+    may = {(e["user_id"], e["timestamp"]) for e in events if e["action"] == "add_to_cart"
+           and abandoned(e, on_time)}
+    assert must and must <= got <= may
+
+
+def test_reminder_is_due_after_the_last_moment(spark, tmp_path):
+    """A purchase exactly thirty minutes later still counts, one a microsecond later does not."""
+    times = {1: "09:30:00", 2: "09:30:00.000001", 3: "08:59:59"}
+    steps = [(u, "09:00:00", "add_to_cart") for u in times] + [(u, t, "purchase") for u, t in times.items()]
+    steps += [(4, "12:00:00", "view"), (4, "12:00:00", "add_to_cart")]
+    values = [b'{"user_id": %d, "timestamp": "2025-12-01T%s", "action": "%s"}' % (u, t.encode(), a.encode())
+              for u, t, a in steps]
+    spark.createDataFrame([(None, v, "t", 0, i, datetime(2025, 12, 1), 0) for i, v in enumerate(values)],
+                          "key binary, value binary, topic string, partition int, offset long, "
+                          "timestamp timestamp, timestampType int").write.parquet(str(tmp_path / "in"))
+    jobs.cart_reminders(read_topic_stream(spark, str(tmp_path / "in")), str(tmp_path / "cp"),
+                        str(tmp_path / "out"), trigger=AVAILABLE)
+    assert sorted(r.user_id for r in spark.read.parquet(str(tmp_path / "out")).collect()) == [2, 3]
+
+
+def test_sessions_are_written_once_they_are_over(spark, odd, tmp_path):
+    from brute import sessions
+    rows = _in_two_runs(spark, odd, tmp_path, jobs.user_sessions)
+    whole = [(u, s[0]["timestamp"], s[-1]["timestamp"] + HALF_HOUR, s) for u, s in sessions(click_events(odd))]
+    on_time, latest = _on_time(click_events(odd))
+    on_time = {(e["partition"], e["offset"]) for e in on_time}
+    exact = 0
+    assert len({(r.user_id, r.session_start) for r in rows}) == len(rows)
+    for r in rows:
+        [inside] = [w for w in whole if w[0] == r.user_id and w[1] <= r.session_start and r.session_end <= w[2]]
+        part = [e for e in inside[3] if r.session_start <= e["timestamp"] < r.session_end]
+        sure = [e for e in part if (e["partition"], e["offset"]) in on_time]
+        assert len(sure) <= r.events <= len(part)
+        assert sum(e["action"] == "click" for e in sure) <= r.clicks <= r.events
+        exact += (r.session_start, r.session_end, r.events) == (inside[1], inside[2], len(inside[3]))
+    assert exact > 0.8 * len(rows)
+    for user, start, end, events in whole:
+        if end <= latest - timedelta(minutes=11):
+            for e in events:
+                if (e["partition"], e["offset"]) in on_time:
+                    assert any(r.user_id == user and r.session_start <= e["timestamp"] < r.session_end for r in rows)
+
+
+def test_api_responses_reach_the_index(spark, odd, tmp_path):
+    import json
+
+    from brute import PROFILE_FIELDS, rows
+    from clickflow.plans.streams import api_profiles_to_index
+    from clickflow.plans.topics import api_fetch_publish
+
+    out = str(tmp_path / "out")
+    got = api_profiles_to_index(spark, odd, out).collect()
+    want = {d["doc_id"]: (None, *[d[f] for f in PROFILE_FIELDS]) for d in rows(odd, "profile_docs")
+            if d["index_name"] == "user_profiles"}
+    rejects = 0
+    for m in sorted(api_fetch_publish(spark, odd, out).collect(), key=lambda m: m.seq):
+        found = json.loads(m.value).get("results")
+        for u in found if isinstance(found, list) else []:
+            name, place = (u or {}).get("name") or {}, (u or {}).get("location") or {}
+            doc = dict(gender=u.get("gender"), email=u.get("email"), nationality=u.get("nat"), phone=u.get("phone"),
+                       first_name=name.get("first"), last_name=name.get("last"), city=place.get("city"),
+                       timezone_desc=(place.get("timezone") or {}).get("description"), country=place.get("country"))
+            if doc["email"]:
+                want[doc["email"]] = (m.request_id, *[doc[f] for f in PROFILE_FIELDS])
+            else:
+                rejects += 1
+    assert {r.doc_id: tuple(r)[1:] for r in got} == want
+    assert len(got) == len(want) and any(r.request_id for r in got)
+    assert jobs.read_rejects(spark, f"{out}/rejects").count() == rejects
+    topic = spark.read.parquet(f"{out}/topic").count()
+    again = api_profiles_to_index(spark, odd, out).collect()
+    assert sorted(map(str, again)) == sorted(map(str, got)) and spark.read.parquet(f"{out}/topic").count() == topic
