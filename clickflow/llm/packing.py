@@ -11,6 +11,7 @@ read, which leaves one partly filled sequence per partition.
 from __future__ import annotations
 
 import os
+from array import array
 from collections import deque
 from collections.abc import Iterator, Sequence
 
@@ -32,7 +33,9 @@ INNER_CUT = 8
 INNER_STEP = 64
 # Windows decided together; the last one of them is decided again with what follows.
 HORIZON = 256
-CACHED_WORDS = 400_000
+CACHED_WORDS = 1_600_000
+# Marks that the tokenizer parts from a letter or digit before them.
+MARKS = b"!\"#$%&()*+,-./:;=?@[\\]^_`{|}~"
 
 SCHEMA = ("doc_id long, start long, length long, token_ids binary, doc_tokens long, "
           "sequence_id long, offset long")
@@ -43,7 +46,7 @@ class Encoder:
 
     The tokenizer ignores ASCII case and never joins characters across a
     space, so it need only see each distinct word once. It also parts a letter
-    from a comma or full stop behind it, so "word," takes the ids of "word".
+    or digit from the marks behind it, so "word," takes the ids of "word" and ",".
     """
 
     def __init__(self, vocabulary: str) -> None:
@@ -53,35 +56,44 @@ class Encoder:
         self.tokenizer = Tokenizer.from_str(vocabulary)
         self.known: dict[bytes, bytes] = {}
         self.earlier: dict[bytes, bytes] = {}
-        self.marks = {m: self._ids([m])[0] for m in (b",", b".")}
         self.sentence_ends = np.frombuffer(b"".join(self._ids([b".", b"!", b"?"])), dtype="<u4")
 
     def _ids(self, words: Sequence[bytes]) -> list[bytes]:
         found = self.tokenizer.encode_batch_fast([w.decode("utf-8") for w in words],
                                                  add_special_tokens=False)
-        return [np.array(f.ids, dtype="<u4").tobytes() for f in found]
+        return [array("I", f.ids).tobytes() for f in found]
 
     def _learn(self, words: set[bytes]) -> None:
         """Make the ids of ``words`` known."""
-        if len(self.known) + len(words) > CACHED_WORDS // 2:
+        # Subtracting sets of keys would walk all of them, and most words are known.
+        new = [w for w in words if w not in self.known]
+        if len(self.known) + len(new) > CACHED_WORDS // 2:
             self.known, self.earlier = {}, self.known
-        new = words - self.known.keys()
-        if again := new & self.earlier.keys():
-            self.known.update((w, self.earlier[w]) for w in again)
-            new -= again
-        marked = {w for w in new if w[-1:] in self.marks and w[-2:-1].isalpha()}
-        plain = list(((new - marked) | {w[:-1] for w in marked}) - self.known.keys())
+            new = list(words)
+        whole, marked = set(), {}
+        for word in new:
+            if word in self.earlier:
+                self.known[word] = self.earlier[word]
+                continue
+            core = word.rstrip(MARKS)
+            if core != word and (core[-1:].isalnum() or core.decode("utf-8").lower()[-1:].isalpha()):
+                marked[word] = core, word[len(core):]
+                whole.update(marked[word])
+            else:
+                whole.add(word)
+        plain = [w for w in whole if w not in self.known]
         self.known.update(zip(plain, self._ids(plain)))
-        for w in marked:
-            self.known[w] = self.known[w[:-1]] + self.marks[w[-1:]]
+        for word, (core, marks) in marked.items():
+            self.known[word] = self.known[core] + self.known[marks]
 
     def encode(self, texts: Sequence[str]) -> list[bytes]:
         folded = [fold(t) for t in texts]
-        self._learn(set(b" ".join(folded).split()))
+        words = [f.split() for f in folded]
+        self._learn(set().union(*words))
         of = self.known.__getitem__
         # Names of special tokens are matched as written, case included.
-        return [self._ids([t.encode("utf-8")])[0] if b"<|" in f else b"".join(map(of, f.split()))
-                for t, f in zip(texts, folded)]
+        return [self._ids([t.encode("utf-8")])[0] if b"<|" in f else b"".join(map(of, w))
+                for t, f, w in zip(texts, folded, words)]
 
 
 def choose_cuts(places: Sequence[int], penalties: Sequence[int], length: int,
@@ -201,13 +213,11 @@ def pack_documents(docs: DataFrame, tokenizer_file: str, length: int = SEQUENCE_
                 names=[field.split()[0] for field in SCHEMA.split(", ")])
 
         for batch in batches:
-            for at in range(0, batch.num_rows, 200):
-                part = batch.slice(at, 200)
-                texts = [t or "" for t in part["text"].to_pylist()]
-                for doc_id, ids in zip(part["doc_id"].to_pylist(), encoder.encode(texts)):
-                    packer.add(doc_id, ids, encoder.sentence_ends)
-                if packer.rows:
-                    yield pieces()
+            texts = [t or "" for t in batch["text"].to_pylist()]
+            for doc_id, ids in zip(batch["doc_id"].to_pylist(), encoder.encode(texts)):
+                packer.add(doc_id, ids, encoder.sentence_ends)
+            if packer.rows:
+                yield pieces()
         packer.flush(final=True)
         if packer.rows:
             yield pieces()
