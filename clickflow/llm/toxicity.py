@@ -29,6 +29,8 @@ DIMENSIONS = 8
 GRAMS = (3, 4, 5, 6)
 PASSAGE = 2
 DRAWN = 40
+# Words whose n-grams are computed together, which bounds the memory of training.
+TOGETHER = 10_000
 ROUNDS = 8
 CACHED_WORDS = 200_000
 EDGES = b".,;:!?*$%&#()[]\"'|-"
@@ -56,7 +58,7 @@ def word_grams(words: Sequence[bytes]) -> tuple[np.ndarray, np.ndarray]:
     owner = np.concatenate(owners)
     order = np.argsort(owner, kind="stable")
     slots = span_hashes(blob, np.concatenate(starts)[order], np.concatenate(ends)[order]) >> np.uint64(48)
-    return slots.astype(np.int64), np.searchsorted(owner[order], np.arange(len(words) + 1))
+    return slots.astype(np.uint16), np.searchsorted(owner[order], np.arange(len(words) + 1))
 
 
 def passage_means(values: np.ndarray) -> np.ndarray:
@@ -71,9 +73,11 @@ class ToxicityModel:
 
     def __init__(self, texts: Sequence[str], labels: Sequence[int], share: float) -> None:
         rng = np.random.default_rng(5)
-        split = [fold(t).split() for t in texts]
-        vocabulary = {w: i for i, w in enumerate(sorted(set().union(*split)))}
-        docs = [np.array([vocabulary[w] for w in words], dtype=np.int64) for words in split]
+        found: set[bytes] = set()
+        for text in texts:
+            found.update(fold(text).split())
+        vocabulary = {w: i for i, w in enumerate(sorted(found))}
+        docs = [np.array([vocabulary[w] for w in fold(t).split()], dtype=np.int32) for t in texts]
         self.vectors = rng.normal(0, 0.1, (SLOTS, DIMENSIONS))
         self.softmax = rng.normal(0, 0.1, (DIMENSIONS, 2))
         self.bias = np.zeros(2)
@@ -84,7 +88,10 @@ class ToxicityModel:
             self.shift = 30.0 if values.all() else -30.0
             self.scores_by_slot = np.zeros(SLOTS)
             return
-        self.grams, self.begins = word_grams(list(vocabulary))
+        words = list(vocabulary)
+        parts = [word_grams(words[at:at + TOGETHER]) for at in range(0, len(words), TOGETHER)]
+        self.grams = np.concatenate([grams for grams, _ in parts])
+        self.begins = np.cumsum(np.concatenate([[0], *(np.diff(begins) for _, begins in parts)]))
         self.squares = [np.full_like(w, 1e-6) for w in (self.vectors, self.softmax, self.bias)]
         apart = set(rng.permutation(filled)[:len(filled) // 5].tolist())
         taught = [i for i in filled if i not in apart]
@@ -106,7 +113,12 @@ class ToxicityModel:
 
     def _word_scores(self) -> np.ndarray:
         by_slot = self.vectors @ (self.softmax[:, 1] - self.softmax[:, 0])
-        return np.add.reduceat(by_slot[self.grams], self.begins[:-1]) / np.diff(self.begins)
+        sums = []
+        for at in range(0, len(self.begins) - 1, TOGETHER):
+            begins = self.begins[at:at + TOGETHER + 1]
+            grams = self.grams[begins[0]:begins[-1]]
+            sums.append(np.add.reduceat(by_slot[grams], begins[:-1] - begins[0]))
+        return np.concatenate(sums) / np.diff(self.begins)
 
     def _fit(self, passages: list[np.ndarray], labels: np.ndarray,
              rng: np.random.Generator) -> None:
@@ -160,7 +172,7 @@ class Reader:
         words = set().union(*split)
         if len(self.known) + len(words) > CACHED_WORDS:
             self.known = {}
-        if new := list(words - self.known.keys()):
+        if new := [w for w in words if w not in self.known]:
             grams, begins = word_grams(new)
             sums = np.add.reduceat(self.model.scores_by_slot[grams], begins[:-1])
             self.known.update(zip(new, (sums / np.diff(begins)).tolist()))
