@@ -26,6 +26,7 @@ from __future__ import annotations
 
 from collections import Counter
 from collections.abc import Iterator, Sequence
+from itertools import repeat
 
 import numpy as np
 import pyarrow as pa
@@ -45,6 +46,8 @@ HELD_WORDS = 200_000
 KINDS = 6
 # The most frequent training words, by which kinds are told apart.
 KIND_WORDS = 2000
+# Where those are counted, a word counts from this share of the words seen together.
+KIND_WORD_SHARE = 1e-5
 KIND_ROUNDS = 30
 
 _SIEVE_BITS = np.uint64(20)
@@ -201,7 +204,7 @@ class Kinds:
 
     def counts(self, words: Sequence[bytes]) -> tuple[np.ndarray, np.ndarray]:
         """Places of the frequent words among ``words``, and how often each occurs."""
-        at = np.fromiter((self.places.get(w, -1) for w in words), np.int64, len(words))
+        at = np.fromiter(map(self.places.get, words, repeat(-1)), np.int64, len(words))
         return np.unique(at[at >= 0], return_counts=True)
 
     def kind(self, words: Sequence[bytes]) -> int:
@@ -260,11 +263,39 @@ def _kind_words(texts: DataFrame, weights: np.ndarray) -> np.ndarray:
     return total.reshape(weights.shape)
 
 
+def _frequent_words(docs: DataFrame) -> list:
+    """The most frequent words of all texts and how often they occur.
+
+    A word that is frequent everywhere is frequent somewhere, so rare words need
+    not leave the tasks that meet them. Each count misses at most
+    ``KIND_WORD_SHARE`` of all words.
+    """
+    def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held = Counter()
+
+        def rows() -> pa.RecordBatch:
+            least = held.total() * KIND_WORD_SHARE
+            kept = {w: n for w, n in held.items() if n >= least}
+            held.clear()
+            return pa.record_batch({"word": pa.array(list(kept), pa.binary()),
+                                    "trained": pa.array(list(kept.values()), pa.int64())})
+
+        for batch in batches:
+            for text in batch["text"].cast(pa.binary()):
+                held.update(fold(text.as_py()).split())
+                if len(held) > HELD_WORDS:
+                    yield rows()
+        yield rows()
+
+    return (docs.select(F.col("text").cast("string")).mapInArrow(counted, "word binary, trained long")
+            .groupBy("word").agg(F.sum("trained").alias("trained"))
+            .orderBy(F.desc("trained"), "word").limit(KIND_WORDS).collect())
+
+
 def text_kinds(docs: DataFrame) -> Kinds:
     """Kinds of all texts of ``docs`` that are not ``apart``."""
     docs = docs.where("not apart and text is not null")
-    frequent = (_word_counts(docs, None).where(F.col("word") != F.lit(b" "))
-                .orderBy(F.desc("trained"), "word").limit(KIND_WORDS).collect())
+    frequent = _frequent_words(docs)
     kinds = Kinds([bytes(r["word"]) for r in frequent], np.zeros((len(frequent), KINDS)))
     if not frequent:
         return kinds
@@ -297,11 +328,10 @@ def text_kinds(docs: DataFrame) -> Kinds:
     return kinds
 
 
-def _word_counts(docs: DataFrame, kinds: Kinds | None) -> DataFrame:
+def _word_counts(docs: DataFrame, kinds: Kinds) -> DataFrame:
     """Each distinct word with its occurrences in training texts, by kind, and in all texts.
 
-    The end of a text counts as the word of a single space. Without ``kinds``
-    all training texts are of the first one.
+    The end of a text counts as the word of a single space.
     """
     sent = sent_to_workers(docs.sparkSession, kinds)
 
@@ -319,7 +349,7 @@ def _word_counts(docs: DataFrame, kinds: Kinds | None) -> DataFrame:
         for batch in batches:
             for text, apart in zip(batch["text"].cast(pa.binary()), batch["apart"].to_pylist()):
                 words = fold(text.as_py()).split()
-                counter = held[KINDS if apart else sent().kind(words) if kinds else 0]
+                counter = held[KINDS if apart else sent().kind(words)]
                 counter.update(words)
                 counter[b" "] += 1
                 if sum(map(len, held)) > HELD_WORDS:
@@ -357,6 +387,22 @@ def _fitted_lattice(words: DataFrame, pieces: Sequence[bytes]) -> Lattice:
     return lattice
 
 
+def _most_frequent(words: DataFrame) -> DataFrame:
+    """At most ``FREQUENT_WORDS`` rows, those with the greatest ``everywhere``.
+
+    The limit falls between powers of the eighth root of 2, so the words are
+    counted by power and never sorted.
+    """
+    power = F.floor(F.log2("everywhere") * 8)
+    least, taken = None, 0
+    for row in words.groupBy(power.alias("power")).count().orderBy(F.desc("power")).collect():
+        taken += row["count"]
+        if taken > FREQUENT_WORDS:
+            break
+        least = row["power"]
+    return words.where(power >= least) if least is not None else words.limit(0)
+
+
 def text_probabilities(docs: DataFrame, held_out: Column, piece_model: str) -> DataFrame:
     """Log10 probability of each whole text, learnt from the rows not ``held_out``.
 
@@ -411,7 +457,7 @@ def text_probabilities(docs: DataFrame, held_out: Column, piece_model: str) -> D
 
     scores = stage(words.mapInArrow(
         scored, "word binary, everywhere long, " + ", ".join(f"{v} double" for v in values)), "word-scores")
-    frequent = scores.orderBy(F.desc("everywhere"), "word").limit(FREQUENT_WORDS).collect()
+    frequent = _most_frequent(scores).collect()
     ends = counts.where(F.col("word") == F.lit(b" ")).first()
     end = valued(np.array([[ends[c] if ends else 0] for c in trained]), np.array([-np.inf if tokens else 0.0]))[:, 0]
     # The share of each kind among training texts, with one more text for each.
@@ -429,10 +475,10 @@ def text_probabilities(docs: DataFrame, held_out: Column, piece_model: str) -> D
             owner, text_of, rare, times, scored, own = [], [], [], [], [], []
             for i, text in enumerate(batch["text"].cast(pa.binary())):
                 found = fold(text.as_py()).split()
-                numbers: dict[bytes, int] = {}
-                local = np.fromiter((numbers.setdefault(w, len(numbers)) for w in found), np.int64,
-                                    len(found))
-                at = np.fromiter((places.get(w, -1) for w in numbers), np.int64, len(numbers))[local]
+                distinct = list(dict.fromkeys(found))
+                numbers = dict(zip(distinct, range(len(distinct))))
+                local = np.fromiter(map(numbers.__getitem__, found), np.int64, len(found))
+                at = np.fromiter(map(places.get, distinct, repeat(-1)), np.int64, len(distinct))[local]
                 right, share = recalled(local)
                 common = at >= 0
                 total = known[at[common], :2].sum(axis=0) + end[:2]
@@ -443,14 +489,15 @@ def text_probabilities(docs: DataFrame, held_out: Column, piece_model: str) -> D
                 kinds = (known[at[common & ~right], 2:].sum(axis=0) + end[2:]
                          + np.log10(1 - share[~right]).sum()
                          + np.log10(left + (1 - left) * again).sum(axis=0))
-                others = Counter(found[i] for i in np.flatnonzero(~common))
-                spelt = Counter(found[i] for i in np.flatnonzero(~common & ~right))
+                here = np.bincount(local[~common], minlength=len(distinct))
+                others = np.flatnonzero(here)
+                spelt = np.bincount(local[~common & ~right], minlength=len(distinct))
                 # No word holds a space, so this key meets none.
-                rare += [b" %d" % row, *others]
+                rare += [b" %d" % row, *map(distinct.__getitem__, others.tolist())]
                 owner += [row] * (1 + len(others))
                 text_of += [i] * (1 + len(others))
-                times += [0, *others.values()]
-                scored += [0, *(spelt[w] for w in others)]
+                times += [0, *here[others].tolist()]
+                scored += [0, *spelt[others].tolist()]
                 own += [[*total, *kinds, len(found) + 1.0], *[None] * len(others)]
                 row += 1
             at = pa.array(text_of, pa.int64())
