@@ -70,10 +70,11 @@ class Reader:
 
     def means(self, texts: Sequence[bytes]) -> np.ndarray:
         words = [t.split() for t in texts]
-        new = set().union(*words) - self.places.keys()
+        found = set().union(*words)
+        new = [w for w in found if w not in self.places]
         if len(new) + len(self.places) > CACHED_WORDS:
             self._forget()
-            new = set().union(*words)
+            new = list(found)
         if new:
             slots = np.array([word_slots(w) for w in new])
             self.places.update(zip(new, range(len(self.places), len(self.places) + len(new))))
@@ -183,11 +184,16 @@ class QualityModel:
         raw = [t.encode("utf-8") for t in texts]
         self.vectors = word_vectors(raw)
         values = np.array(labels)
-        means = Reader(self.vectors).means(raw)
+        means = self._means(Reader(self.vectors), raw)
         self.usual = means[values == 1].mean(axis=0) if values.any() else means.mean(axis=0)
-        self.network = Network(self.reader().means(raw), values)
+        self.network = Network(self._means(self.reader(), raw), values)
         self.shift = prior_shift(labels, share)
 
+    @staticmethod
+    def _means(reader: Reader, texts: Sequence[bytes]) -> np.ndarray:
+        """Means of all texts, a few at a time, so that few words are in memory at once."""
+        return np.concatenate([reader.means(texts[at:at + 50]) for at in range(0, len(texts), 50)])
+
     def reader(self) -> Reader:
         return Reader(self.vectors, self.usual)
 
