@@ -49,11 +49,12 @@ class Encoder:
     or digit from the marks behind it, so "word," takes the ids of "word" and ",".
     """
 
-    def __init__(self, vocabulary: str) -> None:
+    def __init__(self, vocabulary: str, cached_words: int = CACHED_WORDS) -> None:
         from tokenizers import Tokenizer
 
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         self.tokenizer = Tokenizer.from_str(vocabulary)
+        self.cached_words = cached_words
         self.known: dict[bytes, bytes] = {}
         self.earlier: dict[bytes, bytes] = {}
         self.sentence_ends = np.frombuffer(b"".join(self._ids([b".", b"!", b"?"])), dtype="<u4")
@@ -67,7 +68,7 @@ class Encoder:
         """Make the ids of ``words`` known."""
         # Subtracting sets of keys would walk all of them, and most words are known.
         new = [w for w in words if w not in self.known]
-        if len(self.known) + len(new) > CACHED_WORDS // 2:
+        if len(self.known) + len(new) > self.cached_words // 2:
             self.known, self.earlier = {}, self.known
             new = list(words)
         whole, marked = set(), {}
@@ -106,22 +107,21 @@ def choose_cuts(places: Sequence[int], penalties: Sequence[int], length: int,
     reach the last place: what lies behind the last cut is left open.
     """
     starts = [0, *places]
-    best, came = [0], [0]
-    queue = deque([0])  # starts within reach, cost plus place rising
-    for j in range(1, len(starts)):
-        while starts[j] - starts[queue[0]] > length:
+    reached, came = [0], [0]  # least cost up to each start plus its place
+    queue = deque([0])  # starts within reach, that sum rising
+    for j, (place, penalty) in enumerate(zip(places, penalties), 1):
+        while place - starts[queue[0]] > length:
             queue.popleft()
-        i = queue[0]
-        best.append(best[i] + length - (starts[j] - starts[i]) + penalties[j - 1])
-        came.append(i)
-        value = best[j] + starts[j]
-        while queue and best[queue[-1]] + starts[queue[-1]] >= value:
+        value = reached[queue[0]] + length + penalty
+        reached.append(value)
+        came.append(queue[0])
+        while queue and reached[queue[-1]] >= value:
             queue.pop()
         queue.append(j)
     at = len(starts) - 1
     if not final:
         at = min((i for i in range(len(starts)) if starts[-1] - starts[i] <= length),
-                 key=lambda i: best[i])
+                 key=lambda i: reached[i] - starts[i])
     cuts = []
     while at:
         cuts.append(at - 1)
@@ -185,7 +185,7 @@ class Packer:
 
 
 def pack_documents(docs: DataFrame, tokenizer_file: str, length: int = SEQUENCE_TOKENS,
-                   end_id: int = END_ID) -> DataFrame:
+                   end_id: int = END_ID, cached_words: int = CACHED_WORDS) -> DataFrame:
     """Pieces of ``docs``, placed in sequences of at most ``length`` tokens.
 
     ``docs`` needs ``doc_id`` and ``text``; other columns are ignored.
@@ -197,12 +197,16 @@ def pack_documents(docs: DataFrame, tokenizer_file: str, length: int = SEQUENCE_
     ``length``, ``token_ids`` (little-endian unsigned 32-bit integers),
     ``doc_tokens`` (of the whole document), ``sequence_id`` and ``offset`` in
     that sequence. An empty table gives an empty result.
+
+    ``cached_words`` is how many words a task remembers, at about 200 bytes
+    each; fewer save memory and cost time, and the result is the same.
     """
     with open(tokenizer_file, encoding="utf-8") as f:
         vocabulary = docs.sparkSession.sparkContext.broadcast(f.read())
 
     def packed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = once_per_process(f"encoder {tokenizer_file}", lambda: Encoder(vocabulary.value))
+        encoder = once_per_process(f"encoder {tokenizer_file} {cached_words}",
+                                   lambda: Encoder(vocabulary.value, cached_words))
         packer = Packer(length, end_id, TaskContext.get().partitionId() << 33)
 
         def pieces() -> pa.RecordBatch:
