@@ -48,7 +48,8 @@ def redact_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    return pack_documents(docs, tokenizer_file("word_bpe_49k.json"))
+    # Workers still hold memory of the stages before, so they remember fewer words here.
+    return pack_documents(docs, tokenizer_file("word_bpe_49k.json"), cached_words=400_000)
 
 
 STAGES = [
