@@ -14,9 +14,11 @@ the original comes back exactly.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from clickflow.llm.spans import computed, cut, pieces
+
 PARTS = "array<struct<type:string,text:string,ref:string,units:bigint>>"
 # Tokens of one unit: an image tile, a second of audio, a document page.
 UNIT_TOKENS = {"image": 256, "audio": 25, "document": 600}
@@ -75,26 +77,21 @@ def format_conversations(turns: DataFrame) -> DataFrame:
     files = F.filter(F.transform("parts", lambda p: F.struct(p["type"], p["ref"], p["tokens"])),
                      lambda p: p["tokens"].isNotNull())
     head = F.concat(F.lit("<s>[INST]"), escape(F.col("role")), F.lit("[/INST]"))
-    gathered = (visited.select("conv_id", F.struct(
-        "turn", "role", content.alias("content"), head.alias("head"), files.alias("files"))
-        .alias("turn"))
-        .groupBy("conv_id").agg(F.sort_array(F.collect_list("turn")).alias("turns")))
-
-    spans = "array<struct<start:bigint,length:bigint>>"
-    walked = F.aggregate(
-        "turns",
-        F.struct(F.lit(0).cast("bigint").alias("at"), F.array().cast(spans).alias("spans")),
-        lambda done, t: F.struct(
-            (done["at"] + F.length(t["head"]) + F.length(t["content"]) + 4).alias("at"),
-            F.when(t["role"] == "assistant", F.concat(done["spans"], F.array(F.struct(
-                (done["at"] + F.length(t["head"])).alias("start"),
-                F.length(t["content"]).cast("bigint").alias("length")))))
-            .otherwise(done["spans"]).cast(spans).alias("spans")))
+    turn = (visited.select("conv_id", "turn", "role", content.alias("content"), head.alias("head"),
+                           files.alias("files"))
+            .withColumn("length", (F.length("head") + F.length("content") + 4).cast("bigint")))
+    before = (Window.partitionBy("conv_id").orderBy("turn", "role", "content", "files")
+              .rowsBetween(Window.unboundedPreceding, -1))
+    placed = turn.withColumn("at", F.coalesce(F.sum("length").over(before), F.lit(0).cast("bigint")))
+    gathered = placed.groupBy("conv_id").agg(F.sort_array(F.collect_list(
+        F.struct("at", "role", "content", "head", "files"))).alias("turns"))
     return (gathered.select(
         "conv_id", F.size("turns").cast("bigint").alias("n_turns"),
         F.array_join(F.transform("turns", lambda t: F.concat(
             t["head"], t["content"], F.lit("</s>"))), "").alias("formatted"),
-        walked["spans"].alias("loss_spans"),
+        F.transform(F.filter("turns", lambda t: t["role"] == "assistant"), lambda t: F.struct(
+            (t["at"] + F.length(t["head"])).alias("start"),
+            F.length(t["content"]).cast("bigint").alias("length"))).alias("loss_spans"),
         F.flatten(F.transform("turns", lambda t: t["files"])).alias("attachments"))
         .withColumn("attachment_tokens", F.aggregate(
             "attachments", F.lit(0).cast("bigint"), lambda total, f: total + f["tokens"])))
@@ -112,5 +109,5 @@ def read_turns(formatted: Column | str) -> Column:
 def loss_text(formatted: Column | str, spans: Column | str) -> Column:
     """All text under the loss mask, unescaped."""
     formatted, spans = (F.col(c) if isinstance(c, str) else c for c in (formatted, spans))
-    return F.array_join(F.transform(spans, lambda s: unescape(
-        F.substring(formatted, (s["start"] + 1).cast("int"), s["length"].cast("int")))), "")
+    return computed(pieces(formatted), lambda text: F.array_join(F.transform(
+        spans, lambda s: unescape(cut(text, s["start"], s["length"]))), ""))

@@ -23,6 +23,7 @@ from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from clickflow.llm.spans import computed, cut, in_blocks, pieces, running
 from clickflow.session import stage
 
 KINDS = ("email", "ip", "card", "phone", "secret")
@@ -53,18 +54,18 @@ FEATURES = ("kind", "length", "digits", "capitals", "marks", "distinct", "luhn",
 
 def _matches(text: Column, pattern: str, kind: str) -> Column:
     """Spans of the leftmost matches of a pattern, in code points, end exclusive."""
-    found = F.regexp_extract_all(text, F.lit(pattern), F.lit(0))
-    gaps = F.slice(F.split(text, pattern, -1), 1, F.size(found))
-    walked = F.aggregate(
-        F.zip_with(gaps, found, lambda gap, f: F.struct(F.length(gap).alias("gap"), f.alias("f"))),
-        F.struct(F.lit(0).alias("at"), F.array().cast(SPANS).alias("spans")),
-        lambda done, m: F.struct(
-            (done["at"] + m["gap"] + F.length(m["f"])).alias("at"),
-            F.concat(done["spans"], F.array(F.struct(
-                F.lit(kind).alias("kind"), (done["at"] + m["gap"]).alias("start"),
-                (done["at"] + m["gap"] + F.length(m["f"])).alias("end"), m["f"].alias("found"))))
-            .cast(SPANS).alias("spans")))
-    return F.when(F.size(found) > 0, walked["spans"]).otherwise(F.array().cast(SPANS))
+    def placed(m: Column) -> Column:
+        # Each match ends where the gaps and matches up to it end.
+        sizes = F.zip_with(m["gaps"], m["found"], lambda gap, f: F.length(gap) + F.length(f))
+        ends = F.zip_with(running(sizes, lambda a, b: a + b), sizes, lambda before, size: before + size)
+        return F.zip_with(ends, m["found"], lambda end, f: F.struct(
+            F.lit(kind).alias("kind"), (end - F.length(f)).alias("start"), end.alias("end"),
+            f.alias("found"))).cast(SPANS)
+
+    return computed(F.regexp_extract_all(text, F.lit(pattern), F.lit(0)), lambda found: F.when(
+        F.size(found) > 0, computed(F.struct(
+            F.slice(F.split(text, pattern, -1), 1, F.size(found)).alias("gaps"), found.alias("found")), placed))
+        .otherwise(F.array().cast(SPANS)))
 
 
 def _digits(found: Column) -> Column:
@@ -91,12 +92,16 @@ def rule_spans(text: Column) -> Column:
 
 def _proposed(text: Column) -> Column:
     """Proposed spans with the text before them and the character behind them."""
+    def with_context(t: Column) -> Column:
+        return F.transform(t["spans"], lambda s: F.struct(
+            s["kind"], s["start"], s["end"], s["found"],
+            cut(t["pieces"], F.greatest(s["start"] - CONTEXT_CHARS, F.lit(0)),
+                F.least(s["start"], F.lit(CONTEXT_CHARS))).alias("before"),
+            cut(t["pieces"], s["end"], F.lit(1)).alias("after")))
+
     spans = F.concat(*[_matches(text, pattern, kind) for kind, pattern in PROPOSALS.items()])
-    return F.transform(spans, lambda s: F.struct(
-        s["kind"], s["start"], s["end"], s["found"],
-        F.substring(text, F.greatest(s["start"] - CONTEXT_CHARS, F.lit(0)) + 1,
-                    F.least(s["start"], F.lit(CONTEXT_CHARS))).alias("before"),
-        F.substring(text, s["end"] + 1, F.lit(1)).alias("after")))
+    return computed(spans, lambda found: computed(F.struct(
+        found.alias("spans"), F.when(F.size(found) > 0, pieces(text)).alias("pieces")), with_context))
 
 
 def _features(s: Column) -> dict[str, Column]:
@@ -212,8 +217,15 @@ def with_personal_data(docs: DataFrame, model: SpanModel | None) -> DataFrame:
         confirmed = F.coalesce(_confirmed(s), F.lit(False))
         return confirmed if model is None else confirmed | (model.margin(_features(s)) >= model.threshold)
 
-    accepted = F.filter(_proposed(text), lambda s: taken(s) & ~F.exists(
-        "rule_spans", lambda r: (r["start"] < s["end"]) & (s["start"] < r["end"])))
+    def overlap(r: Column, s: Column) -> Column:
+        return (r["start"] < s["end"]) & (s["start"] < r["end"])
+
+    # Blocks of spans are looked into only where they reach the proposal.
+    ruled = F.transform(in_blocks(F.col("rule_spans")), lambda b: F.struct(
+        F.array_min(F.transform(b, lambda r: r["start"])).alias("start"),
+        F.array_max(F.transform(b, lambda r: r["end"])).alias("end"), b.alias("spans")))
+    accepted = computed(ruled, lambda blocks: F.filter(_proposed(text), lambda s: taken(s) & ~F.exists(
+        blocks, lambda b: overlap(b, s) & F.exists(b["spans"], lambda r: overlap(r, s)))))
     added = F.transform(accepted, lambda s: F.struct(s["kind"], s["start"], s["end"], s["found"]))
     order = F.array(*map(F.lit, KINDS))
     ranked = F.transform(F.concat("rule_spans", added.cast(SPANS)), lambda s: F.struct(
@@ -228,13 +240,17 @@ def redacted(text: Column | str, spans: Column | str) -> Column:
     Where spans overlap, the first one stands for all that it reaches into.
     """
     text, spans = (F.col(c) if isinstance(c, str) else c for c in (text, spans))
+
+    def replaced(t: Column) -> Column:
+        # ``done`` is how far the spans before reach.
+        parts = F.zip_with(t["spans"], running(F.transform(t["spans"], lambda s: s["end"]),
+                                               lambda a, b: F.greatest(a, b)),
+                           lambda s, done: F.when(s["start"] >= done, F.concat(
+                               cut(t["pieces"], done, s["start"] - done), F.lit("["), s["kind"], F.lit("]")))
+                           .otherwise(F.lit("")))
+        end = F.array_max(F.transform(t["spans"], lambda s: s["end"]))
+        return F.concat(F.array_join(parts, ""), F.substring(text, end + 1, F.length(text)))
+
     ordered = F.array_sort(F.transform(spans, lambda s: F.struct(s["start"], s["end"], s["kind"])))
-    walked = F.aggregate(
-        ordered, F.struct(F.lit(0).alias("at"), F.lit("").alias("out")),
-        lambda done, s: F.struct(
-            F.greatest(done["at"], s["end"]).alias("at"),
-            F.when(s["start"] >= done["at"], F.concat(
-                done["out"], F.substring(text, done["at"] + 1, s["start"] - done["at"]),
-                F.lit("["), s["kind"], F.lit("]"))).otherwise(done["out"]).alias("out")))
-    return F.when(F.size(spans) > 0, F.concat(
-        walked["out"], F.substring(text, walked["at"] + 1, F.length(text)))).otherwise(text)
+    return F.when(F.size(spans) > 0, computed(F.struct(
+        ordered.alias("spans"), pieces(text).alias("pieces")), replaced)).otherwise(text)

@@ -4,7 +4,7 @@ import os
 import random
 import re
 import zlib
-from itertools import combinations
+from itertools import accumulate, combinations
 
 import numpy as np
 import pytest
@@ -21,6 +21,7 @@ from clickflow.llm.page_text import extract_main_text, page_blocks, shared_lines
 from clickflow.llm.personal_data import redacted, train_span_model, with_personal_data
 from clickflow.llm.phrase_fingerprints import likeness, phrase_ends, with_fingerprints
 from clickflow.llm.quality import train_quality, with_quality
+from clickflow.llm.spans import cut, pieces, running
 from clickflow.llm.toxicity import train_toxicity, with_toxicity
 
 SCHEMA = "doc_id long, text string, score string, spans string, key string, block string"
@@ -351,3 +352,36 @@ def test_chat_round_trip(spark):
     assert "see (image)(audio)</s>" in row["formatted"] and row["attachment_tokens"] == 2 * 256 + 25
     assert [a["ref"] for a in row["attachments"]] == ["a.png", "b.wav"]
     assert format_conversations(parts.limit(0)).count() == 0
+
+
+def test_spans_of_long_arrays_and_texts(spark):
+    rng = random.Random(11)
+    for n in (0, 1, 255, 256, 257, 3000):
+        numbers = [rng.randrange(50) for _ in range(n)]
+        row = spark.createDataFrame([(numbers,)], "n array<int>").select(
+            running(F.col("n"), lambda a, b: a + b).alias("sums"),
+            running(F.col("n"), lambda a, b: F.greatest(a, b)).alias("tops")).first()
+        assert row["sums"] == list(accumulate(numbers, initial=0))[:n]
+        assert row["tops"] == list(accumulate(numbers, max, initial=0))[:n]
+    for text in ("", "é\n", "".join(rng.choices("aé😀\n", k=5000))):
+        spans = [(a, rng.randrange(len(text) - a + 1)) for a in range(0, len(text) + 1, 97)]
+        got = spark.createDataFrame([(text, spans)], "t string, s array<struct<a:int,n:int>>").select(
+            pieces(F.col("t")).alias("p"), "s").select(
+            F.transform("s", lambda s: cut(F.col("p"), s["a"], s["n"])).alias("cut")).first()["cut"]
+        assert got == [text[a:a + n] for a, n in spans]
+
+
+def test_very_many_spans_in_one_text(spark):
+    # Made up for the test: one text with 30,000 addresses, one conversation of 30,000 turns.
+    n = 30_000
+    text = " ".join(f"a{i}@b.example," for i in range(n))
+    row = (with_personal_data(spark.createDataFrame([(1, text)], "doc_id long, text string"), None)
+           .select("spans", redacted("text", "spans").alias("clean")).first())
+    assert row["clean"] == " ".join(["[email],"] * n)
+    assert all(text[s["start"]:s["end"]] == s["found"] for s in row["spans"])
+    turns = spark.range(n).select(
+        F.lit(1).alias("conv_id"), F.col("id").alias("turn"), F.concat(F.lit("t"), "id").alias("text"),
+        F.when(F.col("id") % 2 == 0, "user").otherwise("assistant").alias("role"))
+    row = (format_conversations(turns.withColumn("parts", text_part("text")))
+           .select("n_turns", loss_text("formatted", "loss_spans").alias("loss")).first())
+    assert row["n_turns"] == n and row["loss"] == "".join(f"t{i}" for i in range(1, n, 2))
