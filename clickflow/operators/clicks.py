@@ -184,6 +184,23 @@ def product_views_daily(events: DataFrame) -> DataFrame:
                  F.count(F.lit(1)).alias("events")))
 
 
+def trending_products_hourly(events: DataFrame, top: int = 10) -> DataFrame:
+    """In every hour, the products with most visitors above their average of the 24 hours before."""
+    visits = events.where(F.col("user_id").isNotNull() & F.col("timestamp").isNotNull()
+                          & F.col("page_url").startswith("/product/"))
+    hours = (visits.groupBy(F.date_trunc("hour", "timestamp").alias("hour_start"),
+                            product_slug(F.col("page_url")).alias("product"))
+             .agg(F.count_distinct("user_id").alias("visitors")))
+    day_before = (Window.partitionBy("product").orderBy((F.unix_seconds("hour_start") / 3600).cast("long"))
+                  .rangeBetween(-24, -1))
+    rise = 24 * F.col("visitors") - F.col("previous_visitors")  # times 24, so that it is exact
+    ranked = Window.partitionBy("hour_start").orderBy(F.desc("rise"), "product")
+    return (hours.withColumn("previous_visitors", F.coalesce(F.sum("visitors").over(day_before), F.lit(0)))
+            .withColumn("rise", rise).where("rise > 0")
+            .withColumn("rank", F.row_number().over(ranked)).where(F.col("rank") <= top)
+            .select("hour_start", "rank", "product", "visitors", "previous_visitors"))
+
+
 def _daily_user_counts(events: DataFrame, only_clicks: bool) -> DataFrame:
     rows = events.where(F.col("timestamp").isNotNull())
     if only_clicks:

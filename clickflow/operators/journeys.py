@@ -11,7 +11,8 @@ from pyspark.sql import functions as F
 
 from clickflow.functions.urls import url_site
 from clickflow.operators.clicks import DAY_US, HOUR_US, is_action
-from clickflow.operators.ordered import time_bucket, with_latest
+from clickflow.operators.ordered import numbered, time_bucket, with_latest
+from clickflow.session import stage
 
 
 def _known(events: DataFrame) -> DataFrame:
@@ -96,3 +97,24 @@ def ordered_funnel(events: DataFrame, window_us: int = HOUR_US) -> DataFrame:
             .agg(F.count(F.lit(1)).alias("viewers"), F.count_if(F.col("step") < 2).alias("carters"),
                  F.count_if(F.col("step") < 1).alias("buyers"))
             .withColumn("conversion", F.col("buyers") / F.col("viewers")))
+
+
+def loyalty_scores(events: DataFrame) -> DataFrame:
+    """Buyers scored from 1 to 5 by how recently and how often they bought.
+
+    A score is the fifth of all buyers into which the share of those with an
+    earlier last purchase, or with fewer purchases, falls. Equal buyers have
+    equal scores.
+    """
+    buyers = stage(_known(events).where(is_action("purchase")).groupBy("user_id")
+                   .agg(F.max("timestamp").alias("last_purchase"), F.count(F.lit(1)).alias("purchases")),
+                   "buyers")
+    total = max(buyers.count(), 1)
+
+    def scores(value: str, name: str) -> DataFrame:
+        below = numbered(buyers.select(value), [value]).groupBy(value).agg(F.min("position").alias("below"))
+        return below.select(value, F.expr(f"int(1 + 5 * below div {total})").alias(name))
+
+    return (buyers.join(scores("last_purchase", "recency_score"), "last_purchase")
+            .join(scores("purchases", "frequency_score"), "purchases")
+            .select("user_id", "last_purchase", "purchases", "recency_score", "frequency_score"))

@@ -100,3 +100,24 @@ def with_latest(df: DataFrame, keys: Sequence[str], order: Sequence[str], bucket
             .join(earlier, [*keys, "_bucket"])
             .withColumn(name, F.coalesce("_latest", "_earlier"))
             .drop("_bucket", "_value", "_latest", "_earlier"))
+
+
+def with_running_total(df: DataFrame, keys: Sequence[str], order: Sequence[str], bucket: Column,
+                       value: Column, name: str) -> DataFrame:
+    """Attach the sum of ``value`` up to and including each row within its key, in ``order``.
+
+    ``bucket`` must never decrease along ``order``. Sums run inside each
+    (key, bucket) and start from those of the buckets before, one row each.
+    """
+    keys, order = list(keys), list(order)
+    rows = df.withColumns({"_bucket": bucket, "_value": value})
+    inside = (Window.partitionBy(*keys, "_bucket").orderBy(*order)
+              .rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    before = (Window.partitionBy(*keys).orderBy("_bucket")
+              .rowsBetween(Window.unboundedPreceding, -1))
+    earlier = (rows.groupBy(*keys, "_bucket").agg(F.sum("_value").alias("_sum"))
+               .select(*keys, "_bucket", F.coalesce(F.sum("_sum").over(before), F.lit(0)).alias("_earlier")))
+    return (rows.withColumn("_inside", F.sum("_value").over(inside))
+            .join(earlier, [*keys, "_bucket"])
+            .withColumn(name, F.col("_earlier") + F.col("_inside"))
+            .drop("_bucket", "_value", "_inside", "_earlier"))

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from clickflow.functions.decode import value_length
-from clickflow.operators.ordered import time_bucket
+from clickflow.operators.ordered import time_bucket, with_running_total
 
 OFFSET_BLOCK = 1024
 MINUTE_US = 60 * 1_000_000
@@ -162,6 +162,34 @@ def commit_ranges(commits: DataFrame, records: DataFrame) -> DataFrame:
                     (F.col("end_offset") < F.col("start_offset")).alias("rewind")))
 
 
+def repaired_click_counts(commits: DataFrame, clicks: DataFrame, block: int = OFFSET_BLOCK) -> DataFrame:
+    """How often each consumer group counted each user's clicks, and how often it should have.
+
+    ``commits`` are those of the topic of ``clicks`` (partition, offset,
+    user_id; no record twice). A group reads the offsets from its previous
+    commit up to this one, so after a move backwards it reads some again. How
+    often it read an offset is a running total over the ends of its ranges;
+    ranges are never joined with the clicks inside them.
+    """
+    ranges = _with_previous_commit(commits).select(
+        "group_id", "partition", F.coalesce("previous_offset", F.lit(0)).cast("long").alias("start"),
+        F.col("next_offset").alias("end")).where(F.col("end") > F.col("start"))
+    edges = (ranges.select("group_id", "partition", F.explode(F.array(
+        F.struct(F.col("start").alias("offset"), F.lit(1).alias("change")),
+        F.struct(F.col("end").alias("offset"), F.lit(-1).alias("change")))).alias("edge"))
+        .groupBy("group_id", "partition", "edge.offset").agg(F.sum("edge.change").alias("change")))
+    groups = ranges.select("group_id", "partition").distinct()
+    # At the same offset the edge sorts first: a range holds its start, not its end.
+    points = (edges.withColumns({"user_id": F.lit(None).cast("int"), "click": F.lit(0)})
+              .unionByName(clicks.select("partition", "offset", "user_id").join(groups, "partition")
+                           .withColumns({"change": F.lit(0).cast("long"), "click": F.lit(1)})))
+    reads = with_running_total(points, ["group_id", "partition"], ["offset", "click"],
+                               F.floor(F.col("offset") / block), F.col("change"), "reads")
+    return (reads.where("click = 1 and reads > 0").groupBy("group_id", "user_id")
+            .agg(F.sum("reads").alias("counted"), F.count(F.lit(1)).alias("total_clicks"))
+            .withColumn("excess", F.col("counted") - F.col("total_clicks")))
+
+
 def last_offset_as_of(records: DataFrame, points: DataFrame) -> DataFrame:
     """For each point (id, topic, partition, t): the largest offset whose broker
     time is at or before t, or null.

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from clickflow.functions.clicks import click_events, parse_clicks
 from clickflow.functions.urls import page_path
 from clickflow.operators import clicks as ops
-from clickflow.operators import journeys, quality, related, scoring, sessions
+from clickflow.operators import journeys, quality, related, scoring, sessions, topics
 from clickflow.operators.graph import connected_components, pagerank
 from clickflow.operators.sketches import heavy_hitters
 from clickflow.schemas import DECLARED_CLICK_FIELDS
@@ -16,7 +16,7 @@ from clickflow.functions.decode import value_text
 from clickflow.session import prepare, run_dir, scratch_root, stage
 from clickflow.sinks.tables import replace_table, write_table
 from clickflow.sinks.topics import numbered_once, round_robin_messages, write_topic
-from clickflow.sources.tables import read_table, table_path
+from clickflow.sources.tables import CLICK_TOPIC, read_table, table_path
 from clickflow.sources.topics import read_topic
 
 EVENT_COLUMNS = ("user_id", "timestamp", "page_url", "action", "duration_ms")
@@ -312,6 +312,27 @@ def purchase_attribution(spark: SparkSession, root: str) -> DataFrame:
     return journeys.purchase_attribution(stage(ops.dedupe_by_event_id(parsed, columns), "deduped-events"))
 
 
+def buyer_loyalty_scores(spark: SparkSession, root: str) -> DataFrame:
+    """Every buyer scored from 1 to 5 by how recently and how often they bought."""
+    parsed = parse_clicks(_clicks(spark, root), ("user_id", "timestamp", "action", "event_id"),
+                          keep=("partition", "offset", "broker_time"))
+    return journeys.loyalty_scores(ops.dedupe_by_event_id(
+        parsed, ("partition", "offset", "user_id", "timestamp", "action")))
+
+
+def trending_products_hourly(spark: SparkSession, root: str) -> DataFrame:
+    """The ten products of every hour that draw most visitors beyond their recent average."""
+    return ops.trending_products_hourly(
+        click_events_undeduped(spark, root, ("user_id", "timestamp", "page_url")))
+
+
+def click_counts_repair(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Corrected click counts of consumers that read offsets again, written to a table."""
+    clicks = _events(spark, root, ("user_id", "action")).where(F.col("action") == "click")
+    commits = read_table(spark, root, "consumer_commits").where(F.col("topic") == CLICK_TOPIC)
+    return write_table(topics.repaired_click_counts(commits, clicks), out or run_dir(spark, "click-repair"))
+
+
 def user_retention_cohorts(spark: SparkSession, root: str) -> DataFrame:
     """Of the users first seen on a day, how many are active again on each later day."""
     return journeys.retention_cohorts(click_events_undeduped(spark, root, ("user_id", "timestamp")))
