@@ -2,47 +2,23 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from math import ceil
 
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
-def _misra_gries(k: int):
-    def summarize(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        counters: dict = {}
-        seen = 0
-        for batch in batches:
-            items = batch["item"].dropna()
-            seen += len(items)
-            for item, c in items.value_counts().items():
-                counters[item] = counters.get(item, 0) + int(c)
-            if len(counters) > k:
-                cut = sorted(counters.values(), reverse=True)[k]
-                counters = {i: c - cut for i, c in counters.items() if c > cut}
-        yield pd.DataFrame({"item": list(counters.keys()) + [None],
-                            "count": list(counters.values()) + [0],
-                            "seen": [0] * len(counters) + [seen]})
-    return summarize
-
-
-def heavy_hitters(items: DataFrame, column: str, k: int = 2000,
+def heavy_hitters(items: DataFrame, column: str, tracked: int = 10_000,
                   report_share: float = 0.0075) -> DataFrame:
-    """Items above ``report_share`` of all rows, from Misra-Gries summaries.
+    """Items above ``report_share`` of all rows, from Spark's frequent-items sketch.
 
-    Every input partition keeps at most ``k`` counters (decrementing all of
-    them by the (k+1)-th largest when full), so memory per task is bounded.
-    Summaries are merged by adding counters; each estimate is at most the
-    true count and at least the true count minus total/(k+1). Returns
-    (item, count_est).
+    Every task tracks at most ``tracked`` items, which keeps an estimate
+    within about 3.5 / ``tracked`` of all rows. Null items are ignored.
+    Returns (item, count_est).
     """
-    summaries = (items.select(F.col(column).cast("string").alias("item"))
-                 .mapInPandas(_misra_gries(k), "item string, count long, seen long"))
-    merged = (summaries.groupBy("item")
-              .agg(F.sum("count").alias("count_est"), F.sum("seen").alias("seen"))
-              .checkpoint())
-    total = merged.agg(F.sum("seen")).first()[0] or 0
-    return (merged.where(F.col("item").isNotNull()
-                         & (F.col("count_est") > F.lit(total * report_share)))
+    top = F.call_function("approx_top_k", F.col(column), F.lit(ceil(1 / report_share)), F.lit(tracked))
+    return (items.where(F.col(column).isNotNull())
+            .agg(F.count(F.lit(1)).alias("total"), top.alias("top"))
+            .select("total", F.inline("top").alias("item", "count_est"))
+            .where(F.col("count_est") > F.col("total") * report_share)
             .select(F.col("item").alias(column), "count_est"))

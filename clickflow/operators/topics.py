@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from clickflow.functions.decode import value_length
-from clickflow.operators.ordered import time_bucket, with_running_total
+from clickflow.operators.ordered import time_bucket, with_previous, with_running_total
 
 OFFSET_BLOCK = 1024
 MINUTE_US = 60 * 1_000_000
@@ -101,8 +101,9 @@ def backlog(commits: DataFrame, records: DataFrame) -> DataFrame:
 
 
 def _with_previous_commit(commits: DataFrame) -> DataFrame:
-    w = Window.partitionBy("group_id", "topic", "partition").orderBy("committed_at", "commit_id")
-    return commits.withColumn("previous_offset", F.lag("next_offset").over(w))
+    return (with_previous(commits, ["group_id", "topic", "partition"], ["committed_at", "commit_id"],
+                          time_bucket(F.col("committed_at"), 60 * MINUTE_US), ["next_offset"])
+            .withColumnRenamed("prev_next_offset", "previous_offset"))
 
 
 def rewinds(commits: DataFrame) -> DataFrame:
@@ -129,9 +130,9 @@ def offsets_below(records: DataFrame, points: DataFrame, block: int = OFFSET_BLO
                            F.lit(None).cast("long").alias("id"))
              .unionByName(pts.select("topic", "partition", "block", F.lit(0).alias("kind"),
                                      F.lit(0).cast("long").alias("n"), "id")))
-    w = (Window.partitionBy("topic", "partition").orderBy("block", "kind")
-         .rowsBetween(Window.unboundedPreceding, -1))
-    before = (marks.withColumn("before", F.coalesce(F.sum("n").over(w), F.lit(0)))
+    # Points count nothing themselves and sort before the records of their own block.
+    before = (with_running_total(marks, ["topic", "partition"], ["block", "kind"],
+                                 F.floor(F.col("block") / block), F.col("n"), "before")
               .where(F.col("kind") == 0).select("id", "before"))
     inside = (pts.join(blocks, ["topic", "partition", "block"], "left")
               .select("id", F.coalesce(F.expr("size(filter(offs, o -> o < x))"), F.lit(0))

@@ -257,8 +257,7 @@ def page_rank_transitions(spark: SparkSession, root: str) -> DataFrame:
 
 
 def page_heavy_hitters_approx(spark: SparkSession, root: str) -> DataFrame:
-    """Most clicked page paths from bounded-memory Misra-Gries summaries."""
-    scratch_root(spark)
+    """Most clicked page paths from a bounded-memory summary."""
     clicks = (_events(spark, root, ("page_url", "action"))
               .where((F.col("action") == "click") & F.col("page_url").isNotNull())
               .select(page_path(F.col("page_url")).alias("page_path")))
