@@ -1,10 +1,11 @@
 """Main text of web pages, by markup and by differencing neighbouring pages.
 
 A page is read as blocks of text. Markup tells much of what is not content:
-menus, forms, scripts, adverts, comments. Where a page declares its article,
-that is the text. Where it does not, pages next to each other by URL path on
-the same host are compared: their lines are aligned by longest common
-subsequence, and shared lines belong to the site's template and go.
+menus, forms, scripts, adverts, comments. Pages next to each other by URL path
+on the same host are then compared: lines are aligned by longest common
+subsequence, and those shared with the site's template go. A page that declares
+its article shows the template around it; without one, all that neighbours
+share is template.
 """
 
 from __future__ import annotations
@@ -13,6 +14,7 @@ import re
 from bisect import bisect_left
 from collections.abc import Collection, Iterator, Sequence
 from html import unescape
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -40,35 +42,47 @@ toolbar pagination search login complementary contentinfo""".split())
 BLOCKS = frozenset("""address article aside blockquote body caption dd details dialog div dl dt fieldset
 figcaption figure footer form h1 h2 h3 h4 h5 h6 head header hr html li main menu nav ol p pre section
 summary table tbody td tfoot th thead tr ul""".split())
+HEADINGS = ("h1", "h2", "h3", "h4", "h5", "h6")
 VOID = frozenset("area base br col embed hr img input link meta source track wbr".split())
 # "no-sidebar" and the like say what an element has around it, not what it is.
 ABOUT_OTHERS = re.compile(r"(?<![a-z0-9])(?:no|has|with|without|hide)[-_][a-z0-9]+")
 
 
-def page_blocks(html: str) -> tuple[list[str], bool]:
-    """Blocks of a page's text in order, and whether they are a declared article.
+class Page(NamedTuple):
+    """Blocks of a page in order: those of its text, and those around a declared article."""
+
+    text: list[str]
+    declared: bool
+    headings: set[int]  # places in the text of an article
+    around: list[str]  # without marked elements: a site marks those on every page
+    covered: list[tuple[int, tuple[int, ...]]]
+
+
+def page_blocks(html: str) -> Page:
+    """The blocks of a page's text, and whether they are a declared article.
 
     Blocks have their character references decoded and white space collapsed.
     Without a declared article all blocks outside marked elements count. Where
     the only articles are in marked elements, the longest one is the page's
     article, unless a block outside is longer.
     """
-    blocks, declared, covered = _read(html, frozenset())
-    if covered and not declared:
-        article, _, _ = _read(html, max(covered)[1])
-        if sum(map(len, article)) > max(map(len, blocks), default=0):
-            return article, True
-    return blocks, declared
+    page = _read(html, frozenset())
+    if page.covered and not page.declared:
+        uncovered = _read(html, max(page.covered)[1])
+        if sum(map(len, uncovered.text)) > max(map(len, page.text), default=0):
+            return uncovered._replace(declared=True)
+    return page
 
 
-def _read(html: str, shown: Collection[int]) -> tuple[list[str], bool, list[tuple[int, tuple[int, ...]]]]:
-    """Blocks, whether they are an article, and the articles that marked elements cover.
+def _read(html: str, shown: Collection[int]) -> Page:
+    """The page with the articles that marked elements cover.
 
     Each covered article is its length in the page and the places of the marked
     elements around it. Elements at the places ``shown`` are not left out.
     """
-    everything: list[str] = []
+    around: list[str] = []
     article: list[str] = []
+    headings: set[int] = set()
     chunks: list[str] = []
     stack: list[tuple[str, bool, bool, int]] = []  # name, left out, article, place
     covered: list[tuple[int, tuple[int, ...]]] = []
@@ -79,7 +93,9 @@ def _read(html: str, shown: Collection[int]) -> tuple[list[str], bool, list[tupl
     def end_block() -> None:
         if chunks:
             if text := " ".join("".join(chunks).split()):
-                (article if inside else everything).append(text)
+                if inside and last(*HEADINGS) is not None:
+                    headings.add(len(article))
+                (article if inside else around).append(text)
             chunks.clear()
 
     def close(depth: int, end: int) -> None:
@@ -131,7 +147,7 @@ def _read(html: str, shown: Collection[int]) -> tuple[list[str], bool, list[tupl
         chunks.append(unescape(html[at:]))
     end_block()
     close(0, len(html))
-    return (article, True, covered) if declared else (everything, False, covered)
+    return Page(article if declared else around, declared, headings, around, covered)
 
 
 def shared_lines(one: Sequence[int], other: Sequence[int]) -> set[int]:
@@ -165,27 +181,49 @@ def _line_hashes(blocks: Sequence[str]) -> np.ndarray:
 
 
 def _outlined(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Line hashes of the pages that declare no article."""
+    """Line hashes of each page's text, and of what stands around its article if it declares one.
+
+    Lines of an article that cannot be the template's are null: headings, which
+    other pages quote in links, and lines that the page has around it as well.
+    """
     for batch in batches:
-        lines = []
+        lines, around = [], []
         for html in batch["html"]:
-            blocks, declared = page_blocks(html.as_py() or "")
-            lines.append(None if declared or not blocks else _line_hashes(blocks))
+            page = page_blocks(html.as_py() or "")
+            own, outer = _line_hashes(page.text).tolist(), None
+            if page.declared:
+                outer = _line_hashes(page.around).tolist()
+                template = set(outer)
+                own = [None if i in page.headings or line in template else line for i, line in enumerate(own)]
+            lines.append(own if own or outer else None)
+            around.append(outer)
         yield pa.RecordBatch.from_arrays(
-            [batch["key"], batch["host"], batch["path"], pa.array(lines, pa.list_(pa.int64()))],
-            names=["key", "host", "path", "lines"])
+            [batch["key"], batch["host"], batch["path"],
+             *(pa.array(c, pa.list_(pa.int64())) for c in (lines, around))],
+            names=["key", "host", "path", "lines", "around"])
+
+
+def template_places(lines: Sequence[int | None], around: Sequence[int] | None,
+                    neighbours: Sequence[dict]) -> set[int]:
+    """Places of a page's ``lines`` that belong to the template of its neighbours.
+
+    Each neighbour has its own ``lines`` and ``around``, which is null without a
+    declared article. A line of a declared article goes only if two neighbours
+    have it around theirs, so copied and quoted articles stay whole.
+    """
+    if around is not None:
+        shared = [shared_lines(lines, n["around"]) for n in neighbours if n["around"] is not None]
+        return shared[0] & shared[1] if len(shared) == 2 else set()
+    # A copy says nothing about the template.
+    return set().union(*(shared_lines(lines, n["lines"] if n["around"] is None else n["around"])
+                         for n in neighbours if n["lines"] != lines))
 
 
 def _template_lines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Places of the lines that a page shares with the page before or after it."""
+    """Places of the lines that a page shares with the template of the pages before and after it."""
     for batch in batches:
-        cuts = []
-        for lines, before, after in zip(*(batch[c].to_pylist() for c in ("lines", "before", "after"))):
-            shared = set()
-            for other in (before, after):
-                if other and other != lines:  # a copy says nothing about the template
-                    shared |= shared_lines(lines, other)
-            cuts.append(sorted(shared))
+        cuts = [sorted(template_places(lines, around, [n for n in neighbours if n])) for lines, around, *neighbours
+                in zip(*(batch[c].to_pylist() for c in ("lines", "around", "before", "after")))]
         yield pa.RecordBatch.from_arrays([batch["key"], pa.array(cuts, pa.list_(pa.int32()))],
                                          names=["key", "cut"])
 
@@ -194,8 +232,8 @@ def extract_main_text(pages: DataFrame) -> DataFrame:
     """Main text of each row of ``pages`` (page_id, url, html).
 
     Returns ``page_id``, ``url`` and ``text``: the blocks of the page that are
-    neither marked as something else nor shared with a neighbouring page,
-    joined by spaces. A null or empty page has an empty text. A page without
+    neither marked as something else nor shared with the template of neighbouring
+    pages, joined by spaces. A null or empty page has an empty text. A page without
     neighbours on its host, or whose neighbours are copies of it, keeps all
     unmarked lines. Repeated rows each have their text; a null url forms a
     host of its own. Other columns are ignored.
@@ -206,13 +244,14 @@ def extract_main_text(pages: DataFrame) -> DataFrame:
     outlines = keyed.select(
         "key", "html", F.lower(F.regexp_extract(address, r"^(?:[a-zA-Z]+:)?//([^/?#]*)", 1)).alias("host"),
         F.regexp_extract(address, r"^(?:(?:[a-zA-Z]+:)?//[^/?#]*)?([^?#]*)", 1).alias("path")).mapInArrow(
-        _outlined, "key long, host string, path string, lines array<long>")
+        _outlined, "key long, host string, path string, lines array<long>, around array<long>")
     placed = stage(numbered(outlines.where("lines is not null").dropDuplicates(["key"]),
                             ["host", "path", "key"]), "page-outlines")
-    before = placed.select((F.col("position") + 1).alias("position"), "host", F.col("lines").alias("before"))
-    after = placed.select((F.col("position") - 1).alias("position"), "host", F.col("lines").alias("after"))
+    outline = F.struct("lines", "around")
+    before = placed.select((F.col("position") + 1).alias("position"), "host", outline.alias("before"))
+    after = placed.select((F.col("position") - 1).alias("position"), "host", outline.alias("after"))
     cuts = stage(placed.join(before, ["position", "host"], "left").join(after, ["position", "host"], "left")
-                 .select("key", "lines", "before", "after")
+                 .select("key", "lines", "around", "before", "after")
                  .mapInArrow(_template_lines, "key long, cut array<int>").where("size(cut) > 0"),
                  "page-template-lines")
 
@@ -220,7 +259,7 @@ def extract_main_text(pages: DataFrame) -> DataFrame:
         for batch in batches:
             texts = []
             for html, cut in zip(batch["html"], batch["cut"].to_pylist()):
-                blocks, _ = page_blocks(html.as_py() or "")
+                blocks = page_blocks(html.as_py() or "").text
                 gone = set(cut or ())
                 texts.append(" ".join(b for i, b in enumerate(blocks) if i not in gone))
             yield pa.RecordBatch.from_arrays([batch["page_id"], batch["url"], pa.array(texts, pa.string())],

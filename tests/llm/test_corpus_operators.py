@@ -245,6 +245,19 @@ def test_page_text(spark):
     assert extract_main_text(pages).count() == len(rows)
 
 
+def test_template_lines_in_articles_go(spark):
+    """An unmarked notice inside one article stands around those of both neighbours; marked adverts say nothing."""
+    page = "<nav>Home</nav><article><h1>{0}</h1><p>Text {0}</p>{1}</article>{2}"
+    letter = "<p>Get our letter</p>"
+    rows = [(1, "//h/1", page.format("One", "", letter + "<div>Two</div><p class='ad'>Buy now")),
+            (2, "//h/2", page.format("Two", letter + "<p>Buy now</p><p>Shared words</p>", "")),
+            (3, "//h/3", page.format("Three", "<p>Shared words</p>", "<div>Two</div><p class='ad'>Buy now</p>" + letter)),
+            (4, "//h/4", "<p>Get our letter</p><p>Text Four</p>")]
+    pages = spark.createDataFrame(rows, "page_id long, url string, html string")
+    assert {r["page_id"]: r["text"] for r in extract_main_text(pages).collect()} == {
+        1: "One Text One", 2: "Two Text Two Buy now Shared words", 3: "Three Text Three Shared words", 4: "Text Four"}
+
+
 @pytest.mark.parametrize("html, text", [
     ("<div class='content no-sidebar'><article>Body text</article></div><footer>Foot</footer>", "Body text"),
     ("<div class='search banner'><article>Body text</article></div><div>Foot</div>", "Body text"),
