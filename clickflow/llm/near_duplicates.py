@@ -44,8 +44,7 @@ def _permutations() -> tuple[np.ndarray, np.ndarray]:
     def make() -> tuple[np.ndarray, np.ndarray]:
         rng = np.random.default_rng(20)
         width = ROWS * BANDS
-        scatter = rng.permutation(UNIVERSE).astype(np.uint32)
-        ranks = rng.permutation(UNIVERSE).astype(np.uint32)
+        scatter, ranks = (rng.permutation(np.arange(UNIVERSE, dtype=np.uint32)) for _ in range(2))
         return scatter, np.lib.stride_tricks.sliding_window_view(
             np.concatenate([ranks, ranks[:width - 1]]), width)
 
@@ -114,14 +113,12 @@ def _links(sets: list[np.ndarray], left: np.ndarray, right: np.ndarray,
     order = np.argsort(codes, kind="stable")
     codes, members = codes[order], members[order]
     common = np.zeros((len(left), len(right)), dtype=np.float32)
-    width = max(64, 4_000_000 // len(sets))
+    width = max(64, 1_000_000 // len(sets))
     for at in range(0, int(shared.sum()), width):
         a, b = np.searchsorted(codes, [at, at + width])
         present = np.zeros((len(sets), width), dtype=np.float32)
         present[members[a:b], codes[a:b] - at] = 1
         common += present[left] @ present[right].T
-    both = common.astype(np.int64)
-    union = sizes[left][:, None] + sizes[right][None, :] - both
     parent = np.arange(len(sets))
 
     def root(i: int) -> int:
@@ -131,12 +128,13 @@ def _links(sets: list[np.ndarray], left: np.ndarray, right: np.ndarray,
         return i
 
     found = []
-    for i, j in zip(*np.nonzero(100 * both >= percent * union)):
-        a, b = int(left[i]), int(right[j])
-        x, y = root(a), root(b)
-        if x != y:
-            parent[x] = y
-            found.append((a, b))
+    for a, row in zip(left.tolist(), common):
+        both = row.astype(np.int64)
+        for b in right[100 * both >= percent * (sizes[a] + sizes[right] - both)].tolist():
+            x, y = root(a), root(b)
+            if x != y:
+                parent[x] = y
+                found.append((a, b))
     return found
 
 

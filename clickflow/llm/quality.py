@@ -32,6 +32,9 @@ HIDDEN = 32
 EPOCHS = 60
 USUAL_WORDS = 4
 CACHED_WORDS = 100_000
+# Texts and new words that are in work at once.
+TEXTS_AT_ONCE = 50
+WORDS_AT_ONCE = 5000
 
 PARTS = re.compile(rb"^([\x21-\x2f\x3a-\x40\x5b-\x60\x7b-\x7e]*)(.*?)"
                    rb"([\x21-\x2f\x3a-\x40\x5b-\x60\x7b-\x7e]*)$", re.DOTALL)
@@ -62,23 +65,26 @@ class Reader:
     def __init__(self, vectors: np.ndarray, usual: np.ndarray | None = None) -> None:
         self.vectors = vectors
         self.usual = np.zeros(vectors.shape[1], np.float32) if usual is None else usual
-        self._forget()
-
-    def _forget(self) -> None:
         self.places: dict[bytes, int] = {}
-        self.known = np.empty((0, self.vectors.shape[1]), dtype=np.float32)
+        self.known = np.empty((0, vectors.shape[1]), dtype=np.float32)  # filled as far as there are places
 
     def means(self, texts: Sequence[bytes]) -> np.ndarray:
         words = [t.split() for t in texts]
         found = set().union(*words)
         new = [w for w in found if w not in self.places]
         if len(new) + len(self.places) > CACHED_WORDS:
-            self._forget()
+            self.places.clear()
             new = list(found)
         if new:
-            slots = np.array([word_slots(w) for w in new])
-            self.places.update(zip(new, range(len(self.places), len(self.places) + len(new))))
-            self.known = np.concatenate([self.known, self.vectors[slots].sum(axis=1)])
+            first = len(self.places)
+            self.places.update(zip(new, range(first, first + len(new))))
+            if len(self.places) > len(self.known):
+                grown = np.empty((max(len(self.places), CACHED_WORDS), self.vectors.shape[1]), np.float32)
+                grown[:first] = self.known[:first]
+                self.known = grown
+            for at in range(0, len(new), WORDS_AT_ONCE):
+                slots = np.array([word_slots(w) for w in new[at:at + WORDS_AT_ONCE]])
+                self.known[first + at:first + at + len(slots)] = self.vectors[slots].sum(axis=1)
         out = np.tile(self.usual, (len(texts), 1))
         for i, found in enumerate(words):
             if found:
@@ -192,7 +198,8 @@ class QualityModel:
     @staticmethod
     def _means(reader: Reader, texts: Sequence[bytes]) -> np.ndarray:
         """Means of all texts, a few at a time, so that few words are in memory at once."""
-        return np.concatenate([reader.means(texts[at:at + 50]) for at in range(0, len(texts), 50)])
+        return np.concatenate([reader.means(texts[at:at + TEXTS_AT_ONCE])
+                               for at in range(0, len(texts), TEXTS_AT_ONCE)])
 
     def reader(self) -> Reader:
         return Reader(self.vectors, self.usual)
@@ -229,8 +236,8 @@ def with_quality(docs: DataFrame, model: QualityModel | None, name: str = "score
         for batch in batches:
             texts = batch["text"].cast(pa.binary())
             scores = [kept().scores(reader,
-                                        [t or b"" for t in texts.slice(at, 500).to_pylist()])
-                      for at in range(0, batch.num_rows, 500)]
+                                        [t or b"" for t in texts.slice(at, TEXTS_AT_ONCE).to_pylist()])
+                      for at in range(0, batch.num_rows, TEXTS_AT_ONCE)]
             yield pa.RecordBatch.from_arrays(
                 [*batch.columns, pa.array(np.concatenate(scores or [np.empty(0)]), pa.float64())],
                 names=[*batch.schema.names, name])

@@ -15,7 +15,8 @@ from pyspark.sql import SparkSession
 T = TypeVar("T")
 
 # Values that a worker process holds on to; the ones unused for longest go first.
-KEPT_VALUES = 4
+# A task uses a model or table of its own and the powers for hashing words.
+KEPT_VALUES = 2
 
 
 def once_per_process(name: str, make: Callable[[], T]) -> T:

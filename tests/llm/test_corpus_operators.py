@@ -3,6 +3,7 @@
 import os
 import random
 import re
+import tracemalloc
 import zlib
 from itertools import accumulate, combinations
 
@@ -15,7 +16,7 @@ from clickflow.llm.chat_format import (
 )
 from clickflow.llm.decontamination import benchmark_copies, without_benchmark_copies
 from clickflow.llm.lattice_model import Lattice, text_kinds, text_probabilities
-from clickflow.llm.near_duplicates import near_duplicate_components, without_near_duplicates
+from clickflow.llm.near_duplicates import _links, near_duplicate_components, without_near_duplicates
 from clickflow.llm.packing import choose_cuts, pack_documents
 from clickflow.llm.page_text import extract_main_text, page_blocks, shared_lines
 from clickflow.llm.personal_data import redacted, train_span_model, with_personal_data
@@ -23,6 +24,7 @@ from clickflow.llm.phrase_fingerprints import likeness, phrase_ends, with_finger
 from clickflow.llm.quality import train_quality, with_quality
 from clickflow.llm.spans import cut, pieces, running
 from clickflow.llm.toxicity import train_toxicity, with_toxicity
+from clickflow.llm.workers import once_per_process
 
 SCHEMA = "doc_id long, text string, score string, spans string, key string, block string"
 WORDS = [a + b for a in "ba ke lo mi nu ta re so".split() for b in "rin dal tor vex pim gos".split()]
@@ -270,6 +272,20 @@ def test_marks_hide_what_they_name(html, text):
     assert " ".join(page_blocks(html)[0]) == text
 
 
+def test_workers_hold_little_memory():
+    made = []
+    for name in "abcabc":
+        once_per_process(f"test {name}", lambda: made.append(name))
+    assert len(made) == 6  # of three values the oldest is let go
+    sets = [np.arange(i // 2, i // 2 + 50).astype(np.uint64) for i in range(200)]
+    tracemalloc.start()
+    found = _links(sets, np.arange(0, 200, 2), np.arange(1, 200, 2), 100)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert found == [(i, i + 1) for i in range(0, 200, 2)]
+    assert peak < 20 << 20
+
+
 def test_shared_lines_are_longest():
     rng = random.Random(5)
     for _ in range(200):
