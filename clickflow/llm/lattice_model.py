@@ -24,17 +24,17 @@ large as such recalls have proved right in that text so far.
 
 from __future__ import annotations
 
-from collections import Counter
 from collections.abc import Iterator, Sequence
-from itertools import repeat
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from clickflow.llm.words import fold, span_hashes
+from clickflow.llm.words import fold, mix, span_hashes
 from clickflow.llm.workers import sent_to_workers
 from clickflow.session import stage
 
@@ -42,7 +42,8 @@ LONGEST_PIECE = 16
 FITTING_ROUNDS = 2
 # The most frequent words are looked up where a text is read; only rarer ones are shuffled.
 FREQUENT_WORDS = 100_000
-HELD_WORDS = 200_000
+# Words are counted in about so many bytes of text before they leave a task.
+TEXT_BYTES = 8 << 20
 KINDS = 6
 # The most frequent training words, by which kinds are told apart.
 KIND_WORDS = 2000
@@ -106,7 +107,7 @@ class Lattice:
             hit = self.hashes[k] == hashes
             found.append((word[at[hit]], start[at[hit]], start[at[hit]] + n, self.order[k[hit]]))
         w, a, b, piece = (np.concatenate(column) for column in zip(*found))
-        order = np.lexsort((w, b))
+        order = np.argsort(b * len(words) + w, kind="stable")
         return w[order], a[order], b[order], piece[order]
 
     @staticmethod
@@ -122,7 +123,7 @@ class Lattice:
             first = np.flatnonzero(np.diff(w, prepend=-1))
             most = np.maximum.reduceat(values, first)
             safe = np.where(np.isfinite(most), most, 0.0)
-            sums = np.add.reduceat(np.exp(values - np.repeat(safe, np.diff([*first, b - a]))), first)
+            sums = np.add.reduceat(np.exp(values - np.repeat(safe, np.diff(first, append=b - a))), first)
             with np.errstate(divide="ignore"):
                 total[w[first], target[a]] = safe + np.log(sums)
         return total
@@ -159,7 +160,7 @@ class Lattice:
             sizes = np.array([len(w) for w in batch])
             shape, weight = (len(batch), sizes.max() + 1), self.weights[piece]
             forward = self._summed(shape, word, a, b, weight, np.zeros(len(batch), dtype=np.int64))
-            order = np.lexsort((word, -a))
+            order = np.argsort(word - a * len(batch), kind="stable")
             # The same recursion from the end: places are counted backwards.
             far = sizes.max()
             backward = self._summed(shape, word[order], far - b[order], far - a[order],
@@ -170,24 +171,71 @@ class Lattice:
         return counts
 
 
-def recalled(words: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Which words of a text follow the pair before them as they did last time.
+class Words(NamedTuple):
+    """All words of some texts in order: the number of each among the distinct ones, and its text."""
 
-    ``words`` are the text's words as numbers. Returns for each word whether
-    it was recalled, and the share of probability that the recalled word had
-    (0 where the pair before is new). Shares rest on earlier words only.
+    distinct: pa.Array
+    number: np.ndarray
+    text: np.ndarray
+
+
+def read_words(texts: pa.Array) -> Words:
+    """Words of string ``texts``, with a-z for A-Z; a null text has none."""
+    lists = pc.ascii_split_whitespace(pc.ascii_lower(texts.fill_null("")))
+    words = lists.flatten().dictionary_encode()
+    number = words.indices.to_numpy().astype(np.int64)
+    text = np.repeat(np.arange(len(texts)), lists.value_lengths().to_numpy())
+    # White space at either end of a text splits off an empty string.
+    if (empty := words.dictionary.index("").as_py()) >= 0:
+        filled = number != empty
+        number, text = number[filled], text[filled]
+    return Words(words.dictionary.cast(pa.binary()), number, text)
+
+
+def places_in(known: pa.Array, words: pa.Array) -> np.ndarray:
+    """Place of each of ``words`` among the ``known`` ones, or -1."""
+    return pc.index_in(words, value_set=known).fill_null(-1).to_numpy().astype(np.int64)
+
+
+def _joined(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The same rows in batches of at least ``TEXT_BYTES``, but for the last one."""
+    held: list[pa.RecordBatch] = []
+    for batch in batches:
+        held.append(batch)
+        if sum(b.nbytes for b in held) >= TEXT_BYTES:
+            yield pa.concat_batches(held)
+            held.clear()
+    if held:
+        yield pa.concat_batches(held)
+
+
+def recalled(number: np.ndarray, text: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Which words of each text follow the pair before them as they did last time.
+
+    The arrays are those of ``Words``. Returns for each word whether it was
+    recalled, and the share of probability that the recalled word had (0 where
+    the pair before is new). Shares rest on earlier words of the text only.
     """
-    right = np.zeros(len(words), dtype=bool)
-    share = np.zeros(len(words))
-    if len(words) > 3:
-        pair = words[:-2] * (int(words.max()) + 1) + words[1:-1]  # stands before word i + 2
-        order = np.argsort(pair, kind="stable")
-        again = np.flatnonzero(pair[order[1:]] == pair[order[:-1]])
-        now, last = order[again + 1] + 2, order[again] + 2
+    right = np.zeros(len(number), dtype=bool)
+    share = np.zeros(len(number))
+    first = np.flatnonzero(text[2:] == text[:-2])  # a pair stands before word first + 2
+    if len(first):
+        many = int(number.max()) + 1
+        pair = (text[first] * many + number[first]) * many + number[first + 1]
+        # Most pairs occur once: those alone in their slot need no sorting.
+        slot = (mix(pair.view(np.uint64)) >> np.uint64(43)).view(np.int64)
+        often = np.flatnonzero(np.bincount(slot)[slot] > 1)
+        often = often[np.argsort(pair[often], kind="stable")]
+        pair, place = pair[often], first[often] + 2
+        again = np.flatnonzero(pair[1:] == pair[:-1])
+        now, last = place[again + 1], place[again]
         by_time = np.argsort(now)
         now, last = now[by_time], last[by_time]
-        right[now] = words[now] == words[last]
-        share[now] = (np.cumsum(right[now]) - right[now] + 0.25) / (np.arange(len(now)) + 1.0)
+        hit = number[now] == number[last]
+        right[now] = hit
+        begins = np.searchsorted(text[now], text[now])  # first recall of the same text
+        hits = np.cumsum(hit) - hit
+        share[now] = (hits - hits[begins] + 0.25) / (np.arange(len(now)) - begins + 1.0)
     return right, share
 
 
@@ -199,17 +247,23 @@ class Kinds:
     """
 
     def __init__(self, words: Sequence[bytes], weights: np.ndarray) -> None:
-        self.places = {w: i for i, w in enumerate(words)}
+        self.words = pa.array(words, pa.binary())
         self.weights = weights
 
-    def counts(self, words: Sequence[bytes]) -> tuple[np.ndarray, np.ndarray]:
-        """Places of the frequent words among ``words``, and how often each occurs."""
-        at = np.fromiter(map(self.places.get, words, repeat(-1)), np.int64, len(words))
-        return np.unique(at[at >= 0], return_counts=True)
+    def counts(self, words: Words) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Text, place and times of each frequent word in each text, in this order."""
+        at = places_in(self.words, words.distinct)[words.number]
+        many = max(1, len(self.words))
+        cells, times = np.unique((words.text * many + at)[at >= 0], return_counts=True)
+        return cells // many, cells % many, times
+
+    def of_texts(self, words: Words, texts: int) -> np.ndarray:
+        """The kind of each of so many texts."""
+        text, places, times = self.counts(words)
+        return np.array([np.bincount(text, times * column[places], texts) for column in self.weights.T]).argmax(axis=0)
 
     def kind(self, words: Sequence[bytes]) -> int:
-        places, times = self.counts(words)
-        return int((times @ self.weights[places]).argmax())
+        return int(self.of_texts(read_words(pa.array([b" ".join(words).decode()])), 1)[0])
 
 
 def _fits(batch: pa.RecordBatch, weights: np.ndarray) -> tuple[np.ndarray, ...]:
@@ -271,21 +325,11 @@ def _frequent_words(docs: DataFrame) -> list:
     ``KIND_WORD_SHARE`` of all words.
     """
     def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held = Counter()
-
-        def rows() -> pa.RecordBatch:
-            least = held.total() * KIND_WORD_SHARE
-            kept = {w: n for w, n in held.items() if n >= least}
-            held.clear()
-            return pa.record_batch({"word": pa.array(list(kept), pa.binary()),
-                                    "trained": pa.array(list(kept.values()), pa.int64())})
-
-        for batch in batches:
-            for text in batch["text"].cast(pa.binary()):
-                held.update(fold(text.as_py()).split())
-                if len(held) > HELD_WORDS:
-                    yield rows()
-        yield rows()
+        for batch in _joined(batches):
+            words = read_words(batch["text"])
+            times = np.bincount(words.number, minlength=len(words.distinct))
+            kept = np.flatnonzero(times >= max(1, len(words.number) * KIND_WORD_SHARE))
+            yield pa.record_batch({"word": words.distinct.take(pa.array(kept)), "trained": pa.array(times[kept])})
 
     return (docs.select(F.col("text").cast("string")).mapInArrow(counted, "word binary, trained long")
             .groupBy("word").agg(F.sum("trained").alias("trained"))
@@ -303,10 +347,10 @@ def text_kinds(docs: DataFrame) -> Kinds:
 
     def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            found = [sent().counts(fold(t.as_py()).split()) for t in batch["text"].cast(pa.binary())]
-            found = [f for f in found if len(f[0])]
-            yield pa.record_batch({name: pa.array([f[i] for f in found], pa.list_(pa.int32()))
-                                   for i, name in enumerate(("places", "times"))})
+            text, *columns = sent().counts(read_words(batch["text"]))
+            begins = pa.array([*np.flatnonzero(np.diff(text, prepend=-1)), len(text)], pa.int32())
+            yield pa.record_batch({name: pa.ListArray.from_arrays(begins, pa.array(column, pa.int32()))
+                                   for name, column in zip(("places", "times"), columns)})
 
     texts = stage(docs.select(F.col("text").cast("string"))
                   .mapInArrow(counted, "places array<int>, times array<int>"), "text-kinds")
@@ -336,25 +380,19 @@ def _word_counts(docs: DataFrame, kinds: Kinds) -> DataFrame:
     sent = sent_to_workers(docs.sparkSession, kinds)
 
     def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held = [Counter() for _ in range(KINDS + 1)]  # the last one for texts held out
-
-        def rows() -> Iterator[pa.RecordBatch]:
-            for kind, counter in enumerate(held):
-                if counter:
-                    yield pa.record_batch({"word": pa.array(list(counter), pa.binary()),
-                                           "kind": pa.array([kind] * len(counter), pa.int32()),
-                                           "times": pa.array(list(counter.values()), pa.int64())})
-                    counter.clear()
-
-        for batch in batches:
-            for text, apart in zip(batch["text"].cast(pa.binary()), batch["apart"].to_pylist()):
-                words = fold(text.as_py()).split()
-                counter = held[KINDS if apart else sent().kind(words)]
-                counter.update(words)
-                counter[b" "] += 1
-                if sum(map(len, held)) > HELD_WORDS:
-                    yield from rows()
-        yield from rows()
+        for batch in _joined(batches):
+            words = read_words(batch["text"])
+            apart = batch["apart"].to_numpy(zero_copy_only=False)
+            kind = np.where(apart, KINDS, sent().of_texts(words, len(apart)))  # the last one for texts held out
+            ends = np.bincount(kind, minlength=KINDS + 1)
+            many = max(1, len(words.distinct))
+            times = np.bincount(kind[words.text] * many + words.number)
+            used = np.flatnonzero(times)
+            yield pa.record_batch({
+                "word": pa.concat_arrays([words.distinct.take(pa.array(used % many)),
+                                          pa.array([b" "] * len(ends), pa.binary())]),
+                "kind": pa.array(np.concatenate([used // many, np.arange(len(ends))]), pa.int32()),
+                "times": pa.array(np.concatenate([times[used], ends]))})
 
     def times(condition: Column) -> Column:
         return F.sum(F.when(condition, F.col("times")).otherwise(0))
@@ -464,48 +502,50 @@ def text_probabilities(docs: DataFrame, held_out: Column, piece_model: str) -> D
     texts = np.array([ends[c] if ends else 0 for c in trained[1:]]) + 1.0
     end[2:] += np.log10(texts / texts.sum())
     table = sent_to_workers(docs.sparkSession, (
-        {bytes(r["word"]): i for i, r in enumerate(frequent)},
-        np.array([[r[v] for v in values] for r in frequent]).reshape(-1, len(values))))
+        pa.array([bytes(r["word"]) for r in frequent], pa.binary()),
+        np.array([[r[v] for r in frequent] for v in values])))
 
     def looked_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """One row per text with its frequent words summed, and one per rarer word in it."""
-        places, known = table()
+        frequent, known = table()
         row = TaskContext.get().partitionId() << 40
         for batch in batches:
-            owner, text_of, rare, times, scored, own = [], [], [], [], [], []
-            for i, text in enumerate(batch["text"].cast(pa.binary())):
-                found = fold(text.as_py()).split()
-                distinct = list(dict.fromkeys(found))
-                numbers = dict(zip(distinct, range(len(distinct))))
-                local = np.fromiter(map(numbers.__getitem__, found), np.int64, len(found))
-                at = np.fromiter(map(places.get, distinct, repeat(-1)), np.int64, len(distinct))[local]
-                right, share = recalled(local)
-                common = at >= 0
-                total = known[at[common], :2].sum(axis=0) + end[:2]
+            words, n = read_words(batch["text"]), batch.num_rows
+            at = places_in(frequent, words.distinct)[words.number]
+            right, share = recalled(words.number, words.text)
+
+            def summed(which: np.ndarray, amounts: np.ndarray) -> np.ndarray:
+                return np.bincount(words.text[which], amounts, n)
+
+            common, plain = np.flatnonzero(at >= 0), np.flatnonzero((at >= 0) & ~right)
+            again, missed = np.flatnonzero(right), np.flatnonzero(~right & (share > 0))
+            left = summed(missed, np.log10(1 - share[missed]))
+            own = [summed(common, column[at[common]]) + e for column, e in zip(known[:2], end)]
+            for column, e in zip(known[2:], end[2:]):
                 # Recalled words: their share, plus what is left times their own probability.
-                again = np.zeros((int(right.sum()), KINDS))
-                again[common[right]] = 10 ** known[at[common & right], 2:]
-                left = share[right, None]
-                kinds = (known[at[common & ~right], 2:].sum(axis=0) + end[2:]
-                         + np.log10(1 - share[~right]).sum()
-                         + np.log10(left + (1 - left) * again).sum(axis=0))
-                here = np.bincount(local[~common], minlength=len(distinct))
-                others = np.flatnonzero(here)
-                spelt = np.bincount(local[~common & ~right], minlength=len(distinct))
+                itself = np.zeros(len(again))
+                met = at[again] >= 0
+                itself[met] = 10 ** column[at[again[met]]]
+                own.append(summed(plain, column[at[plain]]) + e + left
+                           + summed(again, np.log10(share[again] + (1 - share[again]) * itself)))
+            own.append(np.bincount(words.text, minlength=n) + 1.0)
+            rows = np.arange(row, row + n)
+            row += n
+            yield pa.record_batch({
+                "row": pa.array(rows), "doc_id": batch["doc_id"], "held_out": batch["apart"],
                 # No word holds a space, so this key meets none.
-                rare += [b" %d" % row, *map(distinct.__getitem__, others.tolist())]
-                owner += [row] * (1 + len(others))
-                text_of += [i] * (1 + len(others))
-                times += [0, *here[others].tolist()]
-                scored += [0, *spelt[others].tolist()]
-                own += [[*total, *kinds, len(found) + 1.0], *[None] * len(others)]
-                row += 1
-            at = pa.array(text_of, pa.int64())
+                "rare": pa.array([b" %d" % i for i in rows.tolist()], pa.binary()),
+                "times": pa.array(np.zeros(n, np.int64)), "scored": pa.array(np.zeros(n, np.int64)),
+                "own": pa.ListArray.from_arrays(pa.array(np.arange(n + 1) * len(own), pa.int32()),
+                                                pa.array(np.column_stack(own).ravel()))})
+            others, many = np.flatnonzero(at < 0), max(1, len(words.distinct))
+            cells, cell = np.unique(words.text[others] * many + words.number[others], return_inverse=True)
             yield pa.record_batch({
-                "row": pa.array(owner, pa.int64()), "doc_id": batch["doc_id"].take(at),
-                "held_out": batch["apart"].take(at), "rare": pa.array(rare, pa.binary()),
-                "times": pa.array(times, pa.int64()), "scored": pa.array(scored, pa.int64()),
-                "own": pa.array(own, pa.list_(pa.float64()))})
+                "row": pa.array(rows[cells // many]), "doc_id": pa.nulls(len(cells), batch["doc_id"].type),
+                "held_out": pa.nulls(len(cells), pa.bool_()), "rare": words.distinct.take(pa.array(cells % many)),
+                "times": pa.array(np.bincount(cell, minlength=len(cells))),
+                "scored": pa.array(np.bincount(cell[~right[others]], minlength=len(cells))),
+                "own": pa.nulls(len(cells), pa.list_(pa.float64()))})
 
     kind = dict(docs.dtypes)["doc_id"]
     parts = docs.select("doc_id", F.col("text").cast("string"), "apart").mapInArrow(looked_up, (

@@ -8,6 +8,7 @@ import zlib
 from itertools import accumulate, combinations
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -15,7 +16,7 @@ from clickflow.llm.chat_format import (
     PARTS, format_conversations, loss_text, read_turns, text_part,
 )
 from clickflow.llm.decontamination import benchmark_copies, without_benchmark_copies
-from clickflow.llm.lattice_model import Lattice, text_kinds, text_probabilities
+from clickflow.llm.lattice_model import Lattice, read_words, recalled, text_kinds, text_probabilities
 from clickflow.llm.near_duplicates import _links, near_duplicate_components, without_near_duplicates
 from clickflow.llm.packing import choose_cuts, pack_documents
 from clickflow.llm.page_text import extract_main_text, page_blocks, shared_lines
@@ -183,6 +184,26 @@ def test_lattice_sums_over_all_segmentations():
     assert uses[-1] == 1 and np.isclose(sum(u * len(p) for u, p in zip(uses, weight)), 4)
 
 
+def test_words_and_recalls_of_many_texts_at_once():
+    rng = random.Random(6)
+    made = ["", None, " \t\x0b", "\n Été  A\x1fb\x0c", *(" ".join(rng.choices("aAbc", k=n)) for n in range(40))]
+    words = read_words(pa.array(made, pa.string()))
+    right, share = recalled(words.number, words.text)
+    for i, text in enumerate(made):
+        raw = (text or "").encode().lower().split()
+        here = words.text == i
+        assert [words.distinct[n].as_py() for n in words.number[here].tolist()] == raw
+        last, want, hits = {}, [], []
+        for k, word in enumerate(raw):
+            pair = tuple(raw[k - 2:k]) if k > 1 else None
+            want.append((last.get(pair) == word, (sum(hits) + 0.25) / (len(hits) + 1)) if pair in last else (False, 0))
+            if pair in last:
+                hits.append(last[pair] == word)
+            if pair:
+                last[pair] = word
+        assert list(zip(right[here].tolist(), share[here].tolist())) == want
+
+
 def test_kinds_tell_vocabularies_apart(spark):
     rng = random.Random(6)
     one, other = ([f"{stem}{i}" for i in range(30)] for stem in ("north", "south"))
