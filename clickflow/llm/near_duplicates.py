@@ -44,9 +44,12 @@ def _permutations() -> tuple[np.ndarray, np.ndarray]:
     def make() -> tuple[np.ndarray, np.ndarray]:
         rng = np.random.default_rng(20)
         width = ROWS * BANDS
-        scatter, ranks = (rng.permutation(np.arange(UNIVERSE, dtype=np.uint32)) for _ in range(2))
-        return scatter, np.lib.stride_tricks.sliding_window_view(
-            np.concatenate([ranks, ranks[:width - 1]]), width)
+        scatter = np.arange(UNIVERSE, dtype=np.uint32)
+        ranks = np.arange(UNIVERSE + width - 1, dtype=np.uint32)
+        rng.shuffle(scatter)
+        rng.shuffle(ranks[:UNIVERSE])
+        ranks[UNIVERSE:] = ranks[:width - 1]
+        return scatter, np.lib.stride_tricks.sliding_window_view(ranks, width)
 
     return once_per_process("circulant permutations", make)
 

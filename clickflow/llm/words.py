@@ -20,7 +20,7 @@ PLAIN = bytes(32 if c == 32 or 33 <= c <= 126 and not chr(c).isalnum() else c fo
 
 _BASE = 0x9E3779B97F4A7C15
 _BASE_INVERSE = pow(_BASE, -1, 1 << 64)
-_PIECE_BYTES = 1 << 20
+_PIECE_BYTES = 1 << 18
 
 
 def _power_tables(size: int) -> tuple[np.ndarray, np.ndarray]:
@@ -32,6 +32,7 @@ def _power_tables(size: int) -> tuple[np.ndarray, np.ndarray]:
 
     tables = once_per_process("power tables", lambda: {})
     if len(tables.get("up", ())) < size:
+        size = 1 << (size - 1).bit_length()  # longer texts may follow
         tables["up"], tables["down"] = powers(_BASE, size), powers(_BASE_INVERSE, size)
     return tables["up"], tables["down"]
 
@@ -72,7 +73,7 @@ def word_hashes(texts: Sequence[str | bytes | None], table: bytes = FOLD,
     """Hashes of all words in order, and the index at which each text begins.
 
     The second array has one entry more than there are texts. Text is hashed
-    in pieces of about a megabyte, cut between words, so a very long text
+    in pieces of a quarter megabyte, cut between words, so a very long text
     needs little more memory than its own hashes.
     """
     folded = [fold(t, table) for t in texts]

@@ -4,6 +4,7 @@ import os
 import random
 import re
 import tracemalloc
+import weakref
 import zlib
 from itertools import accumulate, combinations
 
@@ -307,6 +308,21 @@ def test_workers_hold_little_memory():
     assert peak < 20 << 20
 
 
+def test_workers_let_go_of_old_values_first():
+    made: list[weakref.ref] = []
+    alive = []
+
+    def make() -> np.ndarray:
+        alive.append(sum(value() is not None for value in made))
+        value = np.zeros(1000)
+        made.append(weakref.ref(value))
+        return value
+
+    for i in range(5):
+        once_per_process(f"test value {i}", make)
+    assert alive == [0, 1, 1, 1, 1]  # at most one other value while a new one is made
+
+
 def test_shared_lines_are_longest():
     rng = random.Random(5)
     for _ in range(200):
